@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.plans import sales
-from quire.sources.tables import read_input
+from quire.plans import extract, gold, layers, quality, reports, sales, silver
+from quire.session import new_run_root
+from quire.sources.tables import BRONZE_SCHEMAS, Warehouse, read_input
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,315 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_top_titles(_lines(spark, folder))
+
+
+# ------------------------------------------------------------------ settings
+# Development default for the pseudonymisation key.  Deployments set
+# ``spark.quire.pseudonym.key`` to a secret; the default only keeps local runs
+# and tests reproducible.
+DEV_PSEUDONYM_KEY = "quire-development-key"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get("spark.quire.pseudonym.key", DEV_PSEUDONYM_KEY)
+
+
+def silver_config(spark: SparkSession) -> layers.SilverConfig:
+    return layers.SilverConfig(pseudonym_key(spark), int(spark.conf.get("spark.quire.pseudonym.buckets", "10000")))
+
+
+def run_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
+    """A fresh warehouse for one run, whose bronze history is the input folder's bronze tables."""
+    return Warehouse(spark, new_run_root(spark, label), history=folder)
+
+
+def _in(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_input(spark, folder, name)
+
+
+# ------------------------------------------------------------------ reports
+def sales_by_book_author(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_by_book_author(_lines(spark, folder))
+
+
+def book_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.book_sales_rank(_lines(spark, folder))
+
+
+def top5_books(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top5_books(_lines(spark, folder))
+
+
+def total_book_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.total_book_revenue(_lines(spark, folder))
+
+
+def top10_books(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top10_books(_lines(spark, folder))
+
+
+def book_ranking_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.book_ranking_preview(_lines(spark, folder))
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_category(_lines(spark, folder))
+
+
+def _product_star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    dim = gold.dim_products(silver.silver_products(_in(spark, folder, "ecommerce_raw")))
+    return gold.fact_sales_products(dim), dim
+
+
+def sales_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _ = _product_star(spark, folder)
+    return reports.sales_by_source(_lines(spark, folder), fact)
+
+
+def top10_products(spark: SparkSession, folder: str) -> DataFrame:
+    fact, dim = _product_star(spark, folder)
+    return reports.top10_products(fact, dim)
+
+
+# ------------------------------------------------------------------ silver
+def _written(wh: Warehouse, layer: str, table: str, df: DataFrame) -> DataFrame:
+    wh.overwrite(layer, table, df)
+    return wh.read(layer, table)
+
+
+def silver_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_books")
+    return _written(wh, "silver", "books", silver.silver_books(wh.read("bronze", "books_raw")))
+
+
+def silver_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_quotes")
+    return _written(wh, "silver", "quotes", silver.silver_quotes(wh.read("bronze", "quotes_raw")))
+
+
+def silver_partners(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_partners")
+    cfg = silver_config(spark)
+    return _written(wh, "silver", "librairies_clean",
+                    silver.silver_partners(wh.read("bronze", "librairies_raw"), cfg.pseudonym_key, cfg.buckets))
+
+
+def silver_partners_geo(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_partners_geo")
+    cfg = silver_config(spark)
+    clean = _written(wh, "silver", "librairies_clean",
+                     silver.silver_partners(wh.read("bronze", "librairies_raw"), cfg.pseudonym_key, cfg.buckets))
+    return _written(wh, "silver", "librairies_geo", silver.silver_partners_geo(clean, wh.read("bronze", "geocoding_raw")))
+
+
+def silver_products(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_products")
+    return _written(wh, "silver", "products_clean", silver.silver_products(wh.read("bronze", "ecommerce_raw")))
+
+
+def silver_books_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_books_rejects")
+    return _written(wh, "quarantine", "books_raw", silver.silver_books_rejects(wh.read("bronze", "books_raw")))
+
+
+def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "refresh_silver")
+    return layers.refresh_silver(wh, silver_config(spark))
+
+
+# ------------------------------------------------------------------ quality and catalogue
+def book_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.book_price_conflicts(_in(spark, folder, "books_raw"))
+
+
+def bronze_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.bronze_load_audit({t: _in(spark, folder, t) for t in BRONZE_SCHEMAS})
+
+
+def geocode_coverage_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.geocode_coverage_by_city(_in(spark, folder, "librairies_raw"), _in(spark, folder, "geocoding_raw"))
+
+
+def partner_geo_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.partner_geo_fanout(_in(spark, folder, "librairies_raw"), _in(spark, folder, "geocoding_raw"))
+
+
+def privacy_leak_check(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _in(spark, folder, "librairies_raw")
+    cfg = silver_config(spark)
+    clean = silver.silver_partners(raw, cfg.pseudonym_key, cfg.buckets)
+    geo = silver.silver_partners_geo(clean, _in(spark, folder, "geocoding_raw"))
+    return quality.privacy_leak_check(raw, {"librairies_clean": clean, "librairies_geo": geo})
+
+
+def pseudonym_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = silver_config(spark)
+    return quality.pseudonym_collisions(_in(spark, folder, "librairies_raw"), cfg.pseudonym_key, cfg.buckets)
+
+
+def partners_by_start_year(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = silver_config(spark)
+    return quality.partners_by_start_year(
+        silver.silver_partners(_in(spark, folder, "librairies_raw"), cfg.pseudonym_key, cfg.buckets))
+
+
+def partner_revenue_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    lines = sales.sales_lines(_lines(spark, folder), ["shop_name"])
+    return quality.partner_revenue_vs_sales(_in(spark, folder, "librairies_raw"), lines)
+
+
+def quote_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quote_tag_counts(silver.silver_quotes(_in(spark, folder, "quotes_raw")))
+
+
+def quotes_per_author(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quotes_per_author(silver.silver_quotes(_in(spark, folder, "quotes_raw")))
+
+
+def product_price_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.product_price_by_category(silver.silver_products(_in(spark, folder, "ecommerce_raw")))
+
+
+# ------------------------------------------------------------------ gold
+def _dim(wh: Warehouse, table: str, source: DataFrame, build) -> DataFrame:
+    """Build and write a dimension unless its input is empty; return the stored table."""
+    if not source.isEmpty():
+        wh.overwrite("gold", table, build(source))
+    if wh.exists("gold", table):
+        return wh.read("gold", table)
+    return spark_empty(wh.spark, layers._DIM_SCHEMAS.get(table) or DIM_PRODUCTS_SCHEMA)
+
+
+DIM_PRODUCTS_SCHEMA = "product_key bigint, product_name string, category string, price decimal(18,2)"
+
+
+def spark_empty(spark: SparkSession, ddl: str) -> DataFrame:
+    return spark.createDataFrame([], ddl)
+
+
+def _book_dims(spark: SparkSession, folder: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    books = _dim(wh, "dim_books", silver.silver_books(_in(spark, folder, "books_raw")), gold.dim_books)
+    authors = _dim(wh, "dim_authors", silver.silver_quotes(_in(spark, folder, "quotes_raw")), gold.dim_authors)
+    return books, authors
+
+
+def _geo_dim(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    cfg = silver_config(spark)
+    clean = silver.silver_partners(_in(spark, folder, "librairies_raw"), cfg.pseudonym_key, cfg.buckets)
+    geo = silver.silver_partners_geo(clean, _in(spark, folder, "geocoding_raw"))
+    wh.overwrite("gold", "dim_geo", gold.dim_geo(geo))
+    return wh.read("gold", "dim_geo")
+
+
+def dim_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "dim_books")
+    return _dim(wh, "dim_books", silver.silver_books(_in(spark, folder, "books_raw")), gold.dim_books)
+
+
+def dim_authors(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "dim_authors")
+    return _dim(wh, "dim_authors", silver.silver_quotes(_in(spark, folder, "quotes_raw")), gold.dim_authors)
+
+
+def dim_geo(spark: SparkSession, folder: str) -> DataFrame:
+    return _geo_dim(spark, folder, run_warehouse(spark, folder, "dim_geo"))
+
+
+def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "dim_products")
+    return _dim(wh, "dim_products", silver.silver_products(_in(spark, folder, "ecommerce_raw")), gold.dim_products)
+
+
+def fact_sales_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "fact_sales_books")
+    books, authors = _book_dims(spark, folder, wh)
+    if books.isEmpty() or authors.isEmpty():
+        return spark_empty(spark, FACT_SALES_BOOKS_SCHEMA)
+    return _written(wh, "gold", "fact_sales_books", gold.fact_sales_books(books, authors))
+
+
+FACT_SALES_BOOKS_SCHEMA = ("book_key bigint, price decimal(18,2), author_key bigint, geo_key bigint, sales_date date, "
+                           "quantity bigint, sales_amount decimal(38,2)")
+
+
+def fact_sales_products(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "fact_sales_products")
+    dim = _dim(wh, "dim_products", silver.silver_products(_in(spark, folder, "ecommerce_raw")), gold.dim_products)
+    return _written(wh, "gold", "fact_sales_products", gold.fact_sales_products(dim))
+
+
+def _fact_sales(spark: SparkSession, folder: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    books, authors = _book_dims(spark, folder, wh)
+    geo = _geo_dim(spark, folder, wh)
+    fact = _written(wh, "gold", "fact_sales", gold.fact_sales(_lines(spark, folder), books, authors, geo))
+    return fact, books
+
+
+def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return _fact_sales(spark, folder, run_warehouse(spark, folder, "fact_sales"))[0]
+
+
+def unresolved_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    fact, books = _fact_sales(spark, folder, run_warehouse(spark, folder, "unresolved_sales_lines"))
+    return gold.unresolved_sales_lines(_lines(spark, folder), fact, books)
+
+
+def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "refresh_gold")
+    layers.refresh_silver(wh, silver_config(spark))
+    return layers.refresh_gold(wh, _lines(spark, folder))
+
+
+# ------------------------------------------------------------------ bronze loads
+def select_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.select_usable_pages(_in(spark, folder, "crawl_pages"))
+
+
+def reject_product_cards(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "reject_product_cards")
+    return _written(wh, "quarantine", "product_cards", extract.reject_product_cards(_in(spark, folder, "crawl_pages")))
+
+
+def reject_geocoder_replies(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "reject_geocoder_replies")
+    return _written(wh, "quarantine", "geocoder_replies",
+                    extract.reject_geocoder_replies(_in(spark, folder, "geocoder_replies")))
+
+
+def load_bronze_books(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_books(run_warehouse(spark, folder, "load_bronze_books"), _in(spark, folder, "crawl_pages"))
+
+
+def load_bronze_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_quotes(run_warehouse(spark, folder, "load_bronze_quotes"),
+                                     _in(spark, folder, "crawl_pages"))
+
+
+def load_bronze_products(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_products(run_warehouse(spark, folder, "load_bronze_products"),
+                                       _in(spark, folder, "crawl_pages"))
+
+
+def load_bronze_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_geocodes(run_warehouse(spark, folder, "load_bronze_geocodes"),
+                                       _in(spark, folder, "geocoder_replies"))
+
+
+def load_bronze_partners(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_partners(run_warehouse(spark, folder, "load_bronze_partners"),
+                                       _in(spark, folder, "partner_workbooks"))
+
+
+def load_bronze_all(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_all(run_warehouse(spark, folder, "load_bronze_all"), _in(spark, folder, "crawl_pages"),
+                                  _in(spark, folder, "geocoder_replies"), _in(spark, folder, "partner_workbooks"))
+
+
+def ensure_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.ensure_layer_tables(run_warehouse(spark, folder, "ensure_layer_tables"))
+
+
+def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "run_all_layers")
+    return layers.run_all_layers(wh, _in(spark, folder, "crawl_pages"), _in(spark, folder, "geocoder_replies"),
+                                 _in(spark, folder, "partner_workbooks"), _lines(spark, folder), silver_config(spark))
