@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.plans import extract, gold, layers, quality, reports, sales, silver
+from quire.plans import extract, gold, incremental, layers, quality, reports, sales, silver
+from quire.streaming import bronze as stream_bronze
+from quire.streaming import sales as stream_sales
 from quire.session import new_run_root
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse, read_input
 
@@ -376,3 +378,57 @@ def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "run_all_layers")
     return layers.run_all_layers(wh, _in(spark, folder, "crawl_pages"), _in(spark, folder, "geocoder_replies"),
                                  _in(spark, folder, "partner_workbooks"), _lines(spark, folder), silver_config(spark))
+
+
+# ------------------------------------------------------------------ incremental
+def merge_silver_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "merge_silver_books")
+    books = _in(spark, folder, "books_raw")
+    while incremental.merge_silver_books(wh, books):
+        pass
+    return incremental.merged_silver_books(wh)
+
+
+def upsert_dim_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "upsert_dim_books")
+    return incremental.upsert_dim_books_job(wh, _in(spark, folder, "books_raw"))
+
+
+# ------------------------------------------------------------------ streaming
+def _checkpoint(wh: Warehouse, name: str) -> str:
+    return f"{wh.root}/_checkpoints/{name}"
+
+
+def stream_load_bronze_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "stream_load_bronze_books")
+    pages = stream_bronze.file_stream(spark, folder, stream_bronze.CRAWL_PAGES_SCHEMA, glob="crawl_pages.parquet")
+    return stream_bronze.stream_load_bronze_books(wh, pages, _checkpoint(wh, "books"))
+
+
+def stream_load_bronze_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "stream_load_bronze_quotes")
+    pages = stream_bronze.file_stream(spark, folder, stream_bronze.CRAWL_PAGES_SCHEMA, glob="crawl_pages.parquet")
+    return stream_bronze.stream_load_bronze_quotes(wh, pages, _checkpoint(wh, "quotes"))
+
+
+def stream_load_bronze_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "stream_load_bronze_geocodes")
+    replies = stream_bronze.file_stream(spark, folder, stream_bronze.GEOCODER_REPLIES_SCHEMA,
+                                        glob="geocoder_replies.parquet")
+    return stream_bronze.stream_load_bronze_geocodes(wh, replies, _checkpoint(wh, "geocodes"))
+
+
+def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "stream_fact_sales")
+    books, authors = _book_dims(spark, folder, wh)
+    geo = _geo_dim(spark, folder, wh)
+    lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, glob="purchase_lines.parquet")
+    return stream_sales.stream_fact_sales(lines, books, authors, geo, wh.path("gold", "fact_sales"),
+                                          _checkpoint(wh, "fact_sales"))
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "stream_daily_revenue")
+    lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, glob="purchase_lines.parquet")
+    return stream_sales.stream_daily_revenue(lines, f"{wh.root}/streams/sales_lines_once",
+                                             wh.path("gold", "daily_book_revenue"), _checkpoint(wh, "daily"))

@@ -98,16 +98,19 @@ def fact_sales_products(dim_products: DataFrame, as_of: dt.date | str | None = N
 
 
 def fact_sales(purchase_lines: DataFrame, dim_books: DataFrame, dim_authors: DataFrame,
-               dim_geo: DataFrame) -> DataFrame:
+               dim_geo: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Book sales fact from real sales lines: one row per line, dimension keys
     looked up by natural key (NULL when no member matches).
 
     Each dimension is broadcast only after its size is checked; a larger one
-    is joined by shuffle, where adaptive execution splits a hot title.
+    is joined by shuffle, where adaptive execution splits a hot title.  Pass
+    ``deduplicate=False`` when the lines are already one per ``line_id``.
     """
-    lines = drop_copies(purchase_lines.select(
+    lines = purchase_lines.select(
         "line_id", "book_title", "author_name", "category", "city", "postal_code", "unit_price", "quantity",
-        "sold_at"))
+        "sold_at")
+    if deduplicate:
+        lines = drop_copies(lines)
     keyed = lines.select(
         "line_id", strip_ws("book_title").alias("_title"),
         F.coalesce(F.col("category"), F.lit("Unknown")).alias("_category"),

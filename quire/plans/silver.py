@@ -35,7 +35,11 @@ def book_price(raw_price: str = "price"):
 def silver_books(books_raw: DataFrame) -> DataFrame:
     """First row per raw title -> title and price present -> price readable ->
     title stripped -> missing category becomes 'Unknown'."""
-    first = keep_first(books_raw.select(*BOOKS_COLUMNS), ["title"])
+    return clean_first_books(keep_first(books_raw.select(*BOOKS_COLUMNS), ["title"]))
+
+
+def clean_first_books(first: DataFrame) -> DataFrame:
+    """The steps of ``silver_books`` after keep-first, for rows already first per raw title."""
     present = first.filter(F.col("title").isNotNull() & F.col("price").isNotNull())
     priced = present.withColumn("price", book_price()).filter(F.col("price").isNotNull())
     return priced.select(
