@@ -12,7 +12,7 @@ _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 # A plain decimal numeral: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Currency symbols removed from scraped book prices.
 CURRENCY_SYMBOLS = "£$€"
