@@ -35,7 +35,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     (code points) stays, then the smallest doc_id; a row whose doc_id is null yields to others.  A first pass over
     the hashes fills a Bloom filter with those met at least twice.  In the second pass only rows that it marks are
     grouped; all others stand alone, without a shuffle.  Returns doc_id, keep_id, group_size, kept, text_sha256;
-    an empty table gives no rows.  Rows that repeat a doc_id and its text are all marked alike.
+    an empty table gives no rows.  The groups are stored before the join, so that adaptive execution can split a large
+    group over many tasks.  Rows that repeat a doc_id and its text are all marked alike.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keys = text_keys(docs).checkpoint()
@@ -44,7 +45,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     alone = marked.filter(~F.col("repeated")).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     repeated = marked.filter("repeated")
     best = F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), F.col("doc_id"))).getField("doc_id")
-    groups = repeated.groupBy("text_sha256").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
+    groups = repeated.groupBy("text_sha256").agg(best.alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     grouped = repeated.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return alone.unionByName(grouped)
 

@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ MOST_KNOWN_WORDS = 600_000
 class WordIds:
     """Token ids of words, each distinct word encoded once as long as it is remembered.
 
-    It suits tokenizers that drop white space and ignore the case of A-Z, where a text's ids are those of its words
-    in turn.
+    It suits tokenizers that ignore white space and the case of A-Z, and never join a letter or digit to a comma or full
+    stop that follows: there a text's ids are those of its words in turn.
     """
 
     def __init__(self, path: str):
@@ -44,7 +45,7 @@ class WordIds:
         ends = np.cumsum([len(x) for x in encoded]) + self.used
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), np.uint32)])
-        self.ids[self.used:ends[-1]] = np.fromiter((i for x in encoded for i in x), np.uint32, int(ends[-1]) - self.used)
+        self.ids[self.used:ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1]) - self.used)
         first = len(self.begin) - 1
         self.places.update(zip(hashes, range(first, first + len(hashes)), strict=True))
         self.begin.extend(ends.tolist())
@@ -52,13 +53,13 @@ class WordIds:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """For each text of the column its ids, then END_ID; null counts as empty."""
-        for part in words(column):
+        for part in words(column, stops=True):
             if len(self.places) > MOST_KNOWN_WORDS:
                 self._forget()
             hashes, first, which = np.unique(part.hashes, return_index=True, return_inverse=True)
             keys = hashes.tolist()
             if new := [k for k, h in enumerate(keys) if h not in self.places]:
-                self._learn([keys[k] for k in new], [part.text(first[k]) for k in new])
+                self._learn([keys[k] for k in new], part.texts(first[new]))
             place = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))[which]
             ends = np.searchsorted(part.row, np.arange(1, part.rows + 1))
             place = np.insert(place, ends, 0)  # place 0 holds END_ID

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,3 +106,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> D
 
     scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= accept).cast("int").alias("predicted"))
+
+
+def accepted(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> DataFrame:
+    """The documents that score ``accept`` or more, with all their columns; each text is judged where it lies."""
+    model = fit(docs, labels)
+
+    @F.pandas_udf("boolean")
+    def good(text: pd.Series) -> pd.Series:
+        scores = [model.vote(part) for part in term_counts(pa.array(text, pa.string(), from_pandas=True))]
+        return pd.Series(np.concatenate(scores or [np.zeros(0)]) >= accept)
+
+    return docs.filter(good(F.col("text").cast("string")))

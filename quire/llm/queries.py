@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quire.llm import exact_dedup, mixing, packing, quality, toxicity
+from quire.llm import exact_dedup, mixing, packing, quality, suffix_tree, toxicity, vector_search
+from quire.llm import similar_texts as ngram_join
+from quire.llm import token_counts as counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +44,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of every document lie in packed training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors closest by inner product to every fiftieth one."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return counts.token_counts(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a suffix tree learned from six sevenths of them."""
+    return suffix_tree.text_scores(_table(spark, folder, "documents"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar texts that every document belongs to."""
+    return ngram_join.similar_texts(_table(spark, folder, "documents"))

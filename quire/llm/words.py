@@ -19,6 +19,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Letters and digits make up words; other ASCII characters part them, as do the six kinds of white space above.
 NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_LETTER = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_STOP = np.isin(np.arange(256), [ord(","), ord(".")])
 _BASE = 0x9E3779B97F4A7C15 | 5
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -59,6 +61,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+class Spans:
+    """Hashes of any spans of a byte array, each found from two running sums."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        size = len(data)
+        power, self.inverse = _powers(max(CHUNK_BYTES, 1 << max(size - 1, 1).bit_length()))
+        self.sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_CODES[lower][data] * power[:size], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the spans from ``start`` to before ``end``, none of them empty."""
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
+
+
 class Words(NamedTuple):
     """Words of the rows first .. first + rows of a column; ``row`` counts from ``first``."""
 
@@ -70,8 +86,9 @@ class Words(NamedTuple):
     end: np.ndarray
     hashes: np.ndarray
 
-    def text(self, k: int) -> str:
-        return self.data[self.start[k]:self.end[k]].tobytes().decode("utf-8", "replace")
+    def texts(self, which: np.ndarray) -> list[str]:
+        data = self.data.tobytes()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(self.start[which].tolist(), self.end[which].tolist(), strict=True)]
 
 
 def raw(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +104,7 @@ def raw(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool, gaps: np.ndarray) -> Words:
+def _split(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool, gaps: np.ndarray, stops: bool) -> Words:
     size = len(data)
     edge = np.zeros(size + 1, bool)
     edge[offsets] = True
@@ -95,25 +112,27 @@ def _split(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool, gaps:
     before, after = edge[:-1].copy(), edge[1:].copy()
     before[1:] |= gap[:-1]
     after[:-1] |= gap[1:]
+    if stops and size:
+        cut = _STOP[data[1:]] & _LETTER[data[:-1]]
+        before[1:] |= cut
+        after[:-1] |= cut
     start, end = np.flatnonzero(before & ~gap), np.flatnonzero(after & ~gap) + 1
-    power, inverse = _powers(max(CHUNK_BYTES, 1 << max(size - 1, 1).bit_length()))
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_CODES[lower][data] * power[:size], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    hashes = Spans(data, lower)(start, end)
     row = np.searchsorted(offsets, start, "right") - 1
     return Words(first, len(offsets) - 1, data, row, start, end, hashes)
 
 
-def words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarray = _SPACE) -> Iterator[Words]:
+def words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarray = _SPACE, stops: bool = False) -> Iterator[Words]:
     """Words of the column, some rows at a time: about a megabyte of text, or one longer text.
 
-    ``gaps`` marks the byte values that part words.
+    ``gaps`` marks the byte values that part words.  With ``stops``, a word also ends between a letter or digit of
+    ASCII and a comma or full stop, which then begins the next word.
     """
     data, offsets = raw(column)
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
-        yield _split(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first, lower, gaps)
+        yield _split(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first, lower, gaps, stops)
         first = last
 
 
