@@ -65,14 +65,12 @@ def reply_order(messages: DataFrame) -> DataFrame:
     quoted = lines.filter("level = 1").select("conv_id", "turn", "line").distinct()
     replies = (quoted.join(written, ["conv_id", "line"]).filter("source < turn").groupBy("conv_id", "turn", "source").count()
                .groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("count", "source")).alias("reply_to")))
-    # Each round doubles the distance that ``thread`` looks back along the replies.
-    links = replies.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")).checkpoint()
-    while True:
+    # Each round doubles the distance that ``thread`` looks back along the replies; those at a thread's start rest.
+    links = replies.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")).checkpoint()
+    while links.filter("open").limit(1).count():
         above = links.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        links = (links.join(above, ["conv_id", "thread"], "left")
-                 .select("conv_id", "turn", "reply_to", F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")).checkpoint())
-        if not links.filter("moved").limit(1).count():
-            break
-        links = links.drop("moved")
-    return (rows.join(links, ["conv_id", "turn"], "left")
+        moved = (links.filter("open").join(above, ["conv_id", "thread"], "left")
+                 .select("conv_id", "turn", "reply_to", F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("open")))
+        links = links.filter("not open").unionByName(moved).checkpoint()
+    return (rows.join(links.drop("open"), ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth")))

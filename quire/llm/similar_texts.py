@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.components import components
-from quire.llm.filters import build, matches, without
-from quire.llm.words import follow, words
+from quire.llm.filters import build, without
+from quire.llm.words import follow, slices, words
 from quire.session import ensure_checkpoint_dir
 
 SLICES, SLICE = 64, 1 << 15
@@ -53,7 +53,7 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLICES * SLICE, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             held: list[np.ndarray] = []
             for found in shingle_sets(batch.column(0), width):
                 held.append((found >> np.uint64(43)).astype(np.int64))
@@ -75,12 +75,16 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, size, set_id (equal sets, equal ids), needs (matches) and prefix of every document."""
+    """doc_id, size, set_id (equal sets, equal ids), needs (matches), rarity and prefix of every document.
+
+    The rarity falls with the frequency of the prefix's shingles: in a group of near copies, it is least for the text
+    that the others were made from.
+    """
     level = np.log2(_frequencies(docs, width)).astype(np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, names, needs, ends, prefixes = [], [], [], [0], []
+        for batch in slices(batches):
+            size, names, needs, rarity, ends, prefixes = [], [], [], [], [0], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
                 # The level stands before 58 bits of the hash: ascending numbers are the global order.
@@ -97,25 +101,51 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 needs.append(matched)
                 prefixes.append(ordered[:short + matched - 1] if n else ordered)
                 ends.append(ends[-1] + len(prefixes[-1]))
+                rarity.append(255 - int(4 * (prefixes[-1] >> np.uint64(58)).mean()) if n else 255)
             flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
-            yield pa.record_batch({"doc_id": batch.column(0), "size": pa.array(size, pa.int64()), "set_id": pa.array(names, pa.binary()), "needs": pa.array(needs, pa.int32()), "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+            yield pa.record_batch({"doc_id": batch.column(0), "size": pa.array(size, pa.int64()), "set_id": pa.array(names, pa.binary()), "needs": pa.array(needs, pa.int32()), "rarity": pa.array(rarity, pa.int64()), "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null").mapInArrow(cut, "doc_id long, size long, set_id binary, needs int, rarity long, prefix array<long>")
+
+
+def _size(place: Column) -> Column:
+    return F.shiftright(place, 28).bitwiseAND((1 << 26) - 1)
+
+
+def _later(place: Column) -> Column:
+    """Shingles of the set that come after the token at this place."""
+    return _size(place) - F.shiftright(place, 4).bitwiseAND((1 << 24) - 1) - 1
+
+
+def _possible(matches: Column, one: Column, two: Column, percent: int) -> Column:
+    """Whether two sets can reach the similarity, given their prefix matches and the places of the last.
+
+    All other common shingles come later in both sets.
+    """
+    return (matches + F.least(_later(one), _later(two))) * (100 + percent) >= (_size(one) + _size(two)) * percent
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null").mapInArrow(cut, "doc_id long, size long, set_id binary, needs int, prefix array<long>")
+def _candidates(common: DataFrame, one: tuple[str, str], two: tuple[str, str], percent: int) -> DataFrame:
+    """Pairs (a, b) with enough matches, from a row for each common token: ids and places of both documents."""
+    pairs = common.groupBy(F.col(one[0]).alias("a"), F.col(two[0]).alias("b")).agg(F.count("*").alias("matches"), F.max(one[1]).alias("one"), F.max(two[1]).alias("two"))
+    needs = F.least(*(F.col(x).bitwiseAND(15) for x in ("one", "two")))
+    return pairs.filter((F.col("matches") >= needs) & _possible(F.col("matches"), F.col("one"), F.col("two"), percent))
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
     pairs = pairs.select("a", "b").checkpoint()
     ids = pairs.select("a").union(pairs.select("b")).distinct()
-    wanted = matches(build(ids, ids.count()), "doc_id")
+    wanted = build(ids, ids.count())
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
+            batch = batch.filter(pa.array(wanted(batch.column(0).to_numpy())))
             found = list(shingle_sets(batch.column(1), width))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.record_batch({"doc_id": batch.column(0), "held": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)))})
 
-    sets = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null").filter(wanted).mapInArrow(whole, "doc_id long, held array<long>")
+    sets = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null").mapInArrow(whole, "doc_id long, held array<long>")
     one, two = (sets.select(F.col("doc_id").alias(x), F.col("held").alias(f"{x}_held")) for x in "ab")
     both = F.size(F.array_intersect("a_held", "b_held"))
     either = F.size("a_held") + F.size("b_held") - both
@@ -136,25 +166,34 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     ensure_checkpoint_dir(docs.sparkSession)
     rows = _prefixes(docs, width, percent).checkpoint()
     groups = rows.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).checkpoint()
-    first = rows.join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    tokens = first.select("doc_id", "size", "needs", F.explode("prefix").alias("token"))
-    order = Window.partitionBy("token").orderBy("size", "doc_id")
-    shared = (tokens.select("*", F.first("doc_id").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"), F.lag("doc_id").over(order).alias("before"), F.lead("doc_id").over(order).alias("after"))
-              .filter("before is not null or after is not null").drop("before", "after").checkpoint())
-
-    near = shared.filter("doc_id != hub").groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
-    links = _similar(docs, near.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), width, percent).checkpoint()
+    first = without(rows.filter("size > 0"), rows.join(groups, "set_id").filter("doc_id != first").select("doc_id"), "doc_id", rows.count())
+    # One number holds a document's rarity and size, the token's place and the matches that it needs, in this order.
+    place = F.shiftleft("rarity", 54) + F.shiftleft("size", 28) + F.shiftleft(F.col("at").cast("long"), 4) + F.col("needs")
+    tokens = first.select("doc_id", "size", "needs", "rarity", F.posexplode("prefix").alias("at", "token")).select("token", "doc_id", place.alias("place"))
+    order = Window.partitionBy("token").orderBy("place", "doc_id")
+    own = F.struct("doc_id", "place")
+    shared = (tokens.select("*", F.first(own).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"), F.lag("doc_id").over(order).alias("before"), F.lead("doc_id").over(order).alias("after"))
+              .filter("before is not null or after is not null").select("token", "doc_id", "place", F.col("hub.doc_id").alias("hub"), F.col("hub.place").alias("hub_place")))
+    # What comes before a match lies in both prefixes, so of that only shingles shared here can be common: they and all
+    # that follows limit the intersection of any two sets that meet in this match.
+    place, before = F.col("place"), F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    shared = shared.withColumn("most", _later(place) + before).checkpoint()
+
+    near = _candidates(shared.filter("doc_id != hub"), ("doc_id", "place"), ("hub", "hub_place"), percent)
+    near = near.groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
+    links = _similar(docs, near, width, percent).checkpoint()
     placed = components(links)
-    named = shared.drop("hub").join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    named = shared.drop("hub", "hub_place").join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
     # The largest component of each token needs no pairs within itself, only with the others.
     sizes = named.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1").select("token", "main")
     mixed = named.join(sizes, "token").checkpoint()
     x, y = mixed.filter("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    close = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
-    pairs = (x.join(y, apart & close).groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-             .agg(F.count("*").alias("matches"), F.min(F.least("x.needs", "y.needs")).alias("needs")).filter("matches >= needs"))
+    sides = [F.struct(f"{side}.doc_id", f"{side}.place") for side in "xy"]
+    close = F.least("x.most", "y.most") * (100 + percent) >= (_size(F.col("x.place")) + _size(F.col("y.place"))) * percent
+    met = x.join(y, apart & close).select(F.least(*sides).alias("one"), F.greatest(*sides).alias("two"))
+    pairs = _candidates(met, ("one.doc_id", "one.place"), ("two.doc_id", "two.place"), percent)
     every = components(links.unionByName(_similar(docs, pairs, width, percent))).withColumnRenamed("node", "first").checkpoint()
 
     known = groups.join(every, "first", "left").select("set_id", F.coalesce("component", "first").alias("component")).checkpoint()

@@ -136,6 +136,8 @@ def words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarr
         first = last
 
 
-def ranges(row: np.ndarray, rows: int) -> np.ndarray:
-    """Where the entries of each row begin in the ascending ``row``; one more place at the end."""
-    return np.searchsorted(row, np.arange(rows + 1))
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones, to bound what a task derives from each at once."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
