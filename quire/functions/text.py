@@ -12,7 +12,7 @@ _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 # A plain decimal numeral: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Currency symbols removed from scraped book prices.
 CURRENCY_SYMBOLS = "£$€"
@@ -42,9 +42,7 @@ def parse_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """Read a plain decimal numeral as ``decimal(precision, scale)`` rounding half
     up; anything else (``N/A``, ``12,50``, ``1e3``, ``NaN``) gives NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    wide = col.try_cast(f"decimal(38,{max(scale + 8, 10)})")
-    rounded = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
-    return F.when(is_plain_decimal(col), rounded)
+    return F.when(is_plain_decimal(col), col.try_cast(f"decimal({precision},{scale})"))
 
 
 def drop_first_char(c: Column | str) -> Column:

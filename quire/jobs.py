@@ -69,14 +69,16 @@ def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ settings
-# Development default for the pseudonymisation key.  Deployments set
-# ``spark.quire.pseudonym.key`` to a secret; the default only keeps local runs
-# and tests reproducible.
+# Pseudonymisation key of local runs and tests, which keeps them reproducible.  On a cluster
+# ``spark.quire.pseudonym.key`` must name a secret: with a known key anyone could find the names again.
 DEV_PSEUDONYM_KEY = "quire-development-key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get("spark.quire.pseudonym.key", DEV_PSEUDONYM_KEY)
+    key = spark.conf.get("spark.quire.pseudonym.key", None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.quire.pseudonym.key to a secret")
+    return key or DEV_PSEUDONYM_KEY
 
 
 def silver_config(spark: SparkSession) -> layers.SilverConfig:
@@ -219,7 +221,7 @@ def partners_by_start_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partner_revenue_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
-    lines = sales.sales_lines(_lines(spark, folder), ["shop_name"])
+    lines = sales.sales_lines(_lines(spark, folder), ["shop_name", "quantity", "unit_price"])
     return quality.partner_revenue_vs_sales(_in(spark, folder, "librairies_raw"), lines)
 
 
@@ -300,6 +302,8 @@ FACT_SALES_BOOKS_SCHEMA = ("book_key bigint, price decimal(18,2), author_key big
 def fact_sales_products(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "fact_sales_products")
     dim = _dim(wh, "dim_products", silver.silver_products(_in(spark, folder, "ecommerce_raw")), gold.dim_products)
+    if dim.isEmpty():  # an older table stays in place
+        return gold.fact_sales_products(dim)
     return _written(wh, "gold", "fact_sales_products", gold.fact_sales_products(dim))
 
 
@@ -401,20 +405,20 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
 
 def stream_load_bronze_books(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "stream_load_bronze_books")
-    pages = stream_bronze.file_stream(spark, folder, stream_bronze.CRAWL_PAGES_SCHEMA, glob="crawl_pages.parquet")
+    pages = stream_bronze.file_stream(spark, folder, stream_bronze.CRAWL_PAGES_SCHEMA, table="crawl_pages")
     return stream_bronze.stream_load_bronze_books(wh, pages, _checkpoint(wh, "books"))
 
 
 def stream_load_bronze_quotes(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "stream_load_bronze_quotes")
-    pages = stream_bronze.file_stream(spark, folder, stream_bronze.CRAWL_PAGES_SCHEMA, glob="crawl_pages.parquet")
+    pages = stream_bronze.file_stream(spark, folder, stream_bronze.CRAWL_PAGES_SCHEMA, table="crawl_pages")
     return stream_bronze.stream_load_bronze_quotes(wh, pages, _checkpoint(wh, "quotes"))
 
 
 def stream_load_bronze_geocodes(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "stream_load_bronze_geocodes")
     replies = stream_bronze.file_stream(spark, folder, stream_bronze.GEOCODER_REPLIES_SCHEMA,
-                                        glob="geocoder_replies.parquet")
+                                        table="geocoder_replies")
     return stream_bronze.stream_load_bronze_geocodes(wh, replies, _checkpoint(wh, "geocodes"))
 
 
@@ -422,13 +426,13 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "stream_fact_sales")
     books, authors = _book_dims(spark, folder, wh)
     geo = _geo_dim(spark, folder, wh)
-    lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, glob="purchase_lines.parquet")
+    lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, table="purchase_lines")
     return stream_sales.stream_fact_sales(lines, books, authors, geo, wh.path("gold", "fact_sales"),
                                           _checkpoint(wh, "fact_sales"))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "stream_daily_revenue")
-    lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, glob="purchase_lines.parquet")
+    lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, table="purchase_lines")
     return stream_sales.stream_daily_revenue(lines, f"{wh.root}/streams/sales_lines_once",
                                              wh.path("gold", "daily_book_revenue"), _checkpoint(wh, "daily"))

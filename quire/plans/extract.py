@@ -24,10 +24,10 @@ SHOP_SOURCE = "shop_demo"
 
 
 def _at(at: dt.datetime | str | None) -> Column:
-    """The load time shared by all rows of one load."""
+    """The load time shared by all rows of one load, given in UTC."""
     if at is None:
         return F.current_timestamp()
-    return F.lit(str(at)).cast("timestamp")
+    return F.lit(f"{at}Z").cast("timestamp")
 
 
 def _fetched_ok(pages: DataFrame) -> Column:

@@ -37,7 +37,7 @@ class BooksMergeLog:
     def records(self) -> list[dict]:
         if not self._has_json():
             return []
-        rows = (self.wh.spark.read.schema("batch string, last_load timestamp")
+        rows = (self.wh.spark.read.schema("batch string, last_load long")
                 .option("recursiveFileLookup", "true").json(self.path).collect())
         return sorted(({"batch": r["batch"], "last_load": r["last_load"]} for r in rows), key=lambda r: r["batch"])
 
@@ -48,7 +48,7 @@ class BooksMergeLog:
         return p.getFileSystem(conf).exists(p)
 
     def commit(self, batch: str, last_load) -> None:
-        record = json.dumps({"batch": batch, "last_load": last_load.isoformat()})
+        record = json.dumps({"batch": batch, "last_load": last_load})
         self.wh.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.path}/{batch}")
 
@@ -75,17 +75,20 @@ def merge_silver_books(wh: Warehouse, books_raw: DataFrame, max_loads: int | Non
     log = BooksMergeLog(wh)
     done = log.records()
     last = max((r["last_load"] for r in done), default=None)
-    pending = books_raw.select("ingestion_date").distinct()
+    # Load times are kept as microseconds since 1970, which no time zone can shift.
+    load = F.unix_micros("ingestion_date")
+    pending = books_raw.select(load.alias("load")).distinct()
     if last is not None:
-        pending = pending.filter(F.col("ingestion_date") > F.lit(last))
-    loads = [r[0] for r in pending.orderBy("ingestion_date").limit(max_loads or 1 << 30).collect()]
+        pending = pending.filter(F.col("load") > last)
+    if max_loads:
+        pending = pending.orderBy("load").limit(max_loads)
+    loads, upto = pending.agg(F.count("*"), F.max("load")).first()
     if not loads:
         return 0
-    upto = loads[-1]
-    batch_name = "merge-" + upto.strftime("%Y%m%dT%H%M%S%f")
-    rows = books_raw.filter(F.col("ingestion_date") <= F.lit(upto))
+    batch_name = f"merge-{upto:020d}"
+    rows = books_raw.filter(F.col("ingestion_date") <= F.timestamp_micros(F.lit(upto)))
     if last is not None:
-        rows = rows.filter(F.col("ingestion_date") > F.lit(last))
+        rows = rows.filter(F.col("ingestion_date") > F.timestamp_micros(F.lit(last)))
 
     seen_path = f"{wh.root}/state/silver_books_merge/seen_titles"
     seen = _committed(wh, seen_path, [r["batch"] for r in done], "title string")
@@ -98,7 +101,7 @@ def merge_silver_books(wh: Warehouse, books_raw: DataFrame, max_loads: int | Non
     if fail_before_commit:
         raise RuntimeError(f"stopped before committing {batch_name}")
     log.commit(batch_name, upto)
-    return len(loads)
+    return loads
 
 
 # ------------------------------------------------------------------ book dimension
@@ -125,9 +128,9 @@ def upsert_dim_books(earlier: DataFrame, current_silver_books: DataFrame) -> Dat
 
 
 def upsert_dim_books_job(wh: Warehouse, books_raw: DataFrame, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Build the book dimension from loads before ``cutoff``, then merge the whole
+    """Build the book dimension from loads before ``cutoff`` (UTC), then merge the whole
     table into it in place; returns the merged dimension."""
-    before = books_raw.filter(F.col("ingestion_date") < F.lit(cutoff).cast("timestamp"))
+    before = books_raw.filter(F.col("ingestion_date") < F.lit(f"{cutoff}Z").cast("timestamp"))
     wh.overwrite("gold", "dim_books", gold.dim_books(silver.silver_books(before)))
     earlier = wh.read("gold", "dim_books").select("book_key", "title", "category", "price")
     merged = upsert_dim_books(earlier, silver.silver_books(books_raw))

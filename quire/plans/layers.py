@@ -119,7 +119,7 @@ def load_bronze_partners(wh: Warehouse, partner_workbooks: DataFrame, at=None) -
     """First-sheet rows of every workbook, parsed in parallel, stamped and appended."""
     wh.ensure_layers()
     parsed = workbook_partner_rows(partner_workbooks).select(
-        "*", F.lit(load_time(at)).cast("timestamp").alias("ingestion_date"), F.lit(PARTNER_SOURCE).alias("source"))
+        "*", F.lit(f"{load_time(at)}Z").cast("timestamp").alias("ingestion_date"), F.lit(PARTNER_SOURCE).alias("source"))
     rows = write_snapshot(wh, "partners", parsed, PARTNER_LOAD)
     append_bronze(wh, "librairies_raw", rows, ["file_id", "row_no"], write_id=_load_id("partners", at))
     return rows

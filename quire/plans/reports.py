@@ -17,13 +17,13 @@ from quire.plans.sales import DUCK_SALES, sales_lines
 
 
 def _title_totals(purchase_lines: DataFrame) -> DataFrame:
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["book_title", "quantity", "unit_price"])
     return s.groupBy("title").agg(F.sum("quantity").alias("quantity"), money_sum("amount").alias("revenue"))
 
 
 def sales_by_book_author(purchase_lines: DataFrame) -> DataFrame:
     """Quantity and revenue per (stripped title, author), largest revenue first."""
-    s = sales_lines(purchase_lines, ["author_name"])
+    s = sales_lines(purchase_lines, ["book_title", "author_name", "quantity", "unit_price"])
     agg = (s.groupBy(F.col("title").alias("book_title"), "author_name")
            .agg(F.sum("quantity").alias("total_quantity_sold"), money_sum("amount").alias("total_sales_amount")))
     return agg.orderBy(F.col("total_sales_amount").desc_nulls_first(), F.col("book_title").asc(),
@@ -61,7 +61,7 @@ ORDER BY total_sales_amount DESC NULLS FIRST, title COLLATE "C" LIMIT 5"""
 
 def total_book_revenue(purchase_lines: DataFrame) -> DataFrame:
     """Total revenue of all book sales lines, one row."""
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["quantity", "unit_price"])
     return s.agg(money_sum("amount").alias("chiffre_affaires_total"))
 
 
@@ -71,7 +71,7 @@ SELECT sum(amount) AS chiffre_affaires_total FROM sales"""
 
 def sales_by_source(purchase_lines: DataFrame, fact_products: DataFrame) -> DataFrame:
     """Book sales revenue beside shop product revenue; two rows, currencies not converted."""
-    books = (sales_lines(purchase_lines, []).agg(money_sum("amount").alias("total_sales"))
+    books = (sales_lines(purchase_lines, ["quantity", "unit_price"]).agg(money_sum("amount").alias("total_sales"))
              .select(F.lit("Books").alias("source"), "total_sales"))
     shop = (fact_products.agg(money_sum("sales_amount").alias("total_sales"))
             .select(F.lit("E-commerce").alias("source"), "total_sales"))
@@ -106,7 +106,7 @@ SELECT * FROM r ORDER BY classement, title COLLATE "C" LIMIT 10"""
 
 def revenue_by_category(purchase_lines: DataFrame) -> DataFrame:
     """Revenue per category (NULL read as 'Unknown'), largest first."""
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["category", "quantity", "unit_price"])
     agg = (s.groupBy(F.col("category_or_unknown").alias("category"))
            .agg(money_sum("amount").alias("chiffre_affaires")))
     return agg.orderBy(F.col("chiffre_affaires").desc_nulls_first(), F.col("category").asc())

@@ -20,9 +20,6 @@ from quire.operators.dedup import drop_copies
 from quire.operators.numbering import global_rank
 from quire.operators.topk import top_k_per_group
 
-SALES_COLUMNS = ["line_id", "receipt_id", "shop_name", "city", "postal_code", "book_title",
-                 "author_name", "category", "unit_price", "quantity", "sold_at", "received_at"]
-
 # DuckDB expressions shared by the statements below: Unicode white-space strip
 # (as Python's str.strip) and the UTC calendar date of a timestamp.
 DUCK_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -37,29 +34,27 @@ WITH sales AS (
 )"""
 
 
-def sales_lines(purchase_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``line_id`` with the derived columns every report uses:
-    stripped ``title``, ``category_or_unknown``, ``amount`` and UTC ``sales_date``.
+def sales_lines(purchase_lines: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``line_id`` with the listed sales columns and what derives from them: stripped ``title``,
+    ``category_or_unknown``, ``amount`` and UTC ``sales_date``.
 
-    ``columns`` lists the sales columns the caller needs; only those (and the
-    ones the derived columns use) are read and shuffled.
+    Copies of a line are found over all columns kept here, so callers list exactly those they use: only these
+    are read and shuffled.
     """
-    needed = ["line_id", "book_title", "category", "quantity", "unit_price", "sold_at"]
-    keep = needed + [c for c in (columns or SALES_COLUMNS) if c not in needed]
-    lines = drop_copies(purchase_lines.select(*keep))
-    return lines.select(
-        "*",
-        strip_ws("book_title").alias("title"),
-        F.coalesce(F.col("category"), F.lit("Unknown")).alias("category_or_unknown"),
-        line_amount("quantity", "unit_price").alias("amount"),
-        utc_date("sold_at").alias("sales_date"),
-    )
+    lines = drop_copies(purchase_lines.select("line_id", *columns))
+    derived = {
+        "title": (["book_title"], lambda: strip_ws("book_title")),
+        "category_or_unknown": (["category"], lambda: F.coalesce(F.col("category"), F.lit("Unknown"))),
+        "amount": (["quantity", "unit_price"], lambda: line_amount("quantity", "unit_price")),
+        "sales_date": (["sold_at"], lambda: utc_date("sold_at")),
+    }
+    return lines.withColumns({name: make() for name, (used, make) in derived.items() if set(used) <= set(columns)})
 
 
 # --------------------------------------------------------------------------- daily
 def daily_book_revenue(purchase_lines: DataFrame) -> DataFrame:
     """Lines, quantity and revenue per UTC sale day; late arrival does not move a line."""
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["quantity", "unit_price", "sold_at"])
     return (s.groupBy("sales_date")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
                  money_sum("amount").alias("revenue")))
@@ -72,7 +67,7 @@ FROM sales GROUP BY sales_date"""
 
 def monthly_revenue_by_category(purchase_lines: DataFrame) -> DataFrame:
     """Quantity and revenue per first-of-month and category (NULL read as 'Unknown')."""
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["category", "quantity", "unit_price", "sold_at"])
     return (s.groupBy(F.trunc("sales_date", "month").alias("sales_month"),
                       F.col("category_or_unknown").alias("category"))
             .agg(F.sum("quantity").alias("quantity"), money_sum("amount").alias("revenue")))
@@ -86,7 +81,7 @@ FROM sales GROUP BY 1, 2"""
 
 def revenue_by_city(purchase_lines: DataFrame) -> DataFrame:
     """Shops, quantity and revenue per (city, postal_code) of the selling shop."""
-    s = sales_lines(purchase_lines, ["city", "postal_code", "shop_name"])
+    s = sales_lines(purchase_lines, ["city", "postal_code", "shop_name", "quantity", "unit_price"])
     return (s.groupBy("city", "postal_code")
             .agg(F.countDistinct("shop_name").alias("shops"), F.sum("quantity").alias("quantity"),
                  money_sum("amount").alias("revenue")))
@@ -100,7 +95,7 @@ FROM sales GROUP BY city, postal_code"""
 
 def author_sales_rank(purchase_lines: DataFrame) -> DataFrame:
     """Titles, revenue and revenue rank (ties share, gaps follow) per named author."""
-    s = sales_lines(purchase_lines, ["author_name"]).filter(F.col("author_name").isNotNull())
+    s = sales_lines(purchase_lines, ["author_name", "book_title", "quantity", "unit_price"]).filter(F.col("author_name").isNotNull())
     per_author = (s.groupBy("author_name")
                   .agg(F.countDistinct("title").alias("titles"), money_sum("amount").alias("revenue")))
     ranked = global_rank(per_author, "revenue", "sales_rank", tiebreak=[F.col("author_name").asc()])
@@ -118,7 +113,7 @@ FROM per_author"""
 
 def top_books_per_category(purchase_lines: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` titles with the highest revenue in each category, placed 1..k."""
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["category", "book_title", "quantity", "unit_price"])
     per_title = (s.groupBy(F.col("category_or_unknown").alias("category"), "title")
                  .agg(money_sum("amount").alias("revenue")))
     top = top_k_per_group(per_title, ["category"], [F.col("revenue").desc_nulls_first(), F.col("title").asc()], k)
@@ -136,7 +131,7 @@ SELECT * FROM placed WHERE place <= 3"""
 
 def receipt_totals(purchase_lines: DataFrame) -> DataFrame:
     """Shop, lines, items, amount and first sale time per receipt."""
-    s = sales_lines(purchase_lines, ["receipt_id", "shop_name"])
+    s = sales_lines(purchase_lines, ["receipt_id", "shop_name", "quantity", "unit_price", "sold_at"])
     return (s.groupBy("receipt_id")
             .agg(F.min("shop_name").alias("shop_name"), F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").alias("items"), money_sum("amount").alias("amount"),
@@ -151,7 +146,7 @@ FROM sales GROUP BY receipt_id"""
 
 def partner_shop_revenue(purchase_lines: DataFrame) -> DataFrame:
     """Receipts, lines, revenue and return lines per shop name (exact text)."""
-    s = sales_lines(purchase_lines, ["receipt_id", "shop_name"])
+    s = sales_lines(purchase_lines, ["receipt_id", "shop_name", "quantity", "unit_price"])
     return (s.groupBy("shop_name")
             .agg(F.countDistinct("receipt_id").alias("receipts"), F.count(F.lit(1)).alias("lines"),
                  money_sum("amount").alias("revenue"),
@@ -220,7 +215,7 @@ def approx_price_quantiles(purchase_lines: DataFrame, accuracy: int = 10000) ->
 
     The quantile sketch has rank error at most n / ``accuracy``.
     """
-    s = (sales_lines(purchase_lines, [])
+    s = (sales_lines(purchase_lines, ["category", "unit_price"])
          .filter(F.col("unit_price").isNotNull()))
     q = F.percentile_approx("unit_price", [0.5, 0.9], accuracy)
     return (s.groupBy(F.col("category_or_unknown").alias("category"))
@@ -235,7 +230,7 @@ def approx_top_titles(purchase_lines: DataFrame, share: float = 0.01) -> DataFra
     Counts are exact (a partial-aggregated count per title); the threshold
     compares against the total number of lines, computed as a scalar subquery.
     """
-    s = sales_lines(purchase_lines, [])
+    s = sales_lines(purchase_lines, ["book_title"])
     per_title = s.groupBy("title").agg(F.count(F.lit(1)).alias("lines"))
     total = s.select(F.count(F.lit(1))).scalar()
     return per_title.filter(F.col("lines") >= total * F.lit(share))

@@ -170,7 +170,7 @@ class Warehouse:
         parts = []
         if layer == "bronze" and self.history:
             hist = self.spark.read.parquet(f"{self.history}/{table}.parquet")
-            parts.append(hist.select(*[f.name for f in schema.fields]) if schema else hist)
+            parts.append(hist)
         path = self.path(layer, table)
         if self._has_data_files(path):
             reader = self.spark.read.option("recursiveFileLookup", "true")

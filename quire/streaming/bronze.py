@@ -41,15 +41,17 @@ GEOCODER_REPLIES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType())])
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, table: str | None = None,
                 max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``glob``)."""
+    """Parquet files arriving in ``folder``, or in its table ``table``.
+
+    A table is one file or a folder of part files.  Its last letter is written as a pattern, because Spark takes
+    a plain path for a folder.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}.parque[t]" if table else folder)
 
 
 class BronzeBatchWriter:
@@ -73,7 +75,7 @@ class BronzeBatchWriter:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(f"{self.wh.root}/streams/{self.name}/seq_base/{batch_id:012d}")
         fs = path.getFileSystem(conf)
-        if fs.exists(path):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):  # else the write was cut short
             return int(spark.read.text(path.toString()).first()[0])
         current = self.wh.read("bronze", self.table).agg(F.max("_seq")).first()[0]
         base = 0 if current is None else int(current) + 1
