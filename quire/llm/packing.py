@@ -37,36 +37,42 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids, self.begin, self.used = np.full(1 << 16, END_ID, np.uint32), [0, 1], 1
+        """Start with no word; the first of the stored ids is END_ID."""
+        self.keys, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids, self.used = np.full(1 << 16, END_ID, np.uint32), 1
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = np.cumsum([len(x) for x in encoded]) + self.used
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), np.uint32)])
-        self.ids[self.used:ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1]) - self.used)
-        first = len(self.begin) - 1
-        self.places.update(zip(hashes, range(first, first + len(hashes)), strict=True))
-        self.begin.extend(ends.tolist())
-        self.used = int(ends[-1])
+        size = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        used = self.used + int(size.sum())
+        if used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids) // 2, used - len(self.ids)), np.uint32)])
+        self.ids[self.used:used] = np.fromiter(chain.from_iterable(encoded), np.uint32, used - self.used)
+        begin = (self.used + np.cumsum(size) - size).astype(np.int32)
+        keys = np.concatenate([self.keys, hashes])
+        order = np.argsort(keys, kind="stable")  # two sorted runs: this only merges them
+        self.keys, self.begin, self.size = keys[order], np.concatenate([self.begin, begin])[order], np.concatenate([self.size, size])[order]
+        self.used = used
+
+    def _knows(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(hashes), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)] == hashes
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """For each text of the column its ids, then END_ID; null counts as empty."""
         for part in words(column, stops=True):
-            if len(self.places) > MOST_KNOWN_WORDS:
+            if len(self.keys) > MOST_KNOWN_WORDS:
                 self._forget()
             hashes, first, which = np.unique(part.hashes, return_index=True, return_inverse=True)
-            keys = hashes.tolist()
-            if new := [k for k, h in enumerate(keys) if h not in self.places]:
-                self._learn([keys[k] for k in new], part.texts(first[new]))
-            place = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))[which]
+            new = np.flatnonzero(~self._knows(hashes))
+            if len(new):
+                self._learn(hashes[new], part.texts(first[new]))
+            at = np.searchsorted(self.keys, hashes)[which]
             ends = np.searchsorted(part.row, np.arange(1, part.rows + 1))
-            place = np.insert(place, ends, 0)  # place 0 holds END_ID
-            begin = np.array(self.begin)
-            size = begin[place + 1] - begin[place]
-            total = np.cumsum(size)
-            ids = self.ids[np.arange(total[-1]) + np.repeat(begin[place] - total + size, size)]
+            begin, size = np.insert(self.begin[at].astype(np.int64), ends, 0), np.insert(self.size[at], ends, 1)
+            total = np.cumsum(size, dtype=np.int64)
+            ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total + size, size)]
             yield from np.split(ids, total[ends + np.arange(part.rows)][:-1])
 
 
