@@ -177,13 +177,16 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # What comes before a match lies in both prefixes, so of that only shingles shared here can be common: they and all
     # that follows limit the intersection of any two sets that meet in this match.
     place, before = F.col("place"), F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    shared = shared.withColumn("most", _later(place) + before).checkpoint()
+    # And where a document's prefix ends before the other's, all of it has been compared: ``bound`` holds for the pair.
+    bound = F.ceil(_size(place) * percent / 100) - place.bitwiseAND(15) + F.count("*").over(Window.partitionBy("doc_id"))
+    shared = shared.withColumns({"most": _later(place) + before, "bound": bound}).checkpoint()
+    ends = first.select("doc_id", F.element_at("prefix", -1).alias("last"))
 
     near = _candidates(shared.filter("doc_id != hub"), ("doc_id", "place"), ("hub", "hub_place"), percent)
     near = near.groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
     links = _similar(docs, near, width, percent).checkpoint()
     placed = components(links)
-    named = shared.drop("hub", "hub_place").join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    named = shared.drop("hub", "hub_place").join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).join(ends, "doc_id")
 
     # The largest component of each token needs no pairs within itself, only with the others.
     sizes = named.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1").select("token", "main")
@@ -191,7 +194,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     x, y = mixed.filter("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     sides = [F.struct(f"{side}.doc_id", f"{side}.place") for side in "xy"]
-    close = F.least("x.most", "y.most") * (100 + percent) >= (_size(F.col("x.place")) + _size(F.col("y.place"))) * percent
+    bound = F.when(F.col("x.last") <= F.col("y.last"), F.col("x.bound")).otherwise(F.col("y.bound"))
+    close = F.least("x.most", "y.most", bound) * (100 + percent) >= (_size(F.col("x.place")) + _size(F.col("y.place"))) * percent
     met = x.join(y, apart & close).select(F.least(*sides).alias("one"), F.greatest(*sides).alias("two"))
     pairs = _candidates(met, ("one.doc_id", "one.place"), ("two.doc_id", "two.place"), percent)
     every = components(links.unionByName(_similar(docs, pairs, width, percent))).withColumnRenamed("node", "first").checkpoint()
