@@ -22,6 +22,7 @@ from quire.session import ensure_checkpoint_dir
 
 SLICES, SLICE = 64, 1 << 15
 MOST_MATCHES, COMPARE_COST = 8, 50
+COMMON_LEVEL = 4
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -125,11 +126,15 @@ def _possible(matches: Column, one: Column, two: Column, percent: int) -> Column
     return (matches + F.least(_later(one), _later(two))) * (100 + percent) >= (_size(one) + _size(two)) * percent
 
 
+def _needs(one: str, two: str) -> Column:
+    """Matches that two documents need, given the place of any token in each."""
+    return F.least(F.col(one).bitwiseAND(15), F.col(two).bitwiseAND(15))
+
+
 def _candidates(common: DataFrame, one: tuple[str, str], two: tuple[str, str], percent: int) -> DataFrame:
-    """Pairs (a, b) with enough matches, from a row for each common token: ids and places of both documents."""
-    pairs = common.groupBy(F.col(one[0]).alias("a"), F.col(two[0]).alias("b")).agg(F.count("*").alias("matches"), F.max(one[1]).alias("one"), F.max(two[1]).alias("two"))
-    needs = F.least(*(F.col(x).bitwiseAND(15) for x in ("one", "two")))
-    return pairs.filter((F.col("matches") >= needs) & _possible(F.col("matches"), F.col("one"), F.col("two"), percent))
+    """Pairs (a, b) with enough matches, from a row for each common token: ids and places of both documents, and needs."""
+    pairs = common.groupBy(F.col(one[0]).alias("a"), F.col(two[0]).alias("b")).agg(F.count("*").alias("matches"), F.max(one[1]).alias("one"), F.max(two[1]).alias("two"), F.max("needs").alias("needs"))
+    return pairs.filter((F.col("matches") >= F.col("needs")) & _possible(F.col("matches"), F.col("one"), F.col("two"), percent))
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -178,11 +183,13 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # that follows limit the intersection of any two sets that meet in this match.
     place, before = F.col("place"), F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
     # And where a document's prefix ends before the other's, all of it has been compared: ``bound`` holds for the pair.
-    bound = F.ceil(_size(place) * percent / 100) - place.bitwiseAND(15) + F.count("*").over(Window.partitionBy("doc_id"))
-    shared = shared.withColumns({"most": _later(place) + before, "bound": bound}).checkpoint()
+    # ``common`` leaves out the rare shingles, which come first in the order.
+    every, rare = Window.partitionBy("doc_id"), F.shiftright("token", 58) < COMMON_LEVEL
+    bound = F.ceil(_size(place) * percent / 100) - place.bitwiseAND(15) + F.count("*").over(every)
+    shared = shared.withColumns({"most": _later(place) + before, "bound": bound, "common": bound - F.count_if(rare).over(every)}).checkpoint()
     ends = first.select("doc_id", F.element_at("prefix", -1).alias("last"))
 
-    near = _candidates(shared.filter("doc_id != hub"), ("doc_id", "place"), ("hub", "hub_place"), percent)
+    near = _candidates(shared.filter("doc_id != hub").withColumn("needs", _needs("place", "hub_place")), ("doc_id", "place"), ("hub", "hub_place"), percent)
     near = near.groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
     links = _similar(docs, near, width, percent).checkpoint()
     placed = components(links)
@@ -194,9 +201,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     x, y = mixed.filter("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     sides = [F.struct(f"{side}.doc_id", f"{side}.place") for side in "xy"]
-    bound = F.when(F.col("x.last") <= F.col("y.last"), F.col("x.bound")).otherwise(F.col("y.bound"))
-    close = F.least("x.most", "y.most", bound) * (100 + percent) >= (_size(F.col("x.place")) + _size(F.col("y.place"))) * percent
-    met = x.join(y, apart & close).select(F.least(*sides).alias("one"), F.greatest(*sides).alias("two"))
+    bound, common = (F.when(F.col("x.last") <= F.col("y.last"), F.col(f"x.{c}")).otherwise(F.col(f"y.{c}")) for c in ("bound", "common"))
+    least = F.ceil((_size(F.col("x.place")) + _size(F.col("y.place"))) * percent / (100 + percent))
+    # Two sets that can't reach the similarity by common shingles alone must share rare ones, as many as they lack.  So
+    # they needn't meet in common shingles, which documents beside a large group share with all of it.
+    met = (x.join(y, apart & (F.least("x.most", "y.most", bound) >= least) & ((common >= least) | (F.shiftright("x.token", 58) < COMMON_LEVEL)))
+           .select(F.least(*sides).alias("one"), F.greatest(*sides).alias("two"), F.when(common >= least, _needs("x.place", "y.place")).otherwise(least - common).alias("needs")))
     pairs = _candidates(met, ("one.doc_id", "one.place"), ("two.doc_id", "two.place"), percent)
     every = components(links.unionByName(_similar(docs, pairs, width, percent))).withColumnRenamed("node", "first").checkpoint()
 
