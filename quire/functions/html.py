@@ -1,18 +1,18 @@
-"""HTML extraction as Spark regular-expression column expressions.
-
-The fetched pages follow known card layouts, so a general DOM parser is not
-needed: each helper builds a Java regular expression that finds elements by
-tag name and whole class token, and the work runs inside the JVM on the
-executors that hold the pages.  Markup inside comments, ``<script>`` and
-``<style>`` is removed first so that card-like templates there do not count.
-Nested ``div`` elements are matched with a bounded-depth balanced pattern,
-which covers the card layouts (a card holding a caption or a tag list).
+"""HTML extraction: cards of a page by an HTML parser, their fields by column expressions.
+
+``cards`` parses whole pages in Arrow batches on the executors that hold them and gives the markup of every card in a
+plain form: lower-case tags, attribute values in double quotes, no comments, scripts or style sheets, and only the
+characters ``& < > " '`` written as references.  The other helpers read fields of such markup with regular expressions
+inside the JVM, by tag name and whole class token.
 """
 
 from __future__ import annotations
 
 import re
+from html import escape
+from html.parser import HTMLParser
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ from quire.functions.text import strip_ws
 
 _NON_CONTENT = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 
-# Character references decoded in element text and attribute values, with
-# their replacement text.  '&amp;' is decoded last so '&amp;lt;' stays '&lt;'.
+# Character references that stand in the plain markup of cards, and the common
+# ones of other fragments, with their replacement text.  '&amp;' is decoded last so '&amp;lt;' stays '&lt;'.
 ENTITIES = [
     ("&lt;", "<"),
     ("&gt;", ">"),
@@ -65,35 +65,65 @@ def class_open_tag(tag: str, cls: str) -> str:
     """Regex for an opening tag ``tag`` whose class attribute holds the whole token ``cls``."""
     token = re.escape(cls)
     value = rf"(?:\"(?:[^\"]*\s)?{token}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{token}(?:\s[^']*)?')"
-    return rf"<{tag}\b[^>]*?\sclass\s*=\s*{value}[^>]*>"
-
-
-def _balanced(tag: str, depth: int) -> str:
-    inner = rf"(?:[^<]++|<(?!/?{tag}\b))"
-    pattern = rf"<{tag}\b[^>]*+>{inner}*+</{tag}\s*>"
-    for _ in range(depth - 1):
-        pattern = rf"<{tag}\b[^>]*+>(?:{inner}|{pattern})*+</{tag}\s*>"
-    return pattern
-
-
-def element_pattern(tag: str, cls: str, nested_depth: int = 0) -> str:
-    """Regex for a whole element ``tag.cls`` including its closing tag.
-
-    With ``nested_depth`` > 0 the element may contain that many levels of
-    nested elements of the same tag name (balanced matching); otherwise the
-    element ends at the first closing tag.
-    """
-    opening = class_open_tag(tag, cls)
-    if nested_depth <= 0:
-        return rf"(?s){opening}.*?</{tag}\s*>"
-    inner = rf"(?:[^<]++|<(?!/?{tag}\b))"
-    nested = _balanced(tag, nested_depth)
-    return rf"{opening}(?:{inner}|{nested})*+</{tag}\s*>"
-
-
-def elements(html: Column | str, tag: str, cls: str, nested_depth: int = 0) -> Column:
-    """All ``tag.cls`` elements of a fragment, in document order, as an array of markup."""
-    return F.regexp_extract_all(_col(html), F.lit(element_pattern(tag, cls, nested_depth)), 0)
+    return rf"<(?i:{tag})\b[^>]*?\s(?i:class)\s*=\s*{value}[^>]*>"
+
+
+class _CardParser(HTMLParser):
+    """Collects the markup of all ``tag.cls`` elements, however deep they or their contents are nested."""
+
+    def __init__(self, tag: str, cls: str):
+        super().__init__(convert_charrefs=True)
+        self.tag, self.cls = tag, cls
+        self.found: list[list[str]] = []
+        self.open: list[list] = []  # depth in elements of the card's tag name, and the parts of its markup
+        self.hidden = False
+
+    def _add(self, markup: str) -> None:
+        for _, parts in self.open:
+            parts.append(markup)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("script", "style"):
+            self.hidden = True
+            return
+        if tag == self.tag:
+            for card in self.open:
+                card[0] += 1
+            if self.cls in (dict(attrs).get("class") or "").split():
+                self.found.append([])
+                self.open.append([1, self.found[-1]])
+        self._add(f"<{tag}{''.join(f' {name}="{escape(value or "")}"' for name, value in attrs)}>")
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in ("script", "style"):
+            self.hidden = False
+            return
+        self._add(f"</{tag}>")
+        if tag == self.tag:
+            for card in self.open:
+                card[0] -= 1
+            self.open = [card for card in self.open if card[0]]
+
+    def handle_data(self, data: str) -> None:
+        if not self.hidden:
+            self._add(escape(data))
+
+
+def _page_cards(page: str | None, tag: str, cls: str) -> list[str]:
+    parser = _CardParser(tag, cls)
+    parser.feed(page or "")
+    parser.close()
+    return ["".join(parts) for parts in parser.found]
+
+
+def cards(html: Column | str, tag: str, cls: str) -> Column:
+    """Plain markup of all ``tag.cls`` elements of a page, in document order; one left open ends with the page."""
+
+    @F.pandas_udf("array<string>")
+    def cut(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: _page_cards(page, tag, cls))
+
+    return cut(_col(html))
 
 
 def first_element_inner(html: Column | str, tag: str, cls: str | None) -> Column:

@@ -1,7 +1,7 @@
 """Bronze extraction from landed payloads: fetched catalogue pages and geocoder replies.
 
 Pages are extracted on the executors that hold them: the card elements of
-each page are found with regular expressions, exploded one row per card with
+each page are found with an HTML parser, exploded one row per card with
 their position, and their fields read with column expressions.  No shuffle
 is needed, except to apply the per-crawl stop rule of the quote site, which
 only moves page metadata.
@@ -67,10 +67,9 @@ def accepted_quote_pages(pages: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ books
-def _cards(pages: DataFrame, tag: str, cls: str, nested_depth: int = 0) -> DataFrame:
+def _cards(pages: DataFrame, tag: str, cls: str) -> DataFrame:
     """One row per card of each page: ``fetch_id``, 1-based ``card_no`` and the card markup."""
-    cards = H.elements(H.content_only(F.col("html")), tag, cls, nested_depth)
-    return pages.select("fetch_id", F.posexplode(cards).alias("_pos", "card")).select(
+    return pages.select("fetch_id", F.posexplode(H.cards("html", tag, cls)).alias("_pos", "card")).select(
         "fetch_id", (F.col("_pos") + 1).cast("int").alias("card_no"), "card")
 
 
@@ -100,7 +99,7 @@ def extract_books(crawl_pages: DataFrame, at: dt.datetime | str | None = None) -
 # ------------------------------------------------------------------ quotes
 def quote_cards(quote_pages: DataFrame) -> DataFrame:
     """Fields of every ``div.quote`` card of the given quote pages."""
-    cards = _cards(quote_pages, "div", "quote", nested_depth=3)
+    cards = _cards(quote_pages, "div", "quote")
     tag_pattern = rf"(?s){H.class_open_tag('a', 'tag')}(.*?)</a\s*>"
     tags = F.transform(F.regexp_extract_all("card", F.lit(tag_pattern), 1), lambda t: H.element_text(t))
     return cards.select(
@@ -120,7 +119,7 @@ def extract_quotes(crawl_pages: DataFrame, at: dt.datetime | str | None = None)
 # ------------------------------------------------------------------ products
 def product_cards(shop_pages: DataFrame) -> DataFrame:
     """Fields of every ``div.thumbnail`` card, with the raw price text and its reading."""
-    cards = _cards(shop_pages, "div", "thumbnail", nested_depth=3)
+    cards = _cards(shop_pages, "div", "thumbnail")
     price_inner = H.first_any_with_class_inner("card", "price")
     raw_price = H.element_text(price_inner)
     caption = H.first_element_inner("card", "div", "caption")

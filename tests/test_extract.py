@@ -117,3 +117,27 @@ def test_cards_inside_comments_and_scripts_do_not_count(spark):
                                "page_no long, status int, html string")
     rows = extract.extract_books(df, "2026-01-01 00:00:00").collect()
     assert [(r.card_no, r.title, r.price, r.rating) for r in rows] == [(1, "Tom & Jerry's", "£3.50", "Two")]
+
+
+def _page(spark, site, page):
+    return spark.createDataFrame([(1, 1, site, 1, 200, page)], "fetch_id long, crawl_id long, site string, "
+                                 "page_no long, status int, html string")
+
+
+def test_cards_are_found_at_any_depth(spark):
+    # Made-up shop page for the test: cards with one to six levels of inner divs, the even ones without a readable price.
+    cards = "".join(f'<div class="thumbnail">{"<div>" * n}<h4 class="price">{"$" + str(n) if n % 2 else "soon"}</h4>'
+                    f'<a class="title" href="#">Item {n}</a>{"</div>" * n}</div>' for n in range(1, 7))
+    pages = _page(spark, "shop", f'<div class="row">{cards}</div><h4 class="price">$99</h4>')
+    loaded = extract.extract_products(pages).collect()
+    assert [(r.card_no, r.product_name, float(r.price)) for r in loaded] == [(n, f"Item {n}", n) for n in (1, 3, 5)]
+    rejected = extract.reject_product_cards(pages).collect()
+    assert [(r.card_no, r.reason) for r in rejected] == [(n, "price_unreadable") for n in (2, 4, 6)]
+
+
+def test_references_quoted_brackets_and_upper_case_tags(spark):
+    # Made-up catalogue page for the test.
+    page = ('<ARTICLE CLASS="product_pod"><P class="star-rating One"></P><H3><A href="?a=1" title="A > B &eacute;t&#233; '
+            '&amp;lt;">A</A></H3><P class="price_color">&Acirc;&pound;9.00</P></ARTICLE>')
+    rows = extract.extract_books(_page(spark, "books", page)).collect()
+    assert [(r.title, r.price, r.rating) for r in rows] == [("A > B été &lt;", "£9.00", "One")]
