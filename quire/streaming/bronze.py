@@ -199,7 +199,8 @@ def stream_load_bronze_quotes(wh: Warehouse, pages: DataFrame, checkpoint: str)
                            F.when(good, F.col("html")).alias("html"))
     accepted = staged.groupBy("crawl_id").applyInPandasWithState(
         accept_quote_pages, _PAGE_OUT, _CRAWL_STATE, "append", GroupStateTimeout.NoTimeout)
-    cards = extract.quote_cards(accepted).select(
+    # The filter also turns the state function's rows into Spark's binary ones, which the parser's input must be.
+    cards = extract.quote_cards(accepted.filter("html is not null")).select(
         "fetch_id", "card_no", "quote", "author", "tags", F.current_timestamp().alias("ingestion_date"))
     _run(cards, BronzeBatchWriter(wh, "quotes", "quotes_raw", ["fetch_id", "card_no"]), checkpoint, "bronze_quotes")
     return _stream_rows(wh, "quotes", QUOTE_LOAD)
