@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from quire.llm.components import components
 from quire.llm.filters import build, without
+from quire.llm.storage import stored
 from quire.llm.words import follow, slices, words
-from quire.session import ensure_checkpoint_dir
 
 SLICES, SLICE = 64, 1 << 15
 MOST_MATCHES, COMPARE_COST = 8, 50
@@ -139,7 +139,7 @@ def _candidates(common: DataFrame, one: tuple[str, str], two: tuple[str, str], p
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
-    pairs = pairs.select("a", "b").checkpoint()
+    pairs = stored(pairs.select("a", "b"))
     ids = pairs.select("a").union(pairs.select("b")).distinct()
     wanted = build(ids, ids.count())
 
@@ -168,9 +168,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     prefix, which gathers large groups of near copies without all their pairs.  Last, every pair with enough prefix
     matches is compared, unless it is already together.  So no link between two components is lost.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = _prefixes(docs, width, percent).checkpoint()
-    groups = rows.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).checkpoint()
+    rows = stored(_prefixes(docs, width, percent))
+    groups = stored(rows.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")))
     first = without(rows.filter("size > 0"), rows.join(groups, "set_id").filter("doc_id != first").select("doc_id"), "doc_id", rows.count())
     # One number holds a document's rarity and size, the token's place and the matches that it needs, in this order.
     place = F.shiftleft("rarity", 54) + F.shiftleft("size", 28) + F.shiftleft(F.col("at").cast("long"), 4) + F.col("needs")
@@ -186,18 +185,18 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # ``common`` leaves out the rare shingles, which come first in the order.
     every, rare = Window.partitionBy("doc_id"), F.shiftright("token", 58) < COMMON_LEVEL
     bound = F.ceil(_size(place) * percent / 100) - place.bitwiseAND(15) + F.count("*").over(every)
-    shared = shared.withColumns({"most": _later(place) + before, "bound": bound, "common": bound - F.count_if(rare).over(every)}).checkpoint()
+    shared = stored(shared.withColumns({"most": _later(place) + before, "bound": bound, "common": bound - F.count_if(rare).over(every)}))
     ends = first.select("doc_id", F.element_at("prefix", -1).alias("last"))
 
     near = _candidates(shared.filter("doc_id != hub").withColumn("needs", _needs("place", "hub_place")), ("doc_id", "place"), ("hub", "hub_place"), percent)
     near = near.groupBy("a").agg(F.max_by("b", F.struct("matches", -F.col("b"))).alias("b"))
-    links = _similar(docs, near, width, percent).checkpoint()
+    links = stored(_similar(docs, near, width, percent))
     placed = components(links)
     named = shared.drop("hub", "hub_place").join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).join(ends, "doc_id")
 
     # The largest component of each token needs no pairs within itself, only with the others.
     sizes = named.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1").select("token", "main")
-    mixed = named.join(sizes, "token").checkpoint()
+    mixed = stored(named.join(sizes, "token"))
     x, y = mixed.filter("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     sides = [F.struct(f"{side}.doc_id", f"{side}.place") for side in "xy"]
@@ -208,9 +207,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     met = (x.join(y, apart & (F.least("x.most", "y.most", bound) >= least) & ((common >= least) | (F.shiftright("x.token", 58) < COMMON_LEVEL)))
            .select(F.least(*sides).alias("one"), F.greatest(*sides).alias("two"), F.when(common >= least, _needs("x.place", "y.place")).otherwise(least - common).alias("needs")))
     pairs = _candidates(met, ("one.doc_id", "one.place"), ("two.doc_id", "two.place"), percent)
-    every = components(links.unionByName(_similar(docs, pairs, width, percent))).withColumnRenamed("node", "first").checkpoint()
+    every = components(links.unionByName(_similar(docs, pairs, width, percent))).withColumnRenamed("node", "first")
 
-    known = groups.join(every, "first", "left").select("set_id", F.coalesce("component", "first").alias("component")).checkpoint()
+    known = stored(groups.join(every, "first", "left").select("set_id", F.coalesce("component", "first").alias("component")))
     found = rows.select("doc_id", "size", "set_id").join(known, "set_id", "left")
     alone = docs.filter("doc_id is null").select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))
     return found.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(F.when(F.col("size") > 0, F.col("component")), "doc_id").alias("component_id")).unionByName(alone)
@@ -218,5 +217,5 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
 def drop_similar(docs: DataFrame) -> DataFrame:
     """One document of each group of similar texts, with all its columns: the one with the smallest doc_id."""
-    dropped = similar_texts(docs).filter("doc_id != component_id").select("doc_id").checkpoint()
+    dropped = stored(similar_texts(docs).filter("doc_id != component_id").select("doc_id"))
     return without(docs, dropped, "doc_id", dropped.count())

@@ -1,0 +1,20 @@
+"""Checkpoints for jobs of many steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quire.session import ensure_checkpoint_dir
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` read from a checkpoint, which cuts their lineage.
+
+    Spark deletes shuffle files once the driver's JVM has collected the plans that wrote them.  A job of many small
+    steps gives it no reason to collect, so dead files would pile up on the executors' disks: ask for it here.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    kept = rows.checkpoint()
+    del rows
+    kept.sparkSession.sparkContext._jvm.System.gc()
+    return kept
