@@ -1,17 +1,17 @@
 """Job entry points: each takes a Spark session and the folder holding the
 input tables (``<folder>/<table>.parquet``) and returns the job's result as a
-DataFrame.  Jobs that write layer tables do so in a fresh run folder under
-the warehouse root (see ``quire.session.warehouse_root``).
+DataFrame.  Jobs that write layer tables keep them in ``spark.quire.warehouse.dir``
+from run to run, or in a fresh folder when that is unset.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.plans import extract, gold, incremental, layers, quality, reports, sales, silver
+from quire.plans import catalogue, extract, gold, incremental, layers, quality, reports, sales, silver
 from quire.streaming import bronze as stream_bronze
 from quire.streaming import sales as stream_sales
-from quire.session import new_run_root
+from quire.session import layers_root
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse, read_input
 
 
@@ -86,8 +86,8 @@ def silver_config(spark: SparkSession) -> layers.SilverConfig:
 
 
 def run_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    """A fresh warehouse for one run, whose bronze history is the input folder's bronze tables."""
-    return Warehouse(spark, new_run_root(spark, label), history=folder)
+    """The stored layers, or a fresh warehouse; its bronze history is the input folder's bronze tables."""
+    return Warehouse(spark, layers_root(spark, label), history=folder)
 
 
 def _in(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -169,6 +169,13 @@ def silver_partners_geo(spark: SparkSession, folder: str) -> DataFrame:
     return _written(wh, "silver", "librairies_geo", silver.silver_partners_geo(clean, wh.read("bronze", "geocoding_raw")))
 
 
+def silver_partners_latest(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "silver_partners_latest")
+    cfg = silver_config(spark)
+    clean = silver.silver_partners(wh.read("bronze", "librairies_raw"), cfg.pseudonym_key, cfg.buckets)
+    return _written(wh, "silver", "librairies_latest", silver.silver_partners_latest(clean))
+
+
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "silver_products")
     return _written(wh, "silver", "products_clean", silver.silver_products(wh.read("bronze", "ecommerce_raw")))
@@ -307,20 +314,15 @@ def fact_sales_products(spark: SparkSession, folder: str) -> DataFrame:
     return _written(wh, "gold", "fact_sales_products", gold.fact_sales_products(dim))
 
 
-def _fact_sales(spark: SparkSession, folder: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "fact_sales")
     books, authors = _book_dims(spark, folder, wh)
     geo = _geo_dim(spark, folder, wh)
-    fact = _written(wh, "gold", "fact_sales", gold.fact_sales(_lines(spark, folder), books, authors, geo))
-    return fact, books
-
-
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact_sales(spark, folder, run_warehouse(spark, folder, "fact_sales"))[0]
+    return _written(wh, "gold", "fact_sales", gold.fact_sales(_lines(spark, folder), books, authors, geo))
 
 
 def unresolved_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
-    fact, books = _fact_sales(spark, folder, run_warehouse(spark, folder, "unresolved_sales_lines"))
-    return gold.unresolved_sales_lines(_lines(spark, folder), fact, books)
+    return gold.unresolved_sales_lines(_lines(spark, folder), silver.silver_books(_in(spark, folder, "books_raw")))
 
 
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,6 +331,28 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
     return layers.refresh_gold(wh, _lines(spark, folder))
 
 
+def gold_sql_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports from the stored gold tables, which are built only where none are stored yet."""
+    wh = run_warehouse(spark, folder, "gold_sql_reports")
+    if not wh.exists("gold", "fact_sales"):
+        layers.refresh_silver(wh, silver_config(spark))
+        layers.refresh_gold(wh, _lines(spark, folder))
+    return reports.gold_sql_reports(wh)
+
+
+# ------------------------------------------------------------------ catalogue
+def book_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.book_price_history(_in(spark, folder, "books_raw"))
+
+
+def sales_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.sales_vs_list_price(_lines(spark, folder), book_price_history(spark, folder))
+
+
+def books_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.books_bought_together(_lines(spark, folder))
+
+
 # ------------------------------------------------------------------ bronze loads
 def select_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
     return extract.select_usable_pages(_in(spark, folder, "crawl_pages"))

@@ -1,4 +1,6 @@
-"""Joins: null-safe enrichment with clash renaming, and size-checked lookups."""
+"""Joins: null-safe enrichment with clash renaming, and dimension lookups.
+
+No join is forced to broadcast: Spark knows the size of each side in bytes, at run time too, and splits skewed keys."""
 
 from __future__ import annotations
 
@@ -7,10 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a lookup join may broadcast.  Above it the
-# join is left to Spark (sort-merge, or a runtime broadcast chosen by AQE).
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def left_join_suffixed(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
@@ -31,27 +29,14 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, left_key: str, right_k
     return joined.select(*[F.col(f"_l.{c}") for c in lsel.columns], *[F.col(f"_r.{c}") for c in rsel.columns])
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the dimension's size.
-
-    ``limit(max_rows + 1).count()`` stops reading as soon as the bound is
-    exceeded, so the check stays cheap for large inputs.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def lookup_key(facts: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], key: str,
-               checked_dim: DataFrame | None = None) -> DataFrame:
+def lookup_key(facts: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], key: str) -> DataFrame:
     """Left-join ``facts`` to ``dim`` on equal (fact column, dimension column)
     pairs and add the dimension's ``key``; NULL when no member matches.
 
     NULL fact values match nothing, as in an SQL equi-join.  The dimension must
     be unique on the listed columns.
     """
-    side = checked_dim if checked_dim is not None else broadcast_if_small(dim)
-    renamed = side.select(F.col(key).alias(f"_lk_{key}"),
+    renamed = dim.select(F.col(key).alias(f"_lk_{key}"),
                           *[F.col(d).alias(f"_lk_{i}") for i, (_, d) in enumerate(pairs)])
     cond = reduce(lambda a, b: a & b,
                   [facts[f] == renamed[f"_lk_{i}"] for i, (f, _) in enumerate(pairs)])

@@ -55,20 +55,20 @@ def dense_keys(df: DataFrame, order: list[Column], key: str, partitions: int | N
     return out.select(key, *[c for c in df.columns])
 
 
-def global_rank(df: DataFrame, value: str, rank: str, descending: bool = True, nulls_first: bool = True,
-                tiebreak: list[Column] | None = None, partitions: int | None = None) -> DataFrame:
-    """SQL ``RANK()`` over ``value``: 1 plus the number of rows ordered strictly
-    before; equal values share a rank and leave a gap.
+def global_rank(df: DataFrame, value: str, rank: str, tiebreak: list[Column] | None = None, within: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """SQL ``RANK()`` over ``value``, descending, NULLs first, for each value of the column ``within`` if named:
+    1 plus the number of rows strictly before; equal values share a rank and leave a gap.
 
-    Ties share a range partition, so the smallest position among equal values
-    is found without another shuffle.
+    ``tiebreak`` spreads equal values over partitions; their least position is found by a partial aggregate.
     """
-    v = F.col(value)
-    if descending:
-        ordered = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
-    else:
-        ordered = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
-    order = [ordered] + list(tiebreak or [])
-    out = global_positions(df, order, range_on=[ordered], partitions=partitions, name="_gpos")
-    ties = Window.partitionBy(value)
-    return out.withColumn(rank, (F.min("_gpos").over(ties) + 1).cast("int")).drop("_gpos")
+    group = F.col(within) if within else F.lit(0)
+    rows = df.withColumn("_group", group)
+    order = [F.col("_group").asc(), F.col(value).desc_nulls_first(), *(tiebreak or [])]
+    placed = global_positions(rows, order if within else order[1:], partitions=partitions, name="_gpos")
+    firsts = placed.groupBy("_group", F.col(value).alias("_value")).agg(F.min("_gpos").alias("_first"))
+    starts = firsts.groupBy("_group").agg(F.min("_first").alias("_start"))
+    ranks = firsts.join(starts, "_group").select(
+        F.col("_group").alias("_g"), "_value", (F.col("_first") - F.col("_start") + 1).cast("int").alias(rank))
+    same = (F.col("_group") == F.col("_g")) & F.col(value).eqNullSafe(F.col("_value"))
+    return placed.join(ranks, same).select(*df.columns, rank)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import line_amount, strip_ws, utc_date
 from quire.operators.dedup import drop_copies
-from quire.operators.joins import broadcast_if_small, lookup_key
+from quire.operators.joins import lookup_key
 from quire.operators.numbering import dense_keys
 
 
@@ -102,9 +102,7 @@ def fact_sales(purchase_lines: DataFrame, dim_books: DataFrame, dim_authors: Dat
     """Book sales fact from real sales lines: one row per line, dimension keys
     looked up by natural key (NULL when no member matches).
 
-    Each dimension is broadcast only after its size is checked; a larger one
-    is joined by shuffle, where adaptive execution splits a hot title.  Pass
-    ``deduplicate=False`` when the lines are already one per ``line_id``.
+    Pass ``deduplicate=False`` when the lines are already one per ``line_id``.
     """
     lines = purchase_lines.select(
         "line_id", "book_title", "author_name", "category", "city", "postal_code", "unit_price", "quantity",
@@ -124,14 +122,14 @@ def fact_sales(purchase_lines: DataFrame, dim_books: DataFrame, dim_authors: Dat
         F.col("unit_price").alias("price"), line_amount("quantity", "unit_price").alias("sales_amount"))
 
 
-def unresolved_sales_lines(purchase_lines: DataFrame, fact: DataFrame, dim_books: DataFrame) -> DataFrame:
-    """Sales lines whose book resolves to no dimension member, and whether the
-    stripped title is known under another category or price."""
-    unresolved = fact.filter(F.col("book_key").isNull()).select("line_id")
-    lines = drop_copies(purchase_lines.select("line_id", "book_title", "category", "unit_price"))
-    titles = broadcast_if_small(dim_books.select(F.col("title").alias("_known")).distinct())
-    out = (lines.join(unresolved, "line_id", "left_semi")
-           .withColumn("_title", strip_ws("book_title"))
-           .join(titles, F.col("_title") == F.col("_known"), "left"))
-    return out.select("line_id", "book_title", "category", "unit_price",
-                      F.col("_known").isNotNull().alias("title_known"))
+def unresolved_sales_lines(purchase_lines: DataFrame, silver_books: DataFrame) -> DataFrame:
+    """Sales lines whose title, category and price match no silver book, and so no
+    dimension member, and whether the stripped title is known under others."""
+    lines = drop_copies(purchase_lines.select("line_id", "book_title", "category", "unit_price")).withColumns(
+        {"_title": strip_ws("book_title"), "_category": F.coalesce("category", F.lit("Unknown"))})
+    members = silver_books.select(F.col("title").alias("_t"), F.col("category").alias("_c"), F.col("price").alias("_p")).distinct()
+    unresolved = lines.join(members, (F.col("_title") == F.col("_t")) & (F.col("_category") == F.col("_c"))
+                            & (F.col("unit_price") == F.col("_p")), "left_anti")
+    titles = silver_books.select(F.col("title").alias("_known")).distinct()
+    return unresolved.join(titles, F.col("_title") == F.col("_known"), "left").select(
+        "line_id", "book_title", "category", "unit_price", F.col("_known").isNotNull().alias("title_known"))

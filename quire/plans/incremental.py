@@ -62,7 +62,7 @@ def _committed(wh: Warehouse, table_path: str, batches: list[str], schema: str)
 def merged_silver_books(wh: Warehouse) -> DataFrame:
     """The stored silver books as of the last committed merge."""
     batches = [r["batch"] for r in BooksMergeLog(wh).records()]
-    return _committed(wh, wh.path("silver", "books"), batches, SILVER_BOOKS_SCHEMA)
+    return _committed(wh, wh.path("silver", "books_merged"), batches, SILVER_BOOKS_SCHEMA)
 
 
 def merge_silver_books(wh: Warehouse, books_raw: DataFrame, max_loads: int | None = None,
@@ -97,7 +97,7 @@ def merge_silver_books(wh: Warehouse, books_raw: DataFrame, max_loads: int | Non
     new_first.select("title").write.mode("overwrite").parquet(f"{seen_path}/{batch_name}")
     new_first = wh.spark.read.parquet(f"{seen_path}/{batch_name}")  # titles only, for the next step
     staged = first.join(new_first, first["title"].eqNullSafe(new_first["title"]), "left_semi")
-    silver.clean_first_books(staged).write.mode("overwrite").parquet(f"{wh.path('silver', 'books')}/{batch_name}")
+    silver.clean_first_books(staged).write.mode("overwrite").parquet(f"{wh.path('silver', 'books_merged')}/{batch_name}")
     if fail_before_commit:
         raise RuntimeError(f"stopped before committing {batch_name}")
     log.commit(batch_name, upto)
@@ -128,10 +128,13 @@ def upsert_dim_books(earlier: DataFrame, current_silver_books: DataFrame) -> Dat
 
 
 def upsert_dim_books_job(wh: Warehouse, books_raw: DataFrame, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Build the book dimension from loads before ``cutoff`` (UTC), then merge the whole
-    table into it in place; returns the merged dimension."""
-    before = books_raw.filter(F.col("ingestion_date") < F.lit(f"{cutoff}Z").cast("timestamp"))
-    wh.overwrite("gold", "dim_books", gold.dim_books(silver.silver_books(before)))
+    """Merge the whole table into the stored book dimension, in place, and return it.
+
+    Without a stored one, it is first built from the loads before ``cutoff`` (UTC).
+    """
+    if not wh.exists("gold", "dim_books"):
+        before = books_raw.filter(F.col("ingestion_date") < F.lit(f"{cutoff}Z").cast("timestamp"))
+        wh.overwrite("gold", "dim_books", gold.dim_books(silver.silver_books(before)))
     earlier = wh.read("gold", "dim_books").select("book_key", "title", "category", "price")
     merged = upsert_dim_books(earlier, silver.silver_books(books_raw))
     wh.overwrite("gold", "dim_books", merged)

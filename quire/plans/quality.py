@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quire.functions.privacy import pseudonym
 from quire.functions.text import money_sum, strip_ws
-from quire.operators.joins import broadcast_if_small
 from quire.plans.silver import book_price
 from quire.sources.tables import BRONZE_NATURAL_KEYS
 
@@ -87,7 +86,7 @@ def geocode_coverage_by_city(librairies_raw: DataFrame, geocoding_raw: DataFrame
     """Share of partner rows per town whose address has at least one geocode."""
     addresses = geocoding_raw.filter(F.col("address").isNotNull()).select(F.col("address").alias("_a")).distinct()
     joined = librairies_raw.select("ville", "adresse").join(
-        broadcast_if_small(addresses), F.col("adresse") == F.col("_a"), "left")
+        addresses, F.col("adresse") == F.col("_a"), "left")
     per_town = joined.groupBy("ville").agg(
         F.count(F.lit(1)).alias("partners"), F.count("_a").alias("matched"))
     return per_town.withColumn("coverage", F.col("matched") / F.col("partners"))
@@ -106,7 +105,7 @@ def partner_geo_fanout(librairies_raw: DataFrame, geocoding_raw: DataFrame) -> D
         F.countDistinct(F.struct("city", "postal_code")).alias("distinct_places"))
     multi = per_address.filter(F.col("matches") >= 2)
     joined = librairies_raw.select("_seq", "adresse").join(
-        broadcast_if_small(multi), F.col("adresse").eqNullSafe(F.col("address")))
+        multi, F.col("adresse").eqNullSafe(F.col("address")))
     return joined.select("_seq", "adresse", "matches", "distinct_places")
 
 
@@ -136,7 +135,7 @@ def privacy_leak_check(librairies_raw: DataFrame, silver_tables: dict[str, DataF
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])).alias("_c"))
         cells.append(stacked.select(F.lit(table).alias("table_name"), "_c.column_name", "_c.value"))
     values = reduce(DataFrame.unionByName, cells).filter(F.col("value").isNotNull())
-    leaks = values.join(broadcast_if_small(clear), F.col("value") == F.col("_v"), "left_semi")
+    leaks = values.join(clear, F.col("value") == F.col("_v"), "left_semi")
     return (leaks.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("leaked_rows"))
             .filter(F.col("leaked_rows") > 0))
 

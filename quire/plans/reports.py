@@ -14,6 +14,7 @@ from quire.functions.text import money_sum
 from quire.operators.numbering import global_rank
 from quire.operators.topk import top_k
 from quire.plans.sales import DUCK_SALES, sales_lines
+from quire.sources.tables import Warehouse
 
 
 def _title_totals(purchase_lines: DataFrame) -> DataFrame:
@@ -123,3 +124,31 @@ def top10_products(fact_products: DataFrame, dim_products: DataFrame, k: int = 1
         dim_products.select("product_key", "product_name"), "product_key")
     totals = joined.groupBy("product_name").agg(money_sum("sales_amount").alias("chiffre_affaires"))
     return top_k(totals, [F.col("chiffre_affaires").desc_nulls_first(), F.col("product_name").asc()], k)
+
+
+# Six reports over the stored gold tables, which any session can query by name.
+GOLD_REPORTS_SQL = """
+SELECT 'book_author' AS report, title AS item, author_name, sum(quantity) AS quantity, sum(sales_amount) AS amount
+FROM gold.fact_sales JOIN gold.dim_books USING (book_key) JOIN gold.dim_authors USING (author_key) GROUP BY title, author_name
+UNION ALL
+SELECT 'book', title, NULL, sum(quantity), sum(sales_amount)
+FROM gold.fact_sales JOIN gold.dim_books USING (book_key) GROUP BY title
+UNION ALL
+SELECT 'category', category, NULL, sum(quantity), sum(sales_amount)
+FROM gold.fact_sales JOIN gold.dim_books USING (book_key) GROUP BY category
+UNION ALL
+SELECT 'product', product_name, NULL, sum(quantity), sum(sales_amount)
+FROM gold.fact_sales_products JOIN gold.dim_products USING (product_key) GROUP BY product_name
+UNION ALL
+SELECT 'source', 'Books', NULL, sum(quantity), sum(sales_amount) FROM gold.fact_sales
+UNION ALL
+SELECT 'source', 'E-commerce', NULL, sum(quantity), sum(sales_amount) FROM gold.fact_sales_products
+UNION ALL
+SELECT 'total', NULL, NULL, sum(quantity), sum(sales_amount) FROM gold.fact_sales"""
+
+
+def gold_sql_reports(wh: Warehouse) -> DataFrame:
+    """Quantity, revenue and revenue rank per book and author, book, category, product and source, and in total."""
+    wh.open_to_sql()
+    rows = wh.spark.sql(GOLD_REPORTS_SQL).withColumn("amount", F.col("amount").cast("decimal(38,2)"))
+    return global_rank(rows, "amount", "sales_rank", tiebreak=[F.col("item"), F.col("author_name")], within="report")

@@ -16,7 +16,7 @@ from quire.functions.dates import parse_date
 from quire.functions.privacy import pseudonym
 from quire.functions.text import parse_money, strip_currency, strip_ws
 from quire.operators.dedup import first_flags, keep_first
-from quire.operators.joins import broadcast_if_small, left_join_suffixed
+from quire.operators.joins import left_join_suffixed
 
 BOOKS_COLUMNS = ["_seq", "title", "price", "rating", "category", "ingestion_date", "source"]
 QUOTES_COLUMNS = ["_seq", "quote", "author", "tags", "ingestion_date"]
@@ -117,11 +117,18 @@ def silver_partners(librairies_raw: DataFrame, key: str, buckets: int = 10000) -
     return df.select(*known, *extra)
 
 
+def silver_partners_latest(silver_partners: DataFrame) -> DataFrame:
+    """The last row to arrive of each partner bookshop, whole; shops go by their name without outer white space."""
+    shops = silver_partners.select(*PARTNER_COLUMNS).filter("nom_librairie is not null").withColumn(
+        "nom_librairie", strip_ws("nom_librairie"))
+    return shops.groupBy("nom_librairie").agg(F.max_by(F.struct("*"), "_seq").alias("last")).select("last.*")
+
+
 def silver_partners_geo(partners: DataFrame, geocoding_raw: DataFrame) -> DataFrame:
     """Left join of cleaned partners to every bronze geocode with the same
     address (NULL matches NULL).  Repeated geocodes multiply partner rows;
     the clashing ``ingestion_date`` becomes ``ingestion_date_x`` / ``_y``."""
-    geo = broadcast_if_small(geocoding_raw.select(*GEO_COLUMNS))
+    geo = geocoding_raw.select(*GEO_COLUMNS)
     return left_join_suffixed(partners, geo, "adresse", "address")
 
 

@@ -52,6 +52,12 @@ def warehouse_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/quire"
 
 
+def layers_root(spark: SparkSession, label: str) -> str:
+    """Where a job keeps its layer tables: in ``spark.quire.warehouse.dir``, from one run to the next,
+    or in a fresh folder when that is unset."""
+    return spark.conf.get("spark.quire.warehouse.dir", None) or new_run_root(spark, label)
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run's layer tables, under the warehouse root."""
     return f"{warehouse_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"

@@ -112,6 +112,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history.rstrip("/") if history else None
+        self._made: set[str] = set()
 
     # -- paths and existence -------------------------------------------------
     def path(self, layer: str, table: str) -> str:
@@ -186,6 +187,25 @@ class Warehouse:
             out = out.unionByName(extra, allowMissingColumns=True)
         return out
 
+    def open_to_sql(self) -> None:
+        """Register every stored layer table in the session's catalog as ``<layer>.<table>``, where it lies.
+
+        Tables of an earlier warehouse with the same names are unregistered; their files stay.
+        """
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for layer in self.LAYERS:
+            folder = hadoop.Path(f"{self.root}/{layer}")
+            fs = folder.getFileSystem(conf)
+            if not fs.exists(folder):
+                continue
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            for table in [s.getPath().getName() for s in fs.listStatus(folder)]:
+                if "." not in table and self._has_data_files(self.path(layer, table)):
+                    self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
+                    self.spark.catalog.createTable(f"{layer}.{table}", self.path(layer, table), "parquet",
+                                                   self.read(layer, table).schema, recursiveFileLookup="true")
+
     # -- writes ----------------------------------------------------------------
     def append(self, layer: str, table: str, df: DataFrame, write_id: str | None = None) -> str:
         """Append ``df`` as a new sub-folder.  With a fixed ``write_id`` the write
@@ -199,6 +219,8 @@ class Warehouse:
 
         The new contents are written to a fresh folder first and swapped in by
         rename, so a plan that reads the old table can still be evaluated.
+        Contents that this object wrote are then deleted; those of an earlier
+        run stay beside the table, as ``<table>.__retired-...``.
         """
         target = self.path(layer, table)
         staging = f"{target}.__staging-{uuid.uuid4().hex}"
@@ -208,14 +230,16 @@ class Warehouse:
         fs_path = jvm.org.apache.hadoop.fs.Path
         t = fs_path(target)
         fs = t.getFileSystem(conf)
-        if fs.exists(t):
-            retired = fs_path(f"{target}.__retired-{uuid.uuid4().hex}")
-            fs.rename(t, retired)
-            fs.rename(fs_path(staging), t)
+        retired = fs_path(f"{target}.__retired-{uuid.uuid4().hex}") if fs.exists(t) else None
+        if retired and not fs.rename(t, retired):
+            raise OSError(f"{target} could not be set aside; the new contents are in {staging}")
+        if not fs.rename(fs_path(staging), t):
+            if retired:
+                fs.rename(retired, t)
+            raise OSError(f"{staging} could not be moved to {target}")
+        if retired and target in self._made:
             fs.delete(retired, True)
-        else:
-            fs.mkdirs(t.getParent())
-            fs.rename(fs_path(staging), t)
+        self._made.add(target)
         return target
 
     def count_rows(self, layer: str, table: str) -> int:
