@@ -1,6 +1,7 @@
 """Joins: null-safe enrichment with clash renaming, and dimension lookups.
 
-No join is forced to broadcast: Spark knows the size of each side in bytes, at run time too, and splits skewed keys."""
+No join is forced to broadcast: Spark knows the size of each side in bytes, at run time too, and splits skewed keys.
+"""
 
 from __future__ import annotations
 

@@ -154,10 +154,9 @@ def partner_rows(file_id: int, content: bytes) -> list[dict]:
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [f.name for f in WORKBOOK_ROWS.fields]
     for batch in batches:
-        records = []
         for file_id, content in zip(batch["file_id"], batch["content"]):
-            records.extend(partner_rows(int(file_id), bytes(content)))
-        yield pd.DataFrame.from_records(records, columns=names).astype({"row_no": "int32", "file_id": "int64"})
+            records = partner_rows(int(file_id), bytes(content))
+            yield pd.DataFrame.from_records(records, columns=names).astype({"row_no": "int32", "file_id": "int64"})
 
 
 def workbook_partner_rows(workbooks: DataFrame) -> DataFrame:
