@@ -200,7 +200,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     x, y = mixed.filter("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     sides = [F.struct(f"{side}.doc_id", f"{side}.place") for side in "xy"]
-    bound, common = (F.when(F.col("x.last") <= F.col("y.last"), F.col(f"x.{c}")).otherwise(F.col(f"y.{c}")) for c in ("bound", "common"))
+    # Which document is x differs from token to token; of prefixes that end alike, all rows of a pair use the same one's.
+    ends_first = F.struct("x.last", "x.doc_id") < F.struct("y.last", "y.doc_id")
+    bound, common = (F.when(ends_first, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}")) for c in ("bound", "common"))
     least = F.ceil((_size(F.col("x.place")) + _size(F.col("y.place"))) * percent / (100 + percent))
     # Two sets that can't reach the similarity by common shingles alone must share rare ones, as many as they lack.  So
     # they needn't meet in common shingles, which documents beside a large group share with all of it.

@@ -49,6 +49,23 @@ def test_similar_texts(spark, seed):
     assert found == {k: (len(s), least[k]) for k, s in enumerate(sets)}
 
 
+def test_similar_texts_with_common_shingles(spark):
+    """Two texts of a group link although most of what they share is common and their prefixes end alike."""
+    chance = random.Random(1044)
+    count, common, rare, keep = chance.choice([24, 30, 40]), chance.randrange(10, 36), chance.randrange(4, 40), chance.choice([0.7, 0.8, 0.85, 0.9])
+    texts = []
+    for _ in range(count):
+        parts = [f"c{j}" for j in range(common) if chance.random() < keep]
+        texts.append(" ".join(parts + [f"o{chance.randrange(rare)}" for _ in range(chance.randrange(5))]))
+    sets, least = [set(t.split()) for t in texts], list(range(count))
+    for a, b in combinations(range(count), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((least[a], least[b]))
+            least = [low if c == high else c for c in least]
+    found = {r.doc_id: r.component_id for r in similar_texts.similar_texts(frame(spark, texts), width=1).collect()}
+    assert found == dict(enumerate(least))
+
+
 def test_no_similar_texts(spark):
     assert similar_texts.similar_texts(frame(spark, [])).count() == 0
 
