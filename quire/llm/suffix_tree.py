@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.filters import build
 from quire.llm.labelled import fold
+from quire.llm.storage import stored
 from quire.llm.words import follow, words
-from quire.session import ensure_checkpoint_dir
 
-END, OTHER = np.uint64(0x5E9D0FF1CE), np.uint64(0)
+END = np.uint64(0x5E9D0FF1CE)
 DISCOUNT = 0.5
-
-
-class Shares(NamedTuple):
-    """Least shares of the training tokens.  Each bounds a table that tasks hold: at most 1 / share entries."""
-
-    word: float = 3e-7
-    symbol: float = 3e-5
-    context: float = 1e-4
-    entry: float = 1e-6
+LEAST_CONTEXT, LEAST_ENTRY = 8, 3
+# Tasks hold what makes up this share of the training tokens; rarer words and runs are looked up by a join.
+HELD_SHARE = 3e-7
 
 
 class Tokens(NamedTuple):
@@ -36,15 +32,16 @@ class Tokens(NamedTuple):
     row: np.ndarray
     token: np.ndarray
 
-    def contexts(self, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For 1, 2, ... words before a token: the places that have so many, and the hashes of those words."""
+    def runs(self, longest: int) -> list[np.ndarray]:
+        """For 1, 2, ... tokens: the hash of the run that ends at each place, 0 where the text begins later."""
         place = np.arange(len(self.row)) - np.searchsorted(self.row, self.row)
-        hashes = np.zeros(len(self.row), np.uint64)
-        for length in range(1, depth + 1):
-            earlier, hashes = hashes, np.zeros(len(self.row), np.uint64)
-            hashes[1:] = self.token[:-1] if length == 1 else follow(earlier[:-1], self.token[:-1])
-            at = np.flatnonzero(place >= length)
-            yield at, hashes[at]
+        found = [self.token]
+        for length in range(1, longest):
+            run = np.zeros(len(self.row), np.uint64)
+            run[1:] = follow(found[-1][:-1], self.token[1:])
+            run[place < length] = 0
+            found.append(run)
+        return found
 
 
 def tokens(column: pa.Array) -> Iterator[Tokens]:
@@ -72,27 +69,16 @@ class Table(NamedTuple):
 
 
 class SuffixTree(NamedTuple):
-    """Counts of frequent words, and for each retained context its weight for shorter ones and its explicit next words."""
+    """Numbers of all and of distinct tokens, and what each run of words adds to the log probability of a text that holds it.
+
+    ``runs`` has run (hash), count, back and gain.  ``back`` is the log10 of the weight that the run, as a context, leaves
+    to the next shorter one; ``gain`` is what its last word gains by being listed after the others.  So the log
+    probability of a word is that of its share, plus back of every context before it and gain of every run it ends.
+    """
 
     tokens: int
     distinct: int
-    depth: int
-    counts: Table
-    back: Table
-    next: Table
-
-    def root(self, token: np.ndarray) -> np.ndarray:
-        """Smoothed share of the tokens; 0 for words outside the table."""
-        count = self.counts.find(token, -1.0)
-        return (count + 1) / (self.tokens + self.distinct + 1)
-
-    def extend(self, chance: np.ndarray, context: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Chances of the tokens after ``context``, given those after the next shorter one; unchanged where it isn't retained."""
-        back = self.back.find(context, -1.0)
-        found = np.flatnonzero(back >= 0)
-        chance = chance.copy()
-        chance[found] = back[found] * chance[found] + self.next.find(follow(context[found], token[found]))
-        return chance
+    runs: DataFrame
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -110,68 +96,68 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _next_counts(texts: DataFrame, contexts: np.ndarray, symbols: np.ndarray, depth: int, least: float) -> pd.DataFrame:
-    """How often each symbol follows each of the contexts of ``depth`` words; rarer pairs are summed up as OTHER."""
+def _run_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """run, context (all but its last token), ending (all but its first) and count of the runs of ``length`` + 1 tokens.
+
+    ``shorter`` has the counts of the runs of ``length`` tokens.  A run is no more frequent than its parts, so those with
+    a part that is too rare are left out before the shuffle.
+    """
+    contexts, endings = (shorter.filter(F.col("count") >= least).select("run") for least in (LEAST_CONTEXT, LEAST_ENTRY))
+    may_lead, may_end = build(contexts, contexts.count()), build(endings, endings.count())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, listed = Table(contexts, np.ones(len(contexts))), Table(symbols, np.ones(len(symbols)))
         for batch in batches:
-            pairs = []
+            found = [np.zeros((3, 0), np.uint64)]
             for part in tokens(batch.column(0)):
-                *_, (at, context) = part.contexts(depth)
-                there = known.find(context) > 0
-                token = part.token[at[there]]
-                pairs.append(np.stack([context[there], np.where(listed.find(token) > 0, token, OTHER)]))
-            context, token = np.concatenate(pairs or [np.zeros((2, 0), np.uint64)], axis=1)
-            _, first, n = np.unique(follow(context, token), return_index=True, return_counts=True)
-            yield pa.record_batch({"context": _signed(context[first]), "token": _signed(token[first]), "count": n.astype(np.int64)})
+                *_, ending, run = part.runs(length + 1)
+                at = np.flatnonzero(run)
+                at = at[may_lead(ending[at - 1])]
+                at = at[may_end(ending[at])]
+                found.append(np.stack([run[at], ending[at - 1], ending[at]]))
+            run, context, ending = np.concatenate(found, axis=1)
+            _, first, n = np.unique(run, return_index=True, return_counts=True)
+            yield pa.record_batch({"run": _signed(run[first]), "context": _signed(context[first]), "ending": _signed(ending[first]), "count": n.astype(np.int64)})
 
-    counted = texts.mapInArrow(count, "context long, token long, count long").groupBy("context", "token").agg(F.sum("count").alias("count"))
-    token = F.when(F.col("count") >= least, F.col("token")).otherwise(F.lit(int(OTHER)))
-    found = counted.groupBy("context", token.alias("token")).agg(F.sum("count").alias("count")).toPandas().sort_values(["context", "token"])
-    return found.assign(context=found["context"].to_numpy(np.int64).view(np.uint64), token=found["token"].to_numpy(np.int64).view(np.uint64))
+    counted = texts.mapInArrow(count, "run long, context long, ending long, count long")
+    return counted.groupBy("run", "context", "ending").agg(F.sum("count").alias("count")).filter(F.col("count") >= LEAST_ENTRY)
 
 
-def fit(texts: DataFrame, counts: DataFrame, depth: int = 3, shares: Shares = Shares(), gain: float = 0.02) -> SuffixTree:
+def fit(texts: DataFrame, counts: DataFrame, depth: int = 3, gain: float = 0.02) -> SuffixTree:
     """Grow the tree one word of context at a time.
 
-    A context is examined when it makes up ``shares.context`` of the tokens and extends an examined one.  It is retained
-    when its next words diverge from those of the next shorter context: by ``gain`` nats for each token, and by more
-    than the cost of its entries.
+    Every context that occurs LEAST_CONTEXT times is examined, with the next words that follow it LEAST_ENTRY times.
+    It is retained when its next words diverge from those of the next shorter context: by ``gain`` nats for each token,
+    and by more than the cost of its entries.  So the tree grows with the texts.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter((F.col("count") >= shares.word * total) | (F.col("word") == int(END))).toPandas()
-    word, count = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64)
-    none = Table(np.zeros(0, np.uint64), np.zeros(0))
-    tree = SuffixTree(total, distinct, depth, Table.of(word, count), none, none)
-    symbols = np.sort(word[count >= max(2, shares.symbol * total)])
-    # For each context: the hashes of the shorter contexts that end it, longest first.
-    contexts = {int(w): () for w in word[(count >= max(8, shares.context * total)) & (word != END)]}
+    n, size, chance, back = (F.col(c) for c in ("count", "size", "chance", "back"))
+    level = counts.select(F.col("word").alias("run"), "count", ((n + 1) / (total + distinct + 1)).alias("chance"))
+    parts = []
     for length in range(1, depth + 1):
-        if not contexts:
-            break
-        found = _next_counts(texts, np.sort(np.fromiter(contexts, np.uint64, len(contexts))), symbols, length, max(3, shares.entry * total))
-        context, token, n = (found[c].to_numpy() for c in ("context", "token", "count"))
-        size = found.groupby("context")["count"].transform("sum").to_numpy()
-        explicit = token != OTHER
-        shorter = tree.root(token)
-        for back in range(length - 1, 0, -1):
-            ends = np.fromiter((contexts[c][back - 1] for c in context.tolist()), np.uint64, len(context))
-            shorter = tree.extend(shorter, ends, token)
-        listed = found.assign(share=np.where(explicit, shorter, 0)).groupby("context")["share"].transform("sum").to_numpy()
-        shorter = np.where(explicit, shorter, np.maximum(1 - listed, 1e-9))
-        profit = found.assign(profit=n * np.log(n / size / np.maximum(shorter, 1e-12)), cost=0.5 * np.log(max(total, 2))).groupby("context")[["profit", "cost"]].transform("sum")
-        kept = ((profit["profit"] > gain * size) & (profit["profit"] > profit["cost"])).to_numpy()
-        entries = kept & explicit
-        chance = np.where(explicit, (n - DISCOUNT) / size, 0)
-        rest = 1 - found.assign(chance=chance).groupby("context")["chance"].transform("sum").to_numpy()
-        states, first = np.unique(context[kept], return_index=True)
-        join = lambda old, keys, values: Table.of(np.concatenate([old.keys, keys]), np.concatenate([old.values, values]))
-        tree = tree._replace(back=join(tree.back, states, rest[kept][first]), next=join(tree.next, follow(context[entries], token[entries]), chance[entries]))
-        grown = explicit & (token != END) & (n >= max(8, shares.context * total))
-        longer = follow(context[grown], token[grown]).tolist()
-        contexts = {new: tuple(int(follow(np.array([c], np.uint64), np.array([t], np.uint64))[0]) for c in contexts[old]) + (t,) for new, old, t in zip(longer, context[grown].tolist(), token[grown].tolist(), strict=True)}
-    return tree
+        # ``chance`` is that of the last word after the next shorter context, which ends the run's own.
+        listed = stored(_run_counts(texts, level, length)
+                        .join(level.select(F.col("run").alias("ending"), "chance"), "ending")
+                        .join(level.filter(n >= LEAST_CONTEXT).select(F.col("run").alias("context"), n.alias("size")), "context"))
+        others, left = size - F.col("listed"), F.greatest(1 - F.col("chances"), F.lit(1e-9))
+        profit = F.col("profit") + F.when(others > 0, others * F.log(others / size / left)).otherwise(0.0)
+        cost = 0.5 * math.log(max(total, 2)) * (F.col("entries") + (others > 0).cast("int"))
+        kept = stored(listed.groupBy("context", "size")
+                      .agg(F.sum("count").alias("listed"), F.sum("chance").alias("chances"), F.count("*").alias("entries"), F.sum(n * F.log(n / size / chance)).alias("profit"))
+                      .filter((profit > gain * size) & (profit > cost))
+                      .select("context", "size", ((others + DISCOUNT * F.col("entries")) / size).alias("back")))
+        after = F.coalesce(back * chance + (n - DISCOUNT) / size, chance)
+        level = stored(listed.join(kept.drop("size"), "context", "left")
+                       .select("run", "count", after.alias("chance"), F.coalesce(F.log10(after / (back * chance)), F.lit(0.0)).alias("gain")))
+        parts += [kept.select(F.col("context").alias("run"), size.alias("count"), F.log10("back").alias("back"), F.lit(0.0).alias("gain")),
+                  level.filter("gain != 0").select("run", "count", F.lit(0.0).alias("back"), "gain")]
+    runs = reduce(DataFrame.unionByName, parts).groupBy("run").agg(F.max("count").alias("count"), F.sum("back").alias("back"), F.sum("gain").alias("gain"))
+    return SuffixTree(total, distinct, stored(runs))
+
+
+def _held(rows: DataFrame, key: str, value: Column) -> Table:
+    """Values of the given rows, few enough for every task."""
+    found = rows.select(key, value.cast("double").alias("value")).toPandas()
+    return Table.of(found[key].to_numpy(np.int64).view(np.uint64), found["value"].to_numpy(float))
 
 
 def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int = 3) -> DataFrame:
@@ -180,39 +166,48 @@ def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int =
     Words are runs outside space and \\x09-\\x0D with A-Z in lower case; an end follows the last word and counts as a
     token, so null and empty texts have one.  The fold ``held_out`` of doc_id's CRC-32 takes no part in learning.
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training), train_tokens, base_score, score.
-    The longest retained context before a token gives its probability.  Tasks hold the frequent words only; tokens
-    outside them take part in a join with the counts of all words.
+    The longest retained context before a token gives its probability.  Tasks hold the frequent words and runs only;
+    the others take part in joins with the counts of all words and with the whole tree.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = rows.filter(fold(folds) != held_out).select("text")
-    counts = word_counts(texts).checkpoint()
+    counts = stored(word_counts(texts))
     tree = fit(texts, counts, depth)
     unit = float(np.log10(tree.tokens + tree.distinct + 1))
+    frequent, adds = F.col("count") >= HELD_SHARE * tree.tokens, F.col("back") + F.col("gain")
+    held_words = _held(counts.filter(frequent), "word", F.log10(F.col("count") + 1.0) - unit)
+    held_runs, rare_runs = _held(tree.runs.filter(frequent), "run", adds), tree.runs.filter(~frequent).select("run", adds.alias("adds"))
+    may_add = build(rare_runs.select("run"), rare_runs.count())
+
+    def lists(row: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), _signed(values[np.argsort(row, kind="stable")]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, rare, sizes = [], [], []
             for part in tokens(batch.column(1)):
-                base = tree.root(part.token)
-                known = base > 0
-                base = np.where(known, base, 1.0)
-                chance = base.copy()
-                for at, context in part.contexts(tree.depth):
-                    chance[at] = tree.extend(chance[at], context, part.token[at])
+                base = held_words.find(part.token, np.nan)
+                known = ~np.isnan(base)
+                more, places, rare = np.zeros(part.rows), [], []
+                for run in part.runs(depth + 1):
+                    at = np.flatnonzero(run)
+                    value = held_runs.find(run[at], np.nan)
+                    there = ~np.isnan(value)
+                    more += np.bincount(part.row[at[there]], value[there], part.rows)
+                    at = at[~there]
+                    at = at[may_add(run[at])]
+                    places.append(part.row[at])
+                    rare.append(run[at])
                 total = lambda values: np.bincount(part.row, values, part.rows)
-                parts.append(np.stack([total(np.ones(len(known))), total(known), total(np.log10(base)), total(np.log10(chance))]))
-                rare.append(part.token[~known])
-                sizes.append(np.bincount(part.row[~known], minlength=part.rows))
-            n, known, base, chance = np.concatenate(parts or [np.zeros((4, 0))], axis=1)
-            ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes or [np.zeros(0, int)]))]).astype(np.int32)
-            words = pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(rare or [np.zeros(0, np.uint64)])))
-            yield pa.record_batch({"doc_id": batch.column(0), "n_tokens": n.astype(np.int64), "known": known.astype(np.int64), "base": base, "chance": chance, "rare": words})
-
-    scored = rows.mapInArrow(score, "doc_id long, n_tokens long, known long, base double, chance double, rare array<long>").checkpoint().withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("gain"))
-    none = F.size("rare") * F.lit(unit)
-    gain = F.coalesce("gain", F.lit(0.0)) - none
-    return (scored.join(rare, "row", "left")
-            .select("doc_id", (fold(folds) == held_out).alias("held_out"), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-                    F.lit(tree.tokens).cast("long").alias("train_tokens"), (F.col("base") + gain).alias("base_score"), (F.col("chance") + gain).alias("score")))
+                yield pa.record_batch({
+                    "doc_id": batch.column(0).slice(part.first, part.rows), "n_tokens": total(None).astype(np.int64), "known": total(known).astype(np.int64),
+                    "base": total(np.where(known, base, -unit)), "more": more,
+                    "words": lists(part.row[~known], part.token[~known], part.rows), "runs": lists(np.concatenate(places), np.concatenate(rare), part.rows)})
+
+    scored = stored(rows.mapInArrow(score, "doc_id long, n_tokens long, known long, base double, more double, words array<long>, runs array<long>").withColumn("row", F.monotonically_increasing_id()))
+    rare_words = scored.select("row", F.explode("words").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("met"), F.sum(F.log10(F.col("count") + 1.0)).alias("gain"))
+    rare_adds = scored.select("row", F.explode("runs").alias("run")).join(rare_runs, "run").groupBy("row").agg(F.sum("adds").alias("adds"))
+    base = F.col("base") + F.coalesce("gain", F.lit(0.0))
+    return (scored.join(rare_words, "row", "left").join(rare_adds, "row", "left")
+            .select("doc_id", (fold(folds) == held_out).alias("held_out"), "n_tokens", (F.col("known") + F.coalesce("met", F.lit(0))).alias("n_known"),
+                    F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("more") + F.coalesce("adds", F.lit(0.0))).alias("score")))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD, frame, prose, words
 
 from quire.llm import quality, suffix_tree, token_counts, toxicity
-from quire.llm.words import Spans
+from quire.llm.words import Spans, follow
 
 
 def accuracy(found, truth: list[int]) -> float:
@@ -80,15 +82,36 @@ def test_suffix_tree(spark):
     assert suffix_tree.text_scores(frame(spark, [])).count() == 0
 
 
+def run_hash(run: tuple[np.uint64, ...]) -> int:
+    return int(reduce(follow, [np.array([w]) for w in run])[0].view(np.int64))
+
+
 def test_next_words_sum_to_one(spark):
-    texts = frame(spark, ["a b a c a b d " * 20 + prose(k, 20, 9) for k in range(30)]).select("text")
-    counts = suffix_tree.word_counts(texts).checkpoint()
-    tree = suffix_tree.fit(texts, counts)
-    every = np.append(tree.counts.keys, np.uint64(1))  # and a word never met
-    assert len(tree.back.keys)
-    for context in tree.back.keys[:50]:
-        base = np.where(tree.root(every) > 0, tree.root(every), 1 / (tree.tokens + tree.distinct + 1))
-        assert tree.extend(base, np.full(len(every), context), every).sum() == pytest.approx(1)
+    plain = ["a b a c a b d " * 20 + prose(k, 20, 9) for k in range(30)]
+    counts = suffix_tree.word_counts(frame(spark, plain).select("text")).checkpoint()
+    tree = suffix_tree.fit(frame(spark, plain).select("text"), counts)
+    root = {np.int64(r.word).view(np.uint64): (r["count"] + 1) / (tree.tokens + tree.distinct + 1) for r in counts.collect()}
+    root[np.uint64(1)] = 1 / (tree.tokens + tree.distinct + 1)  # a word never met
+    runs = {r.run: r for r in tree.runs.collect()}
+    met = {tuple(part.token[k:k + n]) for part in suffix_tree.tokens(pa.array(plain)) for n in (1, 2, 3) for k in range(len(part.token) - n) if len(set(part.row[k:k + n + 1])) == 1}
+    retained = [c for c in met if run_hash(c) in runs and runs[run_hash(c)].back]
+    assert {len(c) for c in retained} >= {1, 2} and len(retained) == sum(r.back != 0 for r in runs.values())
+    for context in retained:
+        ends = [context[k:] for k in range(len(context))]
+        back = sum(runs[run_hash(c)].back for c in ends if run_hash(c) in runs)
+        gain = {w: sum(runs[h].gain for c in ends if (h := run_hash((*c, w))) in runs) for w in root}
+        assert sum(share * 10 ** (back + gain[w]) for w, share in root.items()) == pytest.approx(1)
+
+
+def test_suffix_tree_grows_with_the_texts(spark, monkeypatch):
+    """A phrase met a few dozen times is learned however large the rest is, whether tasks hold it or a join finds it."""
+    texts = [prose(k, 2000, 10**6) + (f" rare{k % 5} phrase{k % 5} again{k % 5}" if k < 200 else "") for k in range(400)]
+    docs = frame(spark, [*texts, *(f"rare{k} phrase{k} again{k}" for k in range(5))])
+    found = {r.doc_id: r for r in suffix_tree.text_scores(docs).collect()}
+    assert all(found[400 + k].score > found[400 + k].base_score + 4 for k in range(5))
+    monkeypatch.setattr(suffix_tree, "HELD_SHARE", 1.0)
+    joined = {r.doc_id: r for r in suffix_tree.text_scores(docs).collect()}
+    assert all(joined[k][:5] == r[:5] and joined[k][5:] == pytest.approx(r[5:]) for k, r in found.items())
 
 
 def test_token_counts():
