@@ -25,6 +25,14 @@ def test_exact_copies(spark):
     assert exact_dedup.exact_copies(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "other"), (2, "ab"), (None, "none"), (None, "none"), (3, "none "), (None, "x"), (None, "x"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted((r.text_sha256, r.doc_id or 0) for r in exact_dedup.exact_copies(docs).collect() if r.kept) == sorted(
+        (hashlib.sha256(t.encode()).hexdigest(), k) for t, k in [("ab", 1), ("other", 1), ("none", 3), ("x", 0), ("", 4)])
+    assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in exact_dedup.drop_exact_copies(docs).collect()) == [(0, "x"), (1, "a b"), (1, "other"), (3, "none"), (4, "")]
+
+
 def edited(text: str, changes: int, seed: int) -> str:
     chance, parts = random.Random(seed), text.split()
     for _ in range(changes):
