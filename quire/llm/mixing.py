@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.session import ensure_checkpoint_dir
+from quire.session import ensure_checkpoint_dir, new_run_root
 
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 256
 BUCKETS = 4096
+ROW = "_mix_row"
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size: the words (runs outside space and \\x09-\\x0D) of the text; null has none."""
+    """row, doc_id, source and size: the words (runs outside space and \\x09-\\x0D) of the text; null has none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = pc.count_substring_regex(batch.column(2).fill_null(""), r"[^\x20\x09-\x0D]+").cast(pa.int64())
-            yield pa.record_batch([batch.column(0), batch.column(1), size], ["doc_id", "source", "size"])
+            yield pa.record_batch([batch.column(0), batch.column(1), size, batch.column(3)], ["doc_id", "source", "size", "row"])
 
-    columns = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")]
-    return docs.select(*columns).mapInArrow(count, "doc_id long, source string, size long")
+    columns = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"), F.col(ROW)]
+    return docs.select(*columns).mapInArrow(count, "doc_id long, source string, size long, row long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -97,18 +101,13 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
             .select("slot", "slots.source", "rank", "source_size", words.alias("words")))
 
 
-def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, block: int = BLOCK_WORDS) -> DataFrame:
-    """What the mix takes of each document: doc_id, source, size, source_size, target, taken (words, repeats counted).
-
-    A source's documents follow one another in an order fixed by their hash, and its slots read that stream of words
-    block by block, from its start again after its end.  Null and empty texts have no words and give none; null is a
-    source of its own; an empty table gives no rows.
-    """
+def _taken(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, block: int = BLOCK_WORDS) -> DataFrame:
+    """What ``mixed`` returns, with the row of each document: doc_id may repeat or be null."""
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = document_sizes(docs).checkpoint()
     targets = source_targets(sizes, weights, share, most).checkpoint()
     key = F.xxhash64(F.lit("order of the mix"), "doc_id")
-    placed = running_total(sizes.withColumn("key", key), ["source"], F.shiftrightunsigned("key", 52), ["key", "doc_id"], "size", "start")
+    placed = running_total(sizes.withColumn("key", key), ["source"], F.shiftrightunsigned("key", 52), ["key", "doc_id", "row"], "size", "start")
     # The stream of a source repeats after source_size words: a slot covers [rank * block, + words) of it, and the part
     # beyond the stream's end lies at the start of the next pass.
     used = (schedule(targets, block).select("source", "source_size", (F.col("rank") * block).alias("from"), (F.col("rank") * block + F.col("words")).alias("to"))
@@ -116,20 +115,44 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
             .select("source", (F.greatest("from", F.col("lap") * F.col("source_size")) - F.col("lap") * F.col("source_size")).alias("from"),
                     (F.least("to", (F.col("lap") + 1) * F.col("source_size")) - F.col("lap") * F.col("source_size")).alias("to"))
             .withColumn("cell", F.explode(F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block)))).alias("used"))
-    parts = (placed.filter("size > 0").select("doc_id", "source", "start", (F.col("start") + F.col("size")).alias("end"))
+    parts = (placed.filter("size > 0").select("row", "source", "start", (F.col("start") + F.col("size")).alias("end"))
              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))).alias("parts"))
     low = F.greatest("used.from", "parts.start", F.col("parts.cell") * block)
     high = F.least("used.to", "parts.end", (F.col("parts.cell") + 1) * block)
     same = F.col("parts.source").eqNullSafe(F.col("used.source")) & (F.col("parts.cell") == F.col("used.cell"))
-    taken = parts.join(used, same).groupBy("parts.doc_id").agg(F.sum(F.greatest(high - low, F.lit(0))).alias("taken")).alias("taken")
+    taken = parts.join(used, same).groupBy("parts.row").agg(F.sum(F.greatest(high - low, F.lit(0))).alias("taken")).alias("taken")
     sizes, targets = sizes.alias("sizes"), targets.alias("targets")
     return (sizes.join(F.broadcast(targets), F.col("sizes.source").eqNullSafe(F.col("targets.source")))
-            .join(taken, F.col("sizes.doc_id") == F.col("taken.doc_id"), "left")
-            .select("sizes.doc_id", "sizes.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+            .join(taken, F.col("sizes.row") == F.col("taken.row"), "left")
+            .select("sizes.row", "sizes.doc_id", "sizes.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, block: int = BLOCK_WORDS) -> DataFrame:
+    """What the mix takes of each document: doc_id, source, size, source_size, target, taken (words, repeats counted).
+
+    A source's documents follow one another in an order fixed by their hash, and its slots read that stream of words
+    block by block, from its start again after its end.  Null and empty texts have no words and give none; null is a
+    source of its own; an empty table gives no rows.
+    """
+    return _taken(docs.withColumn(ROW, F.monotonically_increasing_id()), weights, share, most, block).drop("row")
 
 
 def draw(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, with all their columns: each as many times as the words taken fill it, rounded."""
-    times = mixed(docs, **settings).filter("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).filter("times > 0")
-    rows = docs.alias("docs").join(times.alias("times"), F.col("docs.doc_id") == F.col("times.doc_id"))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select("docs.*")
+    """The documents of the mix, with all their columns: each as often as the words taken fill it.
+
+    Where they end within a document, its last copy has only its first words, so each source gives just its target.
+    The documents are stored with a row number first, as doc_id may repeat or be null.
+    """
+
+    @F.arrow_udf("string")
+    def beginning(text: pa.Array, words: pa.Array) -> pa.Array:
+        cut = lambda t, n: t[:next(islice(WORD.finditer(t), n - 1, None)).end()]
+        return pa.array([None if t is None else cut(t, n) for t, n in zip(text.to_pylist(), words.to_pylist(), strict=True)], pa.string())
+
+    spark, path = docs.sparkSession, new_run_root(docs.sparkSession, "mix")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    taken = _taken(rows, **settings).filter("taken > 0").select(F.col("row").alias(ROW), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = rows.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size")))))
+    left = F.col("_taken") - F.col("_copy") * F.col("_size")
+    text = F.coalesce(beginning(F.when(left < F.col("_size"), F.col("text").cast("string")), left), F.col("text"))
+    return copies.withColumn("text", text).select(docs.columns)

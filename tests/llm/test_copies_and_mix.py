@@ -99,3 +99,18 @@ def test_mix_reaches_its_targets(spark):
         assert abs(row["taken"] - row["target"]) <= 1
     assert mixing.mixed(frame(spark, [])).count() == 0
     assert mixing.mixed(frame(spark, [None, ""])).toPandas()["taken"].tolist() == [0, 0]
+
+
+def test_draw_takes_rows_apart_and_meets_the_targets(spark):
+    """Rows that share a doc_id or have none are drawn each for itself, and a long text may be taken in part."""
+    texts = [*(prose(k, 30) for k in range(40)), prose(1, 5000), None, ""]
+    rows = [(None if k % 4 == 0 else k % 3, t, "long" if k == 40 else "ab"[k % 2]) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    settings = {"share": 0.4, "weights": (1, 1, 3)}
+    drawn = mixing.draw(docs, **settings)
+    assert drawn.columns == docs.columns
+    found, targets = {}, {r.source: r.target for r in mixing.mixed(docs, **settings).collect()}
+    for r in drawn.collect():
+        assert any((r.doc_id, r.source) == (k, s) and (t or "").startswith(r.text) for k, t, s in rows)
+        found[r.source] = found.get(r.source, 0) + len(words(r.text))
+    assert found == {s: pytest.approx(t, abs=1) for s, t in targets.items()} and found["long"] < 2500
