@@ -23,25 +23,25 @@ def best_segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
     Each positive score opens a segment.  It joins an earlier one when the sum between their ends grows by that, so
     no segment could gain from a longer or shorter extent.
     """
-    found: list[tuple[float, float, int, int]] = []
+    # Each segment links to the last earlier one with a lower start sum (-1: none), so no search passes those between twice.
+    found: list[tuple[float, float, int, int, int]] = []
     total = 0.0
     for place, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        low, first = before, place
-        aside = []
-        while found:
-            if found[-1][0] >= low:
-                aside.append(found.pop())
-            elif found[-1][1] < total:
-                low, _, first, _ = found.pop()
-                aside.clear()
+        low, first, at = before, place, len(found) - 1
+        while at >= 0:
+            if found[at][0] >= low:
+                at = found[at][4]
+            elif found[at][1] < total:
+                low, _, first, _, link = found[at]
+                del found[at:]
+                at = link
             else:
                 break
-        found.extend(reversed(aside))
-        found.append((low, total, first, place + 1))
-    return [(first, end, high - low) for low, high, first, end in found]
+        found.append((low, total, first, place + 1, at))
+    return [(first, end, high - low) for low, high, first, end, _ in found]
 
 
 class ToxicityModel(NamedTuple):

@@ -67,6 +67,26 @@ def test_best_segments():
         assert all(sum(scores[a:b]) == s for a, b, s in found)
 
 
+def test_best_segments_take_linear_time():
+    compared = 0
+
+    class Sum(float):
+        """A number that counts how often it is compared."""
+
+        def __add__(self, other):
+            return Sum(float(self) + float(other))
+
+        __radd__ = __add__
+
+        def __ge__(self, other):
+            nonlocal compared
+            compared += 1
+            return float(self) >= float(other)
+
+    assert len(toxicity.best_segments([Sum(1), Sum(-2)] * 1000)) == 1000
+    assert 0 < compared < 4000
+
+
 def test_suffix_tree(spark):
     texts = [*ODD, *("red green blue yellow " * 10 + prose(k, 30, 50) for k in range(400))]
     found = {r.doc_id: r for r in suffix_tree.text_scores(frame(spark, texts)).collect()}
