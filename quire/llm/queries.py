@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import exact_dedup, mixing, packing, quality, suffix_tree, toxicity, vector_search
+from quire.llm import exact_dedup, language_id, mixing, packing, quality, suffix_tree, token_alignment, toxicity, vector_search
 from quire.llm import similar_texts as ngram_join
 from quire.llm import token_counts as counts
 
@@ -64,3 +64,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar texts that every document belongs to."""
     return ngram_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer cover every document."""
+    return token_alignment.aligned_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), with_groups=False)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    return language_id.predicted_languages(_table(spark, folder, "documents"))
