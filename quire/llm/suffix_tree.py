@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.llm.filters import build
 from quire.llm.labelled import fold
 from quire.llm.storage import stored
-from quire.llm.words import follow, words
+from quire.llm.words import follow, slices, words
 
 END = np.uint64(0x5E9D0FF1CE)
 DISCOUNT = 0.5
@@ -89,7 +89,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """word (hash) and count over all texts, ends included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             word, n = np.unique(np.concatenate([x.token for x in tokens(batch.column(0))] or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.record_batch({"word": _signed(word), "count": n.astype(np.int64)})
 
@@ -100,26 +100,39 @@ def _run_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
     """run, context (all but its last token), ending (all but its first) and count of the runs of ``length`` + 1 tokens.
 
     ``shorter`` has the counts of the runs of ``length`` tokens.  A run is no more frequent than its parts, so those with
-    a part that is too rare are left out before the shuffle.
+    a part that is too rare are left out before the shuffle.  The others are first counted by their hash alone; their parts
+    are looked up in a second pass, which a filter limits to runs that are frequent enough.
     """
     contexts, endings = (shorter.filter(F.col("count") >= least).select("run") for least in (LEAST_CONTEXT, LEAST_ENTRY))
     may_lead, may_end = build(contexts, contexts.count()), build(endings, endings.count())
 
+    def runs(batch: pa.RecordBatch) -> np.ndarray:
+        """Rows of run, context and ending for each place of the texts."""
+        found = [np.zeros((3, 0), np.uint64)]
+        for part in tokens(batch.column(0)):
+            *_, ending, run = part.runs(length + 1)
+            at = np.flatnonzero(run)
+            at = at[may_lead(ending[at - 1])]
+            at = at[may_end(ending[at])]
+            found.append(np.stack([run[at], ending[at - 1], ending[at]]))
+        return np.concatenate(found, axis=1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((3, 0), np.uint64)]
-            for part in tokens(batch.column(0)):
-                *_, ending, run = part.runs(length + 1)
-                at = np.flatnonzero(run)
-                at = at[may_lead(ending[at - 1])]
-                at = at[may_end(ending[at])]
-                found.append(np.stack([run[at], ending[at - 1], ending[at]]))
-            run, context, ending = np.concatenate(found, axis=1)
-            _, first, n = np.unique(run, return_index=True, return_counts=True)
-            yield pa.record_batch({"run": _signed(run[first]), "context": _signed(context[first]), "ending": _signed(ending[first]), "count": n.astype(np.int64)})
-
-    counted = texts.mapInArrow(count, "run long, context long, ending long, count long")
-    return counted.groupBy("run", "context", "ending").agg(F.sum("count").alias("count")).filter(F.col("count") >= LEAST_ENTRY)
+        for batch in slices(batches):
+            run, n = np.unique(runs(batch)[0], return_counts=True)
+            yield pa.record_batch({"run": _signed(run), "count": n.astype(np.int64)})
+
+    counted = stored(texts.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count")).filter(F.col("count") >= LEAST_ENTRY))
+    frequent = build(counted.select("run"), counted.count())
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = runs(batch)
+            found = found[:, frequent(found[0])]
+            found = found[:, np.unique(found[0], return_index=True)[1]]
+            yield pa.record_batch(list(map(_signed, found)), ["run", "context", "ending"])
+
+    return texts.mapInArrow(take_apart, "run long, context long, ending long").distinct().join(counted, "run")
 
 
 def fit(texts: DataFrame, counts: DataFrame, depth: int = 3, gain: float = 0.02) -> SuffixTree:
@@ -184,7 +197,7 @@ def text_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, depth: int =
         return pa.ListArray.from_arrays(pa.array(ends), _signed(values[np.argsort(row, kind="stable")]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for part in tokens(batch.column(1)):
                 base = held_words.find(part.token, np.nan)
                 known = ~np.isnan(base)
