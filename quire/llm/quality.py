@@ -6,13 +6,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.labelled import fold, training_rows
-from quire.llm.words import raw, words
+from quire.llm.words import slices, words
 
 TERMS = 2048
 MOST_LABELLED = 6000
@@ -22,27 +21,21 @@ BLOCK_ROWS = 512
 def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
     """Rows of damped term counts, of length 1: hashed pairs of bytes, and words that repeat one of the two before.
 
-    Letters keep their case, so capitals, symbols and tables count as well as spelling.  Empty texts give zeros.
+    Letters keep their case, so capitals, symbols and tables count as well as spelling.  Empty texts give zeros.  A row
+    depends on its own text only.  At most BLOCK_ROWS rows come at a time.
     """
-    for part in words(column, lower=False):
-        data = part.data.astype(np.int64)
-        pairs = (data[:-1] * 397 + data[1:]) * 2654435761 % (1 << 32) % (TERMS - 2)
-        begins = np.searchsorted(part.row, np.arange(part.rows + 1))
-        # A pair belongs to the text of its first byte; bytes before a text's first word are white space and count to the text before.
-        owner = np.zeros(len(data) + 1, np.int64)
-        filled = np.flatnonzero(np.diff(begins))
-        owner[part.start[begins[filled]]] = np.diff(np.concatenate([[0], filled]))
-        owner = np.cumsum(owner)[:max(len(data) - 1, 0)]
-        out = np.empty((part.rows, TERMS), np.float32)
-        for low in range(0, part.rows, BLOCK_ROWS):
-            high = min(low + BLOCK_ROWS, part.rows)
-            a, b = np.searchsorted(owner, [low, high])
-            out[low:high] = np.bincount((owner[a:b] - low) * TERMS + pairs[a:b], minlength=(high - low) * TERMS).reshape(-1, TERMS)
-        for back in (1, 2):
-            same = (part.hashes[back:] == part.hashes[:-back]) & (part.row[back:] == part.row[:-back])
-            out[:, TERMS - back] = 8 * np.bincount(part.row[back:][same], minlength=part.rows)
-        out = np.log1p(out)
-        yield out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    for low in range(0, len(column), BLOCK_ROWS):
+        for part in words(column.slice(low, BLOCK_ROWS), lower=False):
+            data = part.data.astype(np.int64)
+            owner = np.repeat(np.arange(part.rows), np.diff(part.offsets))
+            within = owner[1:] == owner[:-1]
+            pairs = (data[:-1] * 397 + data[1:]) * 2654435761 % (1 << 32) % (TERMS - 2)
+            out = np.bincount((owner[1:] * TERMS + pairs)[within], minlength=part.rows * TERMS).reshape(-1, TERMS).astype(np.float32)
+            for back in (1, 2):
+                same = (part.hashes[back:] == part.hashes[:-back]) & (part.row[back:] == part.row[:-back])
+                out[:, TERMS - back] = 8 * np.bincount(part.row[back:][same], minlength=part.rows)
+            out = np.log1p(out)
+            yield out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
 class QualityModel(NamedTuple):
@@ -110,11 +103,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> D
 
 def accepted(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> DataFrame:
     """The documents that score ``accept`` or more, with all their columns; each text is judged where it lies."""
-    model = fit(docs, labels)
+    model, at = fit(docs, labels), docs.columns.index("text")
 
-    @F.pandas_udf("boolean")
-    def good(text: pd.Series) -> pd.Series:
-        scores = [model.vote(part) for part in term_counts(pa.array(text, pa.string(), from_pandas=True))]
-        return pd.Series(np.concatenate(scores or [np.zeros(0)]) >= accept)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, BLOCK_ROWS):
+            scores = np.concatenate([model.vote(part) for part in term_counts(batch.column(at).cast(pa.string()))])
+            yield batch.filter(pa.array(scores >= accept))
 
-    return docs.filter(good(F.col("text").cast("string")))
+    return docs.mapInArrow(keep, docs.schema)

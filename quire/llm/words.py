@@ -76,7 +76,7 @@ class Spans:
 
 
 class Words(NamedTuple):
-    """Words of the rows first .. first + rows of a column; ``row`` counts from ``first``."""
+    """Words of the rows first .. first + rows of a column; ``row`` counts from ``first``, ``offsets`` part the rows' bytes."""
 
     first: int
     rows: int
@@ -85,6 +85,7 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     hashes: np.ndarray
+    offsets: np.ndarray
 
     def texts(self, which: np.ndarray) -> list[str]:
         data = self.data.tobytes()
@@ -119,7 +120,7 @@ def _split(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool, gaps:
     start, end = np.flatnonzero(before & ~gap), np.flatnonzero(after & ~gap) + 1
     hashes = Spans(data, lower)(start, end)
     row = np.searchsorted(offsets, start, "right") - 1
-    return Words(first, len(offsets) - 1, data, row, start, end, hashes)
+    return Words(first, len(offsets) - 1, data, row, start, end, hashes, offsets)
 
 
 def words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarray = _SPACE, stops: bool = False) -> Iterator[Words]:

@@ -149,3 +149,11 @@ def test_token_counts():
 
     texts = [b"a", b"ab", b"abc", b"abca", b"abcabcabx", "éa☃".encode(), b"c" * 500, b"zz"]
     assert scores.counts(texts).tolist() == [plain(t) for t in texts]
+
+
+def test_quality_depends_on_the_text_alone(spark):
+    texts = [prose(k, 30) + "\n \n" * (k % 2) for k in range(40)] + ["", " \n\n start", None, "x"]
+    alone = [np.concatenate(list(quality.term_counts(pa.array([t], pa.string())))) for t in texts]
+    for order in (range(len(texts)), range(len(texts) - 1, -1, -1)):
+        together = np.concatenate(list(quality.term_counts(pa.array([texts[k] for k in order], pa.string()))))
+        assert np.allclose(together, np.concatenate([alone[k] for k in order]))
