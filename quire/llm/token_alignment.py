@@ -39,15 +39,15 @@ def shared_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.nd
 
 
 class Alignment(NamedTuple):
-    """Alignments of texts: for each its groups as text and its numbers of ids of A and B, groups and links; links (an index
-    in A and one in B) of all texts in turn."""
+    """Alignments of texts: for each its groups as text, if asked for, and its numbers of ids of A and B, groups and links;
+    linked ids of A and B of all texts in turn."""
 
     groups: list[str]
     sizes: np.ndarray
     links: tuple[np.ndarray, np.ndarray]
 
 
-def align(a: list[list[int]], b: list[list[int]], a_length: np.ndarray, b_length: np.ndarray) -> Alignment:
+def align(a: list[list[int]], b: list[list[int]], a_length: np.ndarray, b_length: np.ndarray, named: bool = True) -> Alignment:
     """Align the ids that two tokenizers give for the same texts; the lengths are those of each id's bytes.
 
     The texts are treated as one: as both lists end together at the end of each text, no group reaches over it.
@@ -57,19 +57,25 @@ def align(a: list[list[int]], b: list[list[int]], a_length: np.ndarray, b_length
     a_ends, b_ends = np.cumsum(a_length[a_ids]), np.cumsum(b_length[b_ids])
     a_cut, b_cut = shared_ends(a_ends.tolist(), b_ends.tolist())
     # Within a group, a link is what lies between one end of either list and the next.
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
     links = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    # Written in order, group by group, A before B, with the mark that follows each id.
+    last = np.cumsum(a_size)
+    count = lambda found: np.diff(np.searchsorted(found, last, "right"), prepend=0)
+    sizes = np.stack([a_size, b_size, count(a_cut), count(links[0] + 1)], axis=1)
+    groups = _written(a_ids, b_ids, a_cut, b_cut, np.cumsum(b_size)) if named else []
+    return Alignment(groups, sizes, (a_ids[links[0]], b_ids[links[1]]))
+
+
+def _written(a_ids: np.ndarray, b_ids: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray, b_last: np.ndarray) -> list[str]:
+    """Each text's ids group by group, A before B, with the mark that follows each id."""
     group = np.searchsorted(a_cut, np.arange(len(a_ids)), "right"), np.searchsorted(b_cut, np.arange(len(b_ids)), "right")
     order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
     marks = np.full(len(order), ",")
     marks[a_cut - 1], marks[len(a_ids) + b_cut - 1] = "|", ";"
-    marks[len(a_ids) + np.cumsum(b_size) - 1] = "\n"
+    marks[len(a_ids) + b_last - 1] = "\n"
     ids = np.concatenate([a_ids, b_ids])[order].tolist()
-    text = "".join(chain.from_iterable(zip(map(str, ids), marks[order].tolist(), strict=True)))
-    last = np.cumsum(a_size)
-    count = lambda found: np.diff(np.searchsorted(found, last, "right"), prepend=0)
-    return Alignment(text.split("\n")[:-1], np.stack([a_size, b_size, count(a_cut), count(links[0] + 1)], axis=1), (a_ids[links[0]], b_ids[links[1]]))
+    return "".join(chain.from_iterable(zip(map(str, ids), marks[order].tolist(), strict=True))).split("\n")[:-1]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -116,8 +122,8 @@ def tokenizer_pair(byte_level: str, pieces: str) -> TokenizerPair:
 class KnownParts:
     """Parts of texts by number, each aligned once as long as it is remembered."""
 
-    def __init__(self, pair: TokenizerPair):
-        self.pair = pair
+    def __init__(self, pair: TokenizerPair, named: bool = True):
+        self.pair, self.named = pair, named
         self.forget()
 
     def forget(self) -> None:
@@ -130,10 +136,10 @@ class KnownParts:
     def _learn(self, parts: list[str]) -> None:
         a, b = self.pair.encode(parts)
         good = self.pair.whole(parts, a, b)
-        numbers = iter(range(len(self.groups), len(self.groups) + len(parts)))
+        numbers = iter(range(len(self.sizes), len(self.sizes) + len(parts)))
         self.number.update((part, next(numbers) if fine else -1) for part, fine in zip(parts, good, strict=True))
         self.letters += sum(map(len, parts))
-        found = align(list(compress(a, good)), list(compress(b, good)), *self.pair.lengths)
+        found = align(list(compress(a, good)), list(compress(b, good)), *self.pair.lengths, self.named)
         self.groups += found.groups
         self.sizes = np.concatenate([self.sizes, found.sizes])
         self.links = np.concatenate([self.links, found.links[0] * self.pair.base + found.links[1]])
@@ -159,18 +165,24 @@ def pair_counts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """pair (id of A times the size of B, plus id of B), count (links that hold it) and best (no other A is linked to its B more often)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = KnownParts(tokenizer_pair(byte_level, pieces))
-        for batch in slices(batches, 2000):
+        parts, times = KnownParts(tokenizer_pair(byte_level, pieces), named=False), np.zeros(0, np.int64)
+
+        def met() -> pa.RecordBatch:
+            weight = np.repeat(times, parts.sizes[:, 3])
+            pairs, which = np.unique(parts.links, return_inverse=True)
+            return pa.record_batch({"pair": pairs, "b": pairs % parts.pair.base, "count": np.bincount(which, weight).astype(np.int64)})
+
+        for batch in slices(batches, 500):
             if parts.letters > MOST_LETTERS:
+                yield met()
                 parts.forget()
-            times = np.bincount(np.concatenate(parts.texts(batch.column(0))), minlength=len(parts.sizes))
-            weight = np.repeat(times, parts.sizes[:, 3])
-            met = np.flatnonzero(weight)
-            pairs, which = np.unique(parts.links[met], return_inverse=True)
-            n = np.bincount(which, weight[met]).astype(np.int64)
-            yield pa.record_batch({"pair": pairs, "b": pairs % parts.pair.base, "count": n})
+                times = times[:0]
+            found = np.bincount(np.concatenate(parts.texts(batch.column(0))), minlength=len(parts.sizes))
+            found[:len(times)] += times
+            times = found
+        yield met()
 
-    counted = _texts(docs).select("text").mapInArrow(count, "pair long, b long, count long").groupBy("pair", "b").agg(F.sum("count").alias("count"))
+    counted = _texts(docs).select("text").mapInArrow(count, "pair long, b long, count long").groupBy("pair", "b").agg(F.sum("count").alias("count")).filter("count > 0")
     return counted.select("pair", "count", (F.col("count") == F.max("count").over(Window.partitionBy("b"))).alias("best"))
 
 
