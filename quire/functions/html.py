@@ -2,7 +2,8 @@
 
 ``cards`` parses whole pages in Arrow batches on the executors that hold them and gives the markup of every card in a
 plain form: lower-case tags, attribute values in double quotes, no comments, scripts or style sheets, and only the
-characters ``& < > " '`` written as references.  The other helpers read fields of such markup with regular expressions
+characters ``& < > " '`` written as references.  A tag's name is followed by the number of elements of that name around
+it (``<div-0><div-1></div-1></div-0>``), so that a pattern finds the end tag that belongs to an element.  The other helpers read fields of such markup with regular expressions
 inside the JVM, by tag name and whole class token.
 """
 
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import strip_ws
 
-_NON_CONTENT = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-
 # Character references that stand in the plain markup of cards, and the common
 # ones of other fragments, with their replacement text.  '&amp;' is decoded last so '&amp;lt;' stays '&lt;'.
 ENTITIES = [
@@ -40,11 +39,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def content_only(html: Column | str) -> Column:
-    """The page without comments, scripts and style sheets."""
-    return F.regexp_replace(_col(html), _NON_CONTENT, "")
-
-
 def decode_entities(c: Column | str) -> Column:
     out = _col(c)
     for ref, text in ENTITIES:
@@ -62,52 +56,68 @@ def element_text(c: Column | str) -> Column:
 
 
 def class_open_tag(tag: str, cls: str) -> str:
-    """Regex for an opening tag ``tag`` whose class attribute holds the whole token ``cls``."""
+    """Regex for an opening tag ``tag`` in the markup of a card whose class attribute holds the whole token ``cls``;
+    its group ``depth`` is what the end tag has after the name."""
     token = re.escape(cls)
-    value = rf"(?:\"(?:[^\"]*\s)?{token}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{token}(?:\s[^']*)?')"
-    return rf"<(?i:{tag})\b[^>]*?\s(?i:class)\s*=\s*{value}[^>]*>"
+    return rf"<{tag}(?<depth>-[0-9]+)(?=\s)[^>]*?\sclass=\"(?:[^\"]*\s)?{token}(?:\s[^\"]*)?\"[^>]*>"
+
+
+# Elements without contents, which have no end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class _CardParser(HTMLParser):
-    """Collects the markup of all ``tag.cls`` elements, however deep they or their contents are nested."""
+    """Collects the markup of all ``tag.cls`` elements, however deep they or their contents are nested.
+
+    An element left open ends with the one around it.
+    """
 
     def __init__(self, tag: str, cls: str):
         super().__init__(convert_charrefs=True)
         self.tag, self.cls = tag, cls
         self.found: list[list[str]] = []
-        self.open: list[list] = []  # depth in elements of the card's tag name, and the parts of its markup
+        self.stack: list[tuple[str, str, list[str] | None]] = []  # name, name with depth, and the markup if it is a card
         self.hidden = False
 
     def _add(self, markup: str) -> None:
-        for _, parts in self.open:
-            parts.append(markup)
+        for _, _, card in self.stack:
+            if card is not None:
+                card.append(markup)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("script", "style"):
             self.hidden = True
             return
-        if tag == self.tag:
-            for card in self.open:
-                card[0] += 1
-            if self.cls in (dict(attrs).get("class") or "").split():
-                self.found.append([])
-                self.open.append([1, self.found[-1]])
-        self._add(f"<{tag}{''.join(f' {name}="{escape(value or "")}"' for name, value in attrs)}>")
+        name = f"{tag}-{sum(open_tag == tag for open_tag, _, _ in self.stack)}"
+        card = [] if tag == self.tag and self.cls in (dict(attrs).get("class") or "").split() else None
+        if card is not None:
+            self.found.append(card)
+        self.stack.append((tag, name, card))
+        self._add(f"<{name}{''.join(f' {key}="{escape(value or "")}"' for key, value in attrs)}>")
+        if tag in VOID:
+            self.stack.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("script", "style"):
             self.hidden = False
-            return
-        self._add(f"</{tag}>")
-        if tag == self.tag:
-            for card in self.open:
-                card[0] -= 1
-            self.open = [card for card in self.open if card[0]]
+        elif any(open_tag == tag for open_tag, _, _ in self.stack):
+            while self._end() != tag:
+                pass
+
+    def _end(self) -> str:
+        """End the innermost open element; returns its name."""
+        self._add(f"</{self.stack[-1][1]}>")
+        return self.stack.pop()[0]
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self._add(escape(data))
 
+    def close(self) -> None:
+        super().close()
+        while self.stack:
+            self._end()
+
 
 def _page_cards(page: str | None, tag: str, cls: str) -> list[str]:
     parser = _CardParser(tag, cls)
@@ -126,20 +136,22 @@ def cards(html: Column | str, tag: str, cls: str) -> Column:
     return cut(_col(html))
 
 
-def first_element_inner(html: Column | str, tag: str, cls: str | None) -> Column:
-    """Inner markup of the first ``tag`` (with class token ``cls`` when given); NULL when absent."""
-    opening = class_open_tag(tag, cls) if cls else rf"<{tag}\b[^>]*>"
-    pattern = rf"(?s){opening}(.*?)</{tag}\s*>"
-    found = _col(html).rlike(pattern)
-    return F.when(found, F.regexp_extract(_col(html), pattern, 1))
+def element_pattern(tag: str, cls: str | None) -> str:
+    """Regex for a whole element; its group 2 is the inner markup."""
+    opening = class_open_tag(tag, cls) if cls else rf"<{tag}(?<depth>-[0-9]+)\b[^>]*>"
+    return rf"(?s){opening}(.*?)</{tag}\k<depth>>"
 
 
-def first_any_with_class_inner(html: Column | str, cls: str) -> Column:
-    """Inner markup of the first element of any tag that has class token ``cls``."""
-    opening = class_open_tag(r"([A-Za-z][A-Za-z0-9]*)", cls)
-    pattern = rf"(?s){opening}(.*?)</\1\s*>"
-    found = _col(html).rlike(pattern)
-    return F.when(found, F.regexp_extract(_col(html), pattern, 2))
+def first_element_inner(card: Column | str, tag: str, cls: str | None) -> Column:
+    """Inner markup of a card's first ``tag`` (with class token ``cls`` when given); NULL when absent."""
+    pattern = element_pattern(tag, cls)
+    return F.when(_col(card).rlike(pattern), F.regexp_extract(_col(card), pattern, 2))
+
+
+def first_any_with_class_inner(card: Column | str, cls: str) -> Column:
+    """Inner markup of a card's first element of any tag that has class token ``cls``."""
+    pattern = rf"(?s){class_open_tag(r'([a-z][a-z0-9]*)', cls)}(.*?)</\1\k<depth>>"
+    return F.when(_col(card).rlike(pattern), F.regexp_extract(_col(card), pattern, 3))
 
 
 def first_open_tag_attrs(html: Column | str, tag: str, within: str | None = None) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
-# A plain decimal numeral: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+# A plain decimal numeral: optional sign, then digits with at most one point before, among or after them.
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Currency symbols removed from scraped book prices.
 CURRENCY_SYMBOLS = "£$€"
@@ -27,6 +27,12 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col, _STRIP_PATTERN, "")
 
 
+def comparable(c: Column | str) -> Column:
+    """Text in lower case, without white space at the ends and with each inner run of it as one space."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.regexp_replace(strip_ws(col), rf"(?U){_WS}+", " "))
+
+
 def strip_currency(c: Column | str, symbols: str = CURRENCY_SYMBOLS) -> Column:
     """Delete every listed currency symbol from a text value."""
     col = F.col(c) if isinstance(c, str) else c

@@ -7,11 +7,13 @@ from run to run, or in a fresh folder when that is unset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quire.plans import catalogue, extract, gold, incremental, layers, quality, reports, sales, silver
+from quire.plans import catalogue, extract, gold, incremental, layers, partners, quality, reports, sales, silver, star
 from quire.streaming import bronze as stream_bronze
 from quire.streaming import sales as stream_sales
 from quire.session import layers_root
+from quire.sources import workbooks
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse, read_input
 
 
@@ -191,6 +193,10 @@ def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
     return layers.refresh_silver(wh, silver_config(spark))
 
 
+def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.silver_quality_report(run_warehouse(spark, folder, "silver_quality_report"))
+
+
 # ------------------------------------------------------------------ quality and catalogue
 def book_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.book_price_conflicts(_in(spark, folder, "books_raw"))
@@ -245,70 +251,61 @@ def product_price_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ gold
-def _dim(wh: Warehouse, table: str, source: DataFrame, build) -> DataFrame:
-    """Build and write a dimension unless its input is empty; return the stored table."""
-    if not source.isEmpty():
-        wh.overwrite("gold", table, build(source))
-    if wh.exists("gold", table):
-        return wh.read("gold", table)
-    return spark_empty(wh.spark, layers._DIM_SCHEMAS.get(table) or DIM_PRODUCTS_SCHEMA)
-
-
-DIM_PRODUCTS_SCHEMA = "product_key bigint, product_name string, category string, price decimal(18,2)"
+def _silver(wh: Warehouse, table: str) -> DataFrame:
+    """Silver rows from all of bronze, what earlier runs appended included."""
+    bronze, cfg = lambda name: wh.read("bronze", name), silver_config(wh.spark)
+    if table == "books":
+        return silver.silver_books(bronze("books_raw"))
+    if table == "quotes":
+        return silver.silver_quotes(bronze("quotes_raw"))
+    if table == "products_clean":
+        return silver.silver_products(bronze("ecommerce_raw"))
+    clean = silver.silver_partners(bronze("librairies_raw"), cfg.pseudonym_key, cfg.buckets)
+    return silver.silver_partners_geo(clean, bronze("geocoding_raw"))
 
 
-def spark_empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
+DIMENSION_SOURCES = {"dim_books": "books", "dim_authors": "quotes", "dim_geo": "librairies_geo", "dim_products": "products_clean"}
 
 
-def _book_dims(spark: SparkSession, folder: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    books = _dim(wh, "dim_books", silver.silver_books(_in(spark, folder, "books_raw")), gold.dim_books)
-    authors = _dim(wh, "dim_authors", silver.silver_quotes(_in(spark, folder, "quotes_raw")), gold.dim_authors)
-    return books, authors
+def _dim(wh: Warehouse, table: str) -> DataFrame:
+    """Rebuild and return a stored dimension, members keeping their keys; without members an older table stays in place."""
+    source = _silver(wh, DIMENSION_SOURCES[table])
+    if not source.isEmpty():
+        return star.store_dimension(wh, table, source)
+    return wh.read("gold", table, star.SCHEMAS[table])
 
 
-def _geo_dim(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
-    cfg = silver_config(spark)
-    clean = silver.silver_partners(_in(spark, folder, "librairies_raw"), cfg.pseudonym_key, cfg.buckets)
-    geo = silver.silver_partners_geo(clean, _in(spark, folder, "geocoding_raw"))
-    wh.overwrite("gold", "dim_geo", gold.dim_geo(geo))
-    return wh.read("gold", "dim_geo")
+def _fact_dims(wh: Warehouse) -> dict[str, DataFrame]:
+    return {table: _dim(wh, table) for table in star.FACT_DIMENSIONS}
 
 
 def dim_books(spark: SparkSession, folder: str) -> DataFrame:
-    wh = run_warehouse(spark, folder, "dim_books")
-    return _dim(wh, "dim_books", silver.silver_books(_in(spark, folder, "books_raw")), gold.dim_books)
+    return _dim(run_warehouse(spark, folder, "dim_books"), "dim_books")
 
 
 def dim_authors(spark: SparkSession, folder: str) -> DataFrame:
-    wh = run_warehouse(spark, folder, "dim_authors")
-    return _dim(wh, "dim_authors", silver.silver_quotes(_in(spark, folder, "quotes_raw")), gold.dim_authors)
+    return _dim(run_warehouse(spark, folder, "dim_authors"), "dim_authors")
 
 
 def dim_geo(spark: SparkSession, folder: str) -> DataFrame:
-    return _geo_dim(spark, folder, run_warehouse(spark, folder, "dim_geo"))
+    return _dim(run_warehouse(spark, folder, "dim_geo"), "dim_geo")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    wh = run_warehouse(spark, folder, "dim_products")
-    return _dim(wh, "dim_products", silver.silver_products(_in(spark, folder, "ecommerce_raw")), gold.dim_products)
+    return _dim(run_warehouse(spark, folder, "dim_products"), "dim_products")
 
 
 def fact_sales_books(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "fact_sales_books")
-    books, authors = _book_dims(spark, folder, wh)
+    books, authors = _dim(wh, "dim_books"), _dim(wh, "dim_authors")
     if books.isEmpty() or authors.isEmpty():
-        return spark_empty(spark, FACT_SALES_BOOKS_SCHEMA)
+        return spark.createDataFrame([], star.SCHEMAS["fact_sales_books"])
     return _written(wh, "gold", "fact_sales_books", gold.fact_sales_books(books, authors))
 
 
-FACT_SALES_BOOKS_SCHEMA = ("book_key bigint, price decimal(18,2), author_key bigint, geo_key bigint, sales_date date, "
-                           "quantity bigint, sales_amount decimal(38,2)")
-
-
 def fact_sales_products(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "fact_sales_products")
-    dim = _dim(wh, "dim_products", silver.silver_products(_in(spark, folder, "ecommerce_raw")), gold.dim_products)
+    dim = _dim(wh, "dim_products")
     if dim.isEmpty():  # an older table stays in place
         return gold.fact_sales_products(dim)
     return _written(wh, "gold", "fact_sales_products", gold.fact_sales_products(dim))
@@ -316,9 +313,19 @@ def fact_sales_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "fact_sales")
-    books, authors = _book_dims(spark, folder, wh)
-    geo = _geo_dim(spark, folder, wh)
-    return _written(wh, "gold", "fact_sales", gold.fact_sales(_lines(spark, folder), books, authors, geo))
+    return _written(wh, "gold", "fact_sales", gold.fact_sales(_lines(spark, folder), *_fact_dims(wh).values()))
+
+
+def merge_fact_sales(spark: SparkSession, folder: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """The stored sales fact after new loads were merged into it; without one, it is first built from what came before ``cutoff`` (UTC)."""
+    wh, lines, cfg = run_warehouse(spark, folder, "merge_fact_sales"), _lines(spark, folder), silver_config(spark)
+    bronze = {table: wh.read("bronze", table) for table in BRONZE_SCHEMAS}
+    if not wh.exists("gold", "fact_sales"):
+        before = lambda column: F.col(column) < F.lit(f"{cutoff}Z").cast("timestamp")
+        earlier = {table: rows.filter(before("ingestion_date")) for table, rows in bronze.items()}
+        star.merge_fact_sales(wh, lines.filter(before("received_at")), star.store_fact_dimensions(wh, earlier, cfg.pseudonym_key, cfg.buckets))
+    star.merge_fact_sales(wh, lines, star.store_fact_dimensions(wh, bronze, cfg.pseudonym_key, cfg.buckets))
+    return wh.read("gold", "fact_sales")
 
 
 def unresolved_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +341,7 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 def gold_sql_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports from the stored gold tables, which are built only where none are stored yet."""
     wh = run_warehouse(spark, folder, "gold_sql_reports")
-    if not wh.exists("gold", "fact_sales"):
+    if not any(wh.exists("gold", table) for table in star.SCHEMAS if table.startswith("fact")):
         layers.refresh_silver(wh, silver_config(spark))
         layers.refresh_gold(wh, _lines(spark, folder))
     return reports.gold_sql_reports(wh)
@@ -353,6 +360,42 @@ def books_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.books_bought_together(_lines(spark, folder))
 
 
+def match_unresolved_sales(spark: SparkSession, folder: str) -> DataFrame:
+    books = _dim(run_warehouse(spark, folder, "match_unresolved_sales"), "dim_books")
+    return catalogue.match_unresolved_sales(unresolved_sales_lines(spark, folder), books)
+
+
+# ------------------------------------------------------------------ partners
+def _shops(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = silver_config(spark)
+    return silver.silver_partners_latest(silver.silver_partners(_in(spark, folder, "librairies_raw"), cfg.pseudonym_key, cfg.buckets))
+
+
+def partner_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return partners.partner_locations(_shops(spark, folder), _in(spark, folder, "geocoding_raw"))
+
+
+def geocoder_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    return partners.geocoder_worklist(_shops(spark, folder), _in(spark, folder, "geocoder_replies"))
+
+
+def partner_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return partners.partner_identities(_in(spark, folder, "librairies_raw"))
+
+
+def expire_partner_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return partners.expire_partner_contacts(run_warehouse(spark, folder, "expire_partner_contacts"))
+
+
+def workbook_column_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_column_audit(_in(spark, folder, "partner_workbooks"))
+
+
+def load_bronze_partner_extras(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze_partner_extras(run_warehouse(spark, folder, "load_bronze_partner_extras"),
+                                             _in(spark, folder, "partner_workbooks"))
+
+
 # ------------------------------------------------------------------ bronze loads
 def select_usable_pages(spark: SparkSession, folder: str) -> DataFrame:
     return extract.select_usable_pages(_in(spark, folder, "crawl_pages"))
@@ -419,7 +462,11 @@ def merge_silver_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_books(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "upsert_dim_books")
-    return incremental.upsert_dim_books_job(wh, _in(spark, folder, "books_raw"))
+    return incremental.upsert_dim_books(wh, wh.read("bronze", "books_raw"))
+
+
+def withdraw_book_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.withdraw_book_loads(run_warehouse(spark, folder, "withdraw_book_loads"))
 
 
 # ------------------------------------------------------------------ streaming
@@ -446,13 +493,16 @@ def stream_load_bronze_geocodes(spark: SparkSession, folder: str) -> DataFrame:
     return stream_bronze.stream_load_bronze_geocodes(wh, replies, _checkpoint(wh, "geocodes"))
 
 
+def stream_silver_books(spark: SparkSession, folder: str) -> DataFrame:
+    wh = run_warehouse(spark, folder, "stream_silver_books")
+    books = stream_bronze.file_stream(spark, folder, BRONZE_SCHEMAS["books_raw"], table="books_raw")
+    return incremental.stream_silver_books(wh, books, _checkpoint(wh, "silver_books"))
+
+
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_warehouse(spark, folder, "stream_fact_sales")
-    books, authors = _book_dims(spark, folder, wh)
-    geo = _geo_dim(spark, folder, wh)
     lines = stream_bronze.file_stream(spark, folder, stream_sales.PURCHASE_LINES_SCHEMA, table="purchase_lines")
-    return stream_sales.stream_fact_sales(lines, books, authors, geo, wh.path("gold", "fact_sales"),
-                                          _checkpoint(wh, "fact_sales"))
+    return stream_sales.stream_fact_sales(wh, lines, _fact_dims(wh), _checkpoint(wh, "fact_sales"))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

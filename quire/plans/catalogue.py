@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import strip_ws
+from quire.functions.text import comparable, strip_ws
 from quire.plans.silver import book_price
 
 
@@ -55,3 +55,20 @@ def books_bought_together(purchase_lines: DataFrame) -> DataFrame:
     lift = F.col("receipts").cast("double") * every / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
     return pairs.join(a, "title_a").join(b, "title_b").select(
         "title_a", "title_b", "receipts", "receipts_a", "receipts_b", lift.alias("lift"))
+
+
+def match_unresolved_sales(unresolved: DataFrame, dim_books: DataFrame) -> DataFrame:
+    """The most likely book of each sales line that resolves to none: one of the same title, by category, then price.
+
+    ``unresolved`` has line_id, book_title, category and unit_price.  Titles are compared without regard to case and white
+    space.  Lines alike in title, category and price get the same book, so each such combination is looked up once.
+    """
+    wanted = unresolved.select("line_id", comparable("book_title").alias("name"), F.coalesce("category", F.lit("Unknown")).alias("wanted"), "unit_price")
+    members = dim_books.select(comparable("title").alias("name"), F.struct("book_key", "title", "category", "price").alias("book"))
+    distance = F.coalesce(F.abs(F.col("unit_price") - F.col("book.price")), F.lit(0))
+    order = F.struct(~F.col("book.category").eqNullSafe(F.col("wanted")), distance, F.col("book.book_key"))
+    best = (wanted.select("name", "wanted", "unit_price").distinct().join(members, "name")
+            .groupBy("name", "wanted", "unit_price").agg(F.min_by("book", order).alias("book"))
+            .select(F.col("name").alias("_name"), F.col("wanted").alias("_wanted"), F.col("unit_price").alias("_price"), "book"))
+    same = (F.col("name") == F.col("_name")) & (F.col("wanted") == F.col("_wanted")) & F.col("unit_price").eqNullSafe(F.col("_price"))
+    return wanted.join(best, same, "left").select("line_id", "book.*", (F.col("unit_price") - F.col("book.price")).cast("decimal(19,2)").alias("price_gap"))

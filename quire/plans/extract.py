@@ -35,7 +35,7 @@ def _fetched_ok(pages: DataFrame) -> Column:
 
 
 def _has_quote_card(html: Column) -> Column:
-    return H.content_only(html).rlike(H.class_open_tag("div", "quote"))
+    return F.size(H.cards(html, "div", "quote")) > 0
 
 
 # ------------------------------------------------------------------ page policy
@@ -100,8 +100,7 @@ def extract_books(crawl_pages: DataFrame, at: dt.datetime | str | None = None) -
 def quote_cards(quote_pages: DataFrame) -> DataFrame:
     """Fields of every ``div.quote`` card of the given quote pages."""
     cards = _cards(quote_pages, "div", "quote")
-    tag_pattern = rf"(?s){H.class_open_tag('a', 'tag')}(.*?)</a\s*>"
-    tags = F.transform(F.regexp_extract_all("card", F.lit(tag_pattern), 1), lambda t: H.element_text(t))
+    tags = F.transform(F.regexp_extract_all("card", F.lit(H.element_pattern("a", "tag")), 2), lambda t: H.element_text(t))
     return cards.select(
         "fetch_id", "card_no",
         H.stripped_text(H.first_element_inner("card", "span", "text")).alias("quote"),
@@ -154,7 +153,7 @@ def reject_product_cards(crawl_pages: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ geocodes
-def _geocode_fields(replies: DataFrame) -> DataFrame:
+def geocode_fields(replies: DataFrame) -> DataFrame:
     v = F.try_parse_json("body")
     first = F.try_variant_get(v, "$.features[0]", "variant")
     coords = F.try_variant_get(v, "$.features[0].geometry.coordinates", "array<double>")
@@ -173,12 +172,12 @@ def _geocode_fields(replies: DataFrame) -> DataFrame:
 def extract_geocodes(geocoder_replies: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
     """Bronze geocode rows from each loadable reply's first feature
     (latitude = coordinates[1], longitude = coordinates[0])."""
-    fields = _geocode_fields(geocoder_replies.select("request_id", "address", "status", "body"))
+    fields = geocode_fields(geocoder_replies.select("request_id", "address", "status", "body"))
     return fields.filter(F.col("reason").isNull()).select(
         "request_id", "address", "city", "postal_code", "latitude", "longitude", _at(at).alias("ingestion_date"))
 
 
 def reject_geocoder_replies(geocoder_replies: DataFrame) -> DataFrame:
     """Replies that give no geocode row, with the first failing reason."""
-    fields = _geocode_fields(geocoder_replies.select("request_id", "address", "status", "body"))
+    fields = geocode_fields(geocoder_replies.select("request_id", "address", "status", "body"))
     return fields.filter(F.col("reason").isNotNull()).select("request_id", "address", "reason")

@@ -3,7 +3,8 @@
 Keys number the distinct members 1..N in ascending natural-key order (text by
 code point, NULLs last) with the range-partitioned numbering of
 ``quire.operators.numbering``, so no step gathers a dimension in one task.
-Keys move when members change, so facts are rebuilt with their dimensions.
+The keys of a dimension built anew move when members change; ``quire.plans.star``
+stores dimensions whose keys last.
 """
 
 from __future__ import annotations
@@ -23,29 +24,40 @@ def _asc(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+def book_members(silver_books: DataFrame) -> DataFrame:
+    return silver_books.select("title", "category", "price").distinct()
+
+
+def author_members(silver_quotes: DataFrame) -> DataFrame:
+    return silver_quotes.filter(F.col("author").isNotNull()).select(F.col("author").alias("author_name")).distinct()
+
+
+def geo_members(partners_geo: DataFrame) -> DataFrame:
+    return partners_geo.filter(F.col("city").isNotNull()).select("city", "postal_code").distinct()
+
+
+def product_members(silver_products: DataFrame) -> DataFrame:
+    return silver_products.select("product_name", "category", "price").distinct()
+
+
 def dim_books(silver_books: DataFrame) -> DataFrame:
     """Distinct (title, category, price) keyed by ``book_key``."""
-    members = silver_books.select("title", "category", "price").distinct()
-    return dense_keys(members, _asc("title", "category", "price"), "book_key")
+    return dense_keys(book_members(silver_books), _asc("title", "category", "price"), "book_key")
 
 
 def dim_authors(silver_quotes: DataFrame) -> DataFrame:
     """Distinct non-NULL authors as ``author_name`` keyed by ``author_key``."""
-    members = (silver_quotes.filter(F.col("author").isNotNull())
-               .select(F.col("author").alias("author_name")).distinct())
-    return dense_keys(members, _asc("author_name"), "author_key")
+    return dense_keys(author_members(silver_quotes), _asc("author_name"), "author_key")
 
 
 def dim_geo(partners_geo: DataFrame) -> DataFrame:
     """Distinct geocoded (city, postal_code) with a city, keyed by ``geo_key``."""
-    members = partners_geo.filter(F.col("city").isNotNull()).select("city", "postal_code").distinct()
-    return dense_keys(members, _asc("city", "postal_code"), "geo_key")
+    return dense_keys(geo_members(partners_geo), _asc("city", "postal_code"), "geo_key")
 
 
 def dim_products(silver_products: DataFrame) -> DataFrame:
     """Distinct (product_name, category, price) keyed by ``product_key``."""
-    members = silver_products.select("product_name", "category", "price").distinct()
-    return dense_keys(members, _asc("product_name", "category", "price"), "product_key")
+    return dense_keys(product_members(silver_products), _asc("product_name", "category", "price"), "product_key")
 
 
 def _as_of(as_of: dt.date | str | None) -> Column:

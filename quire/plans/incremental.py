@@ -1,80 +1,57 @@
-"""Incremental maintenance: silver books merged load by load, and a book
-dimension whose existing members keep their keys.
-
-``merge_silver_books`` processes only bronze loads (``ingestion_date``) not
-yet merged.  Keep-first needs to know every raw title ever seen, including
-titles whose first row failed validation, so a small state table of seen raw
-titles grows with the merges.  Each run writes its silver rows and its seen
-titles into folders named after the last load it covers and then records
-that load in the progress log; readers use only recorded folders.  A run
-stopped midway is redone from the same loads and rewrites the same folders,
-so nothing is lost or repeated.
+"""Silver books kept up to date from parts of bronze, in any order, and the withdrawal of faulty loads.
+
+The first row of each raw title decides, also when it arrives after others of that title.  A small table
+(``state/book_firsts``) knows the ``_seq`` of every title's first row so far, valid or not.  New rows that come before it
+replace or withdraw what silver shows.  Silver is written first and the state after it; both steps can be repeated, so
+a run that was stopped in between is simply run again.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.dedup import keep_first
-from quire.operators.numbering import dense_keys
-from quire.plans import gold, silver
-from quire.sources.tables import Warehouse
+from quire.plans import silver, star
+from quire.session import ensure_checkpoint_dir
+from quire.sources.tables import BOOKS_RAW, Warehouse
 
 SILVER_BOOKS_SCHEMA = ("_seq bigint, title string, price decimal(18,2), rating string, category string, "
                        "ingestion_date timestamp, source string")
+FIRSTS_SCHEMA = "title string, _seq bigint"
 
 
-class BooksMergeLog:
-    """Progress of the silver books merge: one JSON record per committed run."""
-
-    def __init__(self, wh: Warehouse):
-        self.wh = wh
-        self.path = f"{wh.root}/state/silver_books_merge/progress"
-
-    def records(self) -> list[dict]:
-        if not self._has_json():
-            return []
-        rows = (self.wh.spark.read.schema("batch string, last_load long")
-                .option("recursiveFileLookup", "true").json(self.path).collect())
-        return sorted(({"batch": r["batch"], "last_load": r["last_load"]} for r in rows), key=lambda r: r["batch"])
-
-    def _has_json(self) -> bool:
-        jvm = self.wh.spark.sparkContext._jvm
-        conf = self.wh.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
-
-    def commit(self, batch: str, last_load) -> None:
-        record = json.dumps({"batch": batch, "last_load": last_load})
-        self.wh.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/{batch}")
+def take_in_books(wh: Warehouse, rows: DataFrame, notes: dict | None = None, fail_before_commit: bool = False) -> None:
+    """Bring silver books up to date with further bronze rows.
 
-
-def _committed(wh: Warehouse, table_path: str, batches: list[str], schema: str) -> DataFrame:
-    if not batches:
-        return wh.spark.createDataFrame([], schema)
-    return wh.spark.read.schema(schema).parquet(*[f"{table_path}/{b}" for b in batches])
+    ``fail_before_commit`` stops after silver is written and before the state is, as a crash would.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    state, shown = wh.files("state", "book_firsts").current(), wh.files("silver", "books").current()
+    known = wh.read("state", "book_firsts", FIRSTS_SCHEMA, state).select(F.col("title").alias("_title"), F.col("_seq").alias("_known"))
+    first = keep_first(rows.select(*silver.BOOKS_COLUMNS), ["title"])
+    changed = (first.join(known, F.col("title").eqNullSafe(F.col("_title")), "left")
+               .filter(F.col("_known").isNull() | (F.col("_seq") < F.col("_known"))).drop("_title").checkpoint())
+    replaced = changed.filter("_known is not null").select(F.col("_known").alias("_seq"))
+    # A repeated run finds its own rows in silver, so they are taken out as well.
+    wh.merge("silver", "books", "_seq", replaced.unionByName(changed.select("_seq")), silver.clean_first_books(changed.drop("_known")), shown)
+    if fail_before_commit:
+        raise RuntimeError("stopped before committing")
+    wh.merge("state", "book_firsts", "_seq", replaced, changed.select("title", "_seq"), state, notes)
 
 
 def merged_silver_books(wh: Warehouse) -> DataFrame:
-    """The stored silver books as of the last committed merge."""
-    batches = [r["batch"] for r in BooksMergeLog(wh).records()]
-    return _committed(wh, wh.path("silver", "books_merged"), batches, SILVER_BOOKS_SCHEMA)
+    """The stored silver books."""
+    return wh.read("silver", "books", SILVER_BOOKS_SCHEMA)
 
 
 def merge_silver_books(wh: Warehouse, books_raw: DataFrame, max_loads: int | None = None,
                        fail_before_commit: bool = False) -> int:
-    """Merge up to ``max_loads`` unmerged bronze loads into silver books.
+    """Merge up to ``max_loads`` bronze loads (``ingestion_date``) that no earlier run merged into silver books.
 
-    Returns the number of loads merged (0 when up to date).  ``fail_before_commit``
-    stops the run after writing and before recording progress, as a crash would.
+    Returns the number of loads merged (0 when up to date).
     """
-    log = BooksMergeLog(wh)
-    done = log.records()
-    last = max((r["last_load"] for r in done), default=None)
+    last = wh.files("state", "book_firsts").current().notes.get("last_load")
     # Load times are kept as microseconds since 1970, which no time zone can shift.
     load = F.unix_micros("ingestion_date")
     pending = books_raw.select(load.alias("load")).distinct()
@@ -85,57 +62,67 @@ def merge_silver_books(wh: Warehouse, books_raw: DataFrame, max_loads: int | Non
     loads, upto = pending.agg(F.count("*"), F.max("load")).first()
     if not loads:
         return 0
-    batch_name = f"merge-{upto:020d}"
     rows = books_raw.filter(F.col("ingestion_date") <= F.timestamp_micros(F.lit(upto)))
     if last is not None:
         rows = rows.filter(F.col("ingestion_date") > F.timestamp_micros(F.lit(last)))
-
-    seen_path = f"{wh.root}/state/silver_books_merge/seen_titles"
-    seen = _committed(wh, seen_path, [r["batch"] for r in done], "title string")
-    first = keep_first(rows.select(*silver.BOOKS_COLUMNS), ["title"])
-    new_first = first.join(seen, first["title"].eqNullSafe(seen["title"]), "left_anti")
-    new_first.select("title").write.mode("overwrite").parquet(f"{seen_path}/{batch_name}")
-    new_first = wh.spark.read.parquet(f"{seen_path}/{batch_name}")  # titles only, for the next step
-    staged = first.join(new_first, first["title"].eqNullSafe(new_first["title"]), "left_semi")
-    silver.clean_first_books(staged).write.mode("overwrite").parquet(f"{wh.path('silver', 'books_merged')}/{batch_name}")
-    if fail_before_commit:
-        raise RuntimeError(f"stopped before committing {batch_name}")
-    log.commit(batch_name, upto)
+    take_in_books(wh, rows, {"last_load": upto}, fail_before_commit)
     return loads
 
 
+def stream_silver_books(wh: Warehouse, books: DataFrame, checkpoint: str) -> DataFrame:
+    """Take in every bronze row available in the stream, batch by batch, and return the stored silver books."""
+    query = (books.writeStream.foreachBatch(lambda batch, _: take_in_books(wh, batch)).option("checkpointLocation", checkpoint)
+             .queryName("silver_books").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return merged_silver_books(wh)
+
+
+# ------------------------------------------------------------------ withdrawn loads
+def _utc(time: str) -> Column:
+    return F.lit(f"{time}Z").cast("timestamp")
+
+
+def withdraw_book_loads(wh: Warehouse, since: str = "2024-06-01 00:00:00", until: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Take the bronze book rows loaded at or after ``since`` and before ``until`` (UTC) out of bronze and silver.
+
+    Returns the rows that silver loses ('removed') and those it gains ('added'), as the first row of their title is gone.
+    The withdrawn rows go to ``quarantine/withdrawn_books`` first and leave bronze last; a run that was stopped is run
+    again.  Silver books are built first if no earlier run stored them.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    bronze, chosen = wh.files("bronze", "books_raw").current(), (F.col("ingestion_date") >= _utc(since)) & (F.col("ingestion_date") < _utc(until))
+    rows = wh.read("bronze", "books_raw", version=bronze)
+    if not wh.exists("silver", "books"):
+        wh.overwrite("silver", "books", silver.silver_books(rows))
+    withdrawn = rows.filter(chosen)
+    wh.merge("quarantine", "withdrawn_books", "_seq", withdrawn, withdrawn, wh.files("quarantine", "withdrawn_books").current())
+    gone = wh.read("quarantine", "withdrawn_books", BOOKS_RAW).filter(chosen)
+
+    shown = wh.files("silver", "books").current()
+    before = wh.read("silver", "books", SILVER_BOOKS_SCHEMA, shown)
+    titles = gone.filter("title is not null").select("title").distinct()
+    first = keep_first(rows.filter(~chosen).join(titles, "title", "left_semi").select(*silver.BOOKS_COLUMNS), ["title"])
+    removed = before.join(gone.select("_seq"), "_seq", "left_semi").withColumn("change", F.lit("removed"))
+    added = silver.clean_first_books(first).join(before.select("_seq"), "_seq", "left_anti").withColumn("change", F.lit("added"))
+    changes = removed.unionByName(added).checkpoint()
+    wh.merge("silver", "books", "_seq", changes, changes.filter("change = 'added'").drop("change"), shown)
+    state = wh.files("state", "book_firsts").current()
+    if state.number:
+        firsts = first.select("title", "_seq")
+        wh.merge("state", "book_firsts", "_seq", gone.select("_seq").unionByName(firsts.select("_seq")), firsts, state)
+    wh.merge("bronze", "books_raw", "_seq", gone, rows.limit(0), bronze)
+    return changes.select("_seq", "change", "title", "price", "category", "ingestion_date")
+
+
 # ------------------------------------------------------------------ book dimension
-DIM_BOOKS_KEYED = "book_key bigint, title string, category string, price decimal(18,2), in_current boolean"
-
-
-def upsert_dim_books(earlier: DataFrame, current_silver_books: DataFrame) -> DataFrame:
-    """Merge the members of the current silver books into an earlier book
-    dimension: earlier members keep their keys, new members get keys after
-    the earlier largest key in (title, category, price) order, and
-    ``in_current`` tells whether a member is still present."""
-    members = current_silver_books.select("title", "category", "price").distinct()
-    keys = ["title", "category", "price"]
-    on = [earlier[k].eqNullSafe(members[k]) for k in keys]
-    cond = on[0] & on[1] & on[2]
-    kept = (earlier.join(members.withColumn("_present", F.lit(True)).alias("m"), cond, "left")
-            .select(earlier["book_key"], earlier["title"], earlier["category"], earlier["price"],
-                    F.coalesce(F.col("m._present"), F.lit(False)).alias("in_current")))
-    new = members.join(earlier, cond, "left_anti")
-    top = earlier.select(F.coalesce(F.max("book_key"), F.lit(0)).cast("long")).scalar()
-    numbered = dense_keys(new, [F.col(k).asc_nulls_last() for k in keys], "book_key")
-    added = numbered.select((F.col("book_key") + top).alias("book_key"), *keys, F.lit(True).alias("in_current"))
-    return kept.unionByName(added)
-
-
-def upsert_dim_books_job(wh: Warehouse, books_raw: DataFrame, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Merge the whole table into the stored book dimension, in place, and return it.
-
-    Without a stored one, it is first built from the loads before ``cutoff`` (UTC).
+def upsert_dim_books(wh: Warehouse, books_raw: DataFrame, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Merge the members of ``books_raw`` into the stored book dimension and return every member it ever had.
+
+    Earlier members keep their keys, new ones get those after the largest; ``in_current`` tells whether a member still
+    belongs to the books.  Without stored keys, they are first given to the loads before ``cutoff`` (UTC).
     """
-    if not wh.exists("gold", "dim_books"):
-        before = books_raw.filter(F.col("ingestion_date") < F.lit(f"{cutoff}Z").cast("timestamp"))
-        wh.overwrite("gold", "dim_books", gold.dim_books(silver.silver_books(before)))
-    earlier = wh.read("gold", "dim_books").select("book_key", "title", "category", "price")
-    merged = upsert_dim_books(earlier, silver.silver_books(books_raw))
-    wh.overwrite("gold", "dim_books", merged)
-    return wh.read("gold", "dim_books")
+    if not wh.exists("keys", "dim_books"):
+        star.store_dimension(wh, "dim_books", silver.silver_books(books_raw.filter(F.col("ingestion_date") < _utc(cutoff))))
+    current = star.store_dimension(wh, "dim_books", silver.silver_books(books_raw)).select(F.col("book_key").alias("_key"))
+    keys = wh.read("keys", "dim_books", star.SCHEMAS["dim_books"])
+    return keys.join(current, F.col("book_key") == F.col("_key"), "left").select(keys["*"], F.col("_key").isNotNull().alias("in_current"))

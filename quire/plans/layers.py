@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.operators.numbering import global_positions
-from quire.plans import extract, gold, silver
+from quire.plans import extract, gold, silver, star
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse
-from quire.sources.workbooks import WORKBOOK_ROWS, workbook_partner_rows
+from quire.sources.workbooks import WORKBOOK_ROWS, extra_cells, unreadable_workbooks, workbook_partner_rows
 
 PARTNER_SOURCE = "partner_workbook"
 # Snapshot timestamps keep microseconds so that a load read back is unchanged.
@@ -60,26 +60,40 @@ def load_time(at: dt.datetime | str | None = None) -> dt.datetime:
 
 # ------------------------------------------------------------------ bronze sinks
 def write_snapshot(wh: Warehouse, name: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Overwrite ``<root>/snapshots/<name>/<name>_raw`` with this load's rows as
+    """Replace the snapshot ``<root>/snapshots/<name>/<name>_raw`` by this load's rows as
     JSON lines (NULL fields kept) and return them read back with ``schema``."""
-    path = f"{wh.root}/snapshots/{name}/{name}_raw"
-    (rows.write.mode("overwrite").option("ignoreNullFields", "false")
-     .option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(path))
-    return wh.spark.read.schema(schema).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(path)
+    replace_snapshot(wh, name, rows)
+    return read_snapshot(wh, name, schema)
 
 
-def append_bronze(wh: Warehouse, table: str, rows: DataFrame, order: list[str], write_id: str) -> int:
+def replace_snapshot(wh: Warehouse, name: str, rows: DataFrame) -> None:
+    """Make ``rows``, which may come from the old snapshot, the new one."""
+    files = wh.files(f"snapshots/{name}", f"{name}_raw")
+    base = files.current()
+    files.commit(base, {"load": files.write(rows, "load", "json", ignoreNullFields="false", timestampFormat=SNAPSHOT_TIME_FORMAT)})
+
+
+def read_snapshot(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of the last load as its snapshot has them."""
+    files = wh.files(f"snapshots/{name}", f"{name}_raw")
+    paths = files.paths(files.current())
+    if not paths:
+        return wh.spark.createDataFrame([], schema)
+    return wh.spark.read.schema(schema).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(paths)
+
+
+def append_bronze(wh: Warehouse, table: str, rows: DataFrame, order: list[str], write_id: str) -> None:
     """Append ``rows`` to a bronze table with new ``_seq`` values after its
-    largest one, numbered in ``order``, as the sub-folder ``write_id`` (a retry
-    of the same load replaces it).  Returns the number of rows appended."""
+    largest one, numbered in ``order``, as the part ``write_id`` (a retry of the
+    same load replaces it).  Of two loads at the same time, one fails without a change."""
     schema = BRONZE_SCHEMAS[table]
-    current = wh.read("bronze", table).agg(F.max("_seq")).first()[0]
+    base_version = wh.files("bronze", table).current()
+    current = wh.read("bronze", table, version=base_version).agg(F.max("_seq")).first()[0]
     base = -1 if current is None else int(current)
     numbered = global_positions(rows, [F.col(c).asc() for c in order])
     out = numbered.withColumn("_seq", F.col("_gpos") + F.lit(base + 1))
     out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    target = wh.append("bronze", table, out, write_id)
-    return wh.spark.read.parquet(target).count()
+    wh.append("bronze", table, out, write_id, base_version)
 
 
 # ------------------------------------------------------------------ bronze loads
@@ -116,15 +130,29 @@ def load_bronze_geocodes(wh: Warehouse, geocoder_replies: DataFrame, at=None) ->
 
 
 def load_bronze_partners(wh: Warehouse, partner_workbooks: DataFrame, at=None) -> DataFrame:
-    """First-sheet rows of every workbook, parsed in parallel, stamped and appended."""
+    """First-sheet rows of every workbook, parsed in parallel, stamped and appended; unreadable files go to
+    ``quarantine/partner_workbooks``."""
     wh.ensure_layers()
     parsed = workbook_partner_rows(partner_workbooks).select(
         "*", F.lit(f"{load_time(at)}Z").cast("timestamp").alias("ingestion_date"), F.lit(PARTNER_SOURCE).alias("source"))
     rows = write_snapshot(wh, "partners", parsed, PARTNER_LOAD)
     append_bronze(wh, "librairies_raw", rows, ["file_id", "row_no"], write_id=_load_id("partners", at))
+    wh.overwrite("quarantine", "partner_workbooks", unreadable_workbooks(partner_workbooks))
     return rows
 
 
+def load_bronze_partner_extras(wh: Warehouse, partner_workbooks: DataFrame, at=None) -> DataFrame:
+    """Append what workbooks hold in columns beyond the known ones to ``bronze/partner_extras``, one row for each cell.
+
+    Unreadable files go to ``quarantine/partner_workbooks``; all others are loaded.
+    """
+    stamped = extra_cells(partner_workbooks).select(
+        "*", F.lit(f"{load_time(at)}Z").cast("timestamp").alias("ingestion_date"), F.lit(PARTNER_SOURCE).alias("source"))
+    path = wh.append("bronze", "partner_extras", stamped, _load_id("partner-extras", at))
+    wh.overwrite("quarantine", "partner_workbooks", unreadable_workbooks(partner_workbooks))
+    return wh.spark.read.parquet(path).drop("ingestion_date", "source")
+
+
 def _load_id(source: str, at) -> str:
     return f"load-{source}-{load_time(at).strftime('%Y%m%dT%H%M%S%f')}"
 
@@ -187,48 +215,29 @@ def _usable(wh: Warehouse, layer: str, table: str) -> bool:
 def refresh_gold(wh: Warehouse, purchase_lines: DataFrame | None, as_of=None) -> DataFrame:
     """Rebuild dimensions, then facts from the dimensions as written.
 
-    A table whose input is empty or missing is skipped and keeps any older
-    contents; it is reported with ``skipped`` true and a NULL ``row_count``.
+    Members keep the keys of earlier runs.  A table whose input is empty or
+    missing is skipped and keeps any older contents; it is reported with
+    ``skipped`` true and a NULL ``row_count``.
     """
     report = []
 
-    def build(table: str, ready: bool, make) -> None:
-        if not ready:
-            report.append((table, None, True))
-            return
-        wh.overwrite("gold", table, make())
-        report.append((table, wh.count_rows("gold", table), False))
-
-    s = partial(wh.read, "silver")
-    g = partial(wh.read, "gold")
-    build("dim_books", _usable(wh, "silver", "books"), lambda: gold.dim_books(s("books")))
-    build("dim_authors", _usable(wh, "silver", "quotes"), lambda: gold.dim_authors(s("quotes")))
-    build("dim_geo", _usable(wh, "silver", "librairies_geo"), lambda: gold.dim_geo(s("librairies_geo")))
-    build("dim_products", _usable(wh, "silver", "products_clean"), lambda: gold.dim_products(s("products_clean")))
+    def build(table: str, ready: bool, write) -> None:
+        if ready:
+            write(table)
+        report.append((table, wh.count_rows("gold", table) if ready else None, not ready))
+
+    g = lambda table: wh.read("gold", table, star.SCHEMAS[table])
+    for table, source in (("dim_books", "books"), ("dim_authors", "quotes"), ("dim_geo", "librairies_geo"), ("dim_products", "products_clean")):
+        build(table, _usable(wh, "silver", source), lambda t: star.store_dimension(wh, t, wh.read("silver", source)))
     build("fact_sales_books", _usable(wh, "gold", "dim_books") and _usable(wh, "gold", "dim_authors"),
-          lambda: gold.fact_sales_books(g("dim_books"), g("dim_authors"), as_of=as_of))
+          lambda t: wh.overwrite("gold", t, gold.fact_sales_books(g("dim_books"), g("dim_authors"), as_of=as_of)))
     build("fact_sales_products", _usable(wh, "gold", "dim_products"),
-          lambda: gold.fact_sales_products(g("dim_products"), as_of=as_of))
-    lines_ready = purchase_lines is not None and not purchase_lines.isEmpty()
-    build("fact_sales", lines_ready, lambda: gold.fact_sales(
-        purchase_lines, _dim_or_empty(wh, "dim_books"), _dim_or_empty(wh, "dim_authors"),
-        _dim_or_empty(wh, "dim_geo")))
+          lambda t: wh.overwrite("gold", t, gold.fact_sales_products(g("dim_products"), as_of=as_of)))
+    build("fact_sales", purchase_lines is not None and not purchase_lines.isEmpty(),
+          lambda t: wh.overwrite("gold", t, gold.fact_sales(purchase_lines, g("dim_books"), g("dim_authors"), g("dim_geo"))))
     return wh.spark.createDataFrame(report, "table_name string, row_count bigint, skipped boolean")
 
 
-_DIM_SCHEMAS = {
-    "dim_books": "book_key bigint, title string, category string, price decimal(18,2)",
-    "dim_authors": "author_key bigint, author_name string",
-    "dim_geo": "geo_key bigint, city string, postal_code string",
-}
-
-
-def _dim_or_empty(wh: Warehouse, table: str) -> DataFrame:
-    if wh.exists("gold", table):
-        return wh.read("gold", table)
-    return wh.spark.createDataFrame([], _DIM_SCHEMAS[table])
-
-
 # ------------------------------------------------------------------ all layers
 def run_all_layers(wh: Warehouse, crawl_pages: DataFrame, geocoder_replies: DataFrame,
                    partner_workbooks: DataFrame, purchase_lines: DataFrame, cfg: SilverConfig,

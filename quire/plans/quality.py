@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.dates import parse_date
 from quire.functions.privacy import pseudonym
 from quire.functions.text import money_sum, strip_ws
-from quire.plans.silver import book_price
-from quire.sources.tables import BRONZE_NATURAL_KEYS
+from quire.operators.dedup import first_flags
+from quire.plans.silver import book_price, book_reason
+from quire.sources.tables import BRONZE_NATURAL_KEYS, Warehouse
 
 
 # ------------------------------------------------------------------ bronze loads
@@ -203,3 +205,36 @@ def product_price_by_category(silver_products: DataFrame) -> DataFrame:
         F.countDistinct("product_name").alias("products"), F.count(F.lit(1)).alias("silver_rows"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.avg(F.col("price").cast("double")).alias("avg_price"))
+
+
+# ------------------------------------------------------------------ silver refresh
+def dropped_rows(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
+    """For each silver table the bronze table behind it and the bronze rows that it loses, whole, with the reason."""
+    books, quotes, products = (wh.read("bronze", table) for table in ("books_raw", "quotes_raw", "ecommerce_raw"))
+    missing = F.when(F.col("product_name").isNull(), "missing_name").when(F.col("price").isNull(), "missing_price")
+    valid = first_flags(products.filter(missing.isNull()), ["product_name", "category", "price"])
+    repeated = valid.filter("not _is_first").drop("_is_first").withColumn("reason", F.lit("duplicate_product"))
+    lost = {
+        "books": ("books_raw", first_flags(books, ["title"]).withColumn("reason", book_reason()).drop("_is_first")),
+        "quotes": ("quotes_raw", first_flags(quotes, ["quote"]).withColumn("reason", F.when(~F.col("_is_first"), "duplicate_quote")).drop("_is_first")),
+        "products_clean": ("ecommerce_raw", products.withColumn("reason", missing).filter("reason is not null").unionByName(repeated)),
+    }
+    return {table: (source, rows.filter("reason is not null")) for table, (source, rows) in lost.items()}
+
+
+def silver_quality_report(wh: Warehouse) -> DataFrame:
+    """What became of the bronze rows of each silver table: table_name, outcome, row_count and share of the bronze rows.
+
+    Dropped rows are written to ``quarantine/silver_<table>`` with their reason and counted there; all others are kept.
+    """
+    counts = []
+    for table, (source, rows) in dropped_rows(wh).items():
+        wh.overwrite("quarantine", f"silver_{table}", rows)
+        reasons = [tuple(r) for r in wh.read("quarantine", f"silver_{table}").groupBy("reason").count().collect()]
+        total = wh.count_rows("bronze", source)
+        counts += [(table, *found, total) for found in [("kept", total - sum(n for _, n in reasons)), *reasons]]
+    dates = wh.read("bronze", "librairies_raw").select("date_partenariat")
+    total, undated = dates.agg(F.count("*"), F.count_if(F.col("date_partenariat").isNotNull() & parse_date("date_partenariat").isNull())).first()
+    counts += [("librairies_clean", "kept", total - undated, total), ("librairies_clean", "kept_without_date", undated, total)]
+    rows = [(table, outcome, n, n / total) for table, outcome, n, total in counts if n]
+    return wh.spark.createDataFrame(rows, "table_name string, outcome string, row_count bigint, share double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import money_sum
 from quire.operators.numbering import global_rank
 from quire.operators.topk import top_k
+from quire.plans import star
 from quire.plans.sales import DUCK_SALES, sales_lines
 from quire.sources.tables import Warehouse
 
@@ -149,6 +150,6 @@ SELECT 'total', NULL, NULL, sum(quantity), sum(sales_amount) FROM gold.fact_sale
 
 def gold_sql_reports(wh: Warehouse) -> DataFrame:
     """Quantity, revenue and revenue rank per book and author, book, category, product and source, and in total."""
-    wh.open_to_sql()
+    wh.open_to_sql({f"gold.{table}": schema for table, schema in star.SCHEMAS.items()})
     rows = wh.spark.sql(GOLD_REPORTS_SQL).withColumn("amount", F.col("amount").cast("decimal(38,2)"))
     return global_rank(rows, "amount", "sales_rank", tiebreak=[F.col("item"), F.col("author_name")], within="report")

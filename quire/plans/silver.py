@@ -9,7 +9,7 @@ with the smallest ``_seq`` (arrival order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.dates import parse_date
@@ -52,7 +52,7 @@ WITH first AS (
   SELECT * FROM books_raw QUALIFY row_number() OVER (PARTITION BY title ORDER BY _seq) = 1),
 priced AS (
   SELECT *, CASE WHEN regexp_full_match(replace(replace(replace(price, '£', ''), '$', ''), '€', ''),
-                                         '[+-]?[0-9]+(\.[0-9]+)?')
+                                         '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
             THEN CAST(replace(replace(replace(price, '£', ''), '$', ''), '€', '') AS DECIMAL(18,2)) END AS p
   FROM first WHERE title IS NOT NULL AND price IS NOT NULL)
 SELECT _seq, regexp_replace(title, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS title,
@@ -60,14 +60,18 @@ SELECT _seq, regexp_replace(title, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\
 FROM priced WHERE p IS NOT NULL"""
 
 
+def book_reason() -> Column:
+    """Why silver drops a book row flagged by ``first_flags``: the first reason in silver's step order; NULL if it stays."""
+    return (F.when(~F.col("_is_first"), "duplicate_title")
+            .when(F.col("title").isNull(), "missing_title")
+            .when(F.col("price").isNull(), "missing_price")
+            .when(book_price().isNull(), "bad_price"))
+
+
 def silver_books_rejects(books_raw: DataFrame) -> DataFrame:
     """Bronze book rows that silver drops, with the first reason in silver's step order."""
     flagged = first_flags(books_raw.select("_seq", "title", "price"), ["title"])
-    reason = (F.when(~F.col("_is_first"), "duplicate_title")
-              .when(F.col("title").isNull(), "missing_title")
-              .when(F.col("price").isNull(), "missing_price")
-              .when(book_price().isNull(), "bad_price"))
-    return (flagged.select("_seq", reason.alias("reason"), F.col("title").alias("raw_title"),
+    return (flagged.select("_seq", book_reason().alias("reason"), F.col("title").alias("raw_title"),
                            F.col("price").alias("raw_price"))
             .filter(F.col("reason").isNotNull()))
 
@@ -80,7 +84,7 @@ r AS (
       WHEN title IS NULL THEN 'missing_title'
       WHEN price IS NULL THEN 'missing_price'
       WHEN NOT regexp_full_match(replace(replace(replace(price, '£', ''), '$', ''), '€', ''),
-                                 '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_price' END AS reason,
+                                 '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_price' END AS reason,
     title AS raw_title, price AS raw_price
   FROM f)
 SELECT * FROM r WHERE reason IS NOT NULL"""

@@ -57,17 +57,14 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, table: s
 class BronzeBatchWriter:
     """``foreachBatch`` sink appending a micro-batch to a bronze table, idempotently.
 
-    The load rows (with their source keys) go to ``<root>/streams/<name>/rows``
+    The load rows (with their source keys) go to the table ``streams/<name>_rows``
     and the bronze rows, with ``_seq`` after the table's largest value, to the
-    bronze table; both in folders named after the batch id.
+    bronze table; both as parts named after the batch id.
     """
 
     def __init__(self, wh: Warehouse, name: str, table: str, order: list[str]):
         self.wh, self.name, self.table, self.order = wh, name, table, order
 
-    def rows_path(self) -> str:
-        return f"{self.wh.root}/streams/{self.name}/rows"
-
     def _seq_base(self, batch_id: int) -> int:
         """The recorded ``_seq`` base of a batch, or a new one recorded now."""
         spark = self.wh.spark
@@ -84,9 +81,7 @@ class BronzeBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"batch-{batch_id:012d}"
-        rows_target = f"{self.rows_path()}/{folder}"
-        batch.write.mode("overwrite").parquet(rows_target)
-        rows = self.wh.spark.read.parquet(rows_target)
+        rows = self.wh.spark.read.parquet(self.wh.append("streams", f"{self.name}_rows", batch, folder))
         if rows.isEmpty():
             return
         base = self._seq_base(batch_id)
@@ -104,10 +99,7 @@ def _run(stream: DataFrame, writer, checkpoint: str, query_name: str) -> None:
 
 
 def _stream_rows(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
-    path = f"{wh.root}/streams/{name}/rows"
-    if not wh._has_data_files(path):
-        return wh.spark.createDataFrame([], schema)
-    return wh.spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(path)
+    return wh.read("streams", f"{name}_rows", schema)
 
 
 # ------------------------------------------------------------------ books
@@ -139,7 +131,7 @@ class GeocodeBatchWriter(BronzeBatchWriter):
 def stream_load_bronze_geocodes(wh: Warehouse, replies: DataFrame, checkpoint: str) -> DataFrame:
     """Run the geocode load over every reply available in the stream; return all loaded rows."""
     wh.ensure_layers()
-    fields = extract._geocode_fields(replies.select("request_id", "address", "status", "body"))
+    fields = extract.geocode_fields(replies.select("request_id", "address", "status", "body"))
     staged = fields.select("*", F.current_timestamp().alias("ingestion_date"))
     _run(staged, GeocodeBatchWriter(wh, "geocodes", "geocoding_raw", ["request_id"]), checkpoint, "bronze_geocodes")
     return _stream_rows(wh, "geocodes", GEOCODE_LOAD)

@@ -1,16 +1,12 @@
 """Continuous sales feeds: the book sales fact and daily revenue.
 
-Sales lines arrive as files.  A line delivered again, however late, is
-dropped by ``dropDuplicates('line_id')``; its state lives in the state store
-(RocksDB when the session does not choose another provider), partitioned by
-line id, and is checkpointed, so restarts neither lose nor repeat a line.
-No watermark bounds that state: lines may arrive in any order, and only the
-full set of seen ids makes the drop exact.
-
-The deduplicated lines are written once by a file sink (exactly-once through
-its commit log).  The fact joins them to the dimensions as a stream-static
-join; daily revenue aggregates them in complete mode, one row per day, and
-each micro-batch writes the whole table as a new snapshot folder.
+Sales lines arrive as files, some of them again much later.  The fact leaves out lines that it already holds.  Daily
+revenue drops copies by ``dropDuplicates('line_id')``, whose state lives in the state store (RocksDB when the session
+does not choose another provider) and is checkpointed, so restarts neither lose nor repeat a line.  No watermark bounds
+that state: lines may arrive in any order, and only the full set of seen ids makes the drop exact.
+
+The deduplicated lines are written once by a file sink (exactly-once through its commit log) and aggregated in complete
+mode, one row per day; each micro-batch writes the whole table as a new snapshot folder.
 """
 
 from __future__ import annotations
@@ -20,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.text import line_amount, money_sum, utc_date
-from quire.plans import gold
+from quire.plans import gold, star
+from quire.session import stored
+from quire.sources.tables import Warehouse
+from quire.sources.versions import Version
 
 PURCHASE_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("receipt_id", T.LongType()),
@@ -53,15 +52,27 @@ def _start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str):
             .outputMode("append").queryName(name).trigger(availableNow=True).start())
 
 
-def stream_fact_sales(lines: DataFrame, dim_books: DataFrame, dim_authors: DataFrame, dim_geo: DataFrame,
-                      fact_path: str, checkpoint: str) -> DataFrame:
-    """Append fact rows for every line not seen before to ``fact_path``; returns
-    the stored fact (read back through the sink's commit log)."""
-    spark = lines.sparkSession
-    use_rocksdb_state(spark)
-    fact = gold.fact_sales(lines_once(lines), dim_books, dim_authors, dim_geo, deduplicate=False)
-    _start_file_sink(fact, fact_path, checkpoint, "fact_sales_stream").awaitTermination()
-    return spark.read.parquet(fact_path)
+def stream_fact_sales(wh: Warehouse, lines: DataFrame, dims: dict[str, DataFrame], checkpoint: str) -> DataFrame:
+    """Append fact rows for every line not stored before to ``gold/fact_sales`` and return the stored fact.
+
+    The stored fact itself tells which lines are known: a copy has the sale date of its first delivery, so each batch is
+    compared with the stored lines of its own dates only.  No state grows with the stream, and a copy of any age is found.
+    A batch that is run again replaces its own rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = f"stream-{batch_id:012d}"
+        base = wh.files("gold", "fact_sales").current()
+        others = Version(base.number, {name: folder for name, folder in base.parts.items() if name != part})
+        fact = stored(gold.fact_sales(batch, *dims.values()))
+        dates = [row.sales_date for row in fact.select("sales_date").distinct().collect()]  # as many as days
+        known = wh.read("gold", "fact_sales", star.SCHEMAS["fact_sales"], others).filter(F.col("sales_date").isin(dates)).select("line_id")
+        wh.append("gold", "fact_sales", fact.join(known, "line_id", "left_anti").sortWithinPartitions("sales_date"), part, base)
+
+    query = (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .queryName("fact_sales_stream").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return wh.read("gold", "fact_sales", star.SCHEMAS["fact_sales"])
 
 
 def stream_daily_revenue(lines: DataFrame, lines_path: str, daily_path: str, checkpoints: str) -> DataFrame:
@@ -73,8 +84,8 @@ def stream_daily_revenue(lines: DataFrame, lines_path: str, daily_path: str, che
     once = lines_once(lines).select("line_id", "quantity", "unit_price", "sold_at")
     _start_file_sink(once, lines_path, f"{checkpoints}/lines", "sales_lines_once").awaitTermination()
 
-    stored = spark.readStream.schema(once.schema).parquet(lines_path)
-    daily = (stored.groupBy(utc_date("sold_at").alias("sales_date"))
+    kept = spark.readStream.schema(once.schema).parquet(lines_path)
+    daily = (kept.groupBy(utc_date("sold_at").alias("sales_date"))
              .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
                   money_sum(line_amount("quantity", "unit_price")).alias("revenue")))
 

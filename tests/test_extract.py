@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import html_oracle as O
 from conftest import assert_same_rows
-from quire.plans import extract
+from quire.plans import extract, gold
 from quire.sources.tables import read_input
+from quire.streaming.bronze import CRAWL_PAGES_SCHEMA
 
 
 def _pages(path):
@@ -141,3 +143,25 @@ def test_references_quoted_brackets_and_upper_case_tags(spark):
             '&amp;lt;">A</A></H3><P class="price_color">&Acirc;&pound;9.00</P></ARTICLE>')
     rows = extract.extract_books(_page(spark, "books", page)).collect()
     assert [(r.title, r.price, r.rating) for r in rows] == [("A > B été &lt;", "£9.00", "One")]
+
+
+def test_nested_and_unquoted_markup(spark):
+    # Made-up pages: elements of one name inside each other, classes without quotes, a paragraph left open.
+    quote = """<div class=quote><span class=text>One <span class="x">two</span> three</span><small class='author'>A</small>
+        <div class=tags><a class=tag>t<a class="x"></a>u</a></div></div>"""
+    shop = """<div class=thumbnail><div class=caption><div><p class="price">$5</div><h4><a class=title href="/x/p/12">Pad</a></h4>
+        <p class=description>d</p></div></div>"""
+    rows = [(1, 1, "quotes", 1, "u", 200, None, quote), (2, 2, "shop", 1, "u", 200, None, shop)]
+    pages = spark.createDataFrame(rows, CRAWL_PAGES_SCHEMA)
+    assert [tuple(r)[2:5] for r in extract.extract_quotes(pages).collect()] == [("One two three", "A", "tu")]
+    assert [(r.product_name, r.price, r.category) for r in extract.extract_products(pages).collect()] == [("Pad", 5, "12")]
+    assert extract.select_usable_pages(pages).count() == 2
+
+
+def test_synthetic_fact_with_geography(spark):
+    dims = [spark.createDataFrame(rows, schema) for rows, schema in (
+        ([(1, D("2.00")), (2, D("3.00"))], "book_key long, price decimal(18,2)"), ([(1,), (2,)], "author_key long"), ([(1,), (2,), (3,)], "geo_key long"))]
+    fact = gold.fact_sales_books(dims[0], dims[1], limit=8, dim_geo=dims[2]).collect()
+    triples = [(b, a, g) for b in (1, 2) for a in (1, 2) for g in (1, 2, 3)]
+    assert sorted((r.book_key, r.author_key, r.geo_key) for r in fact) == triples[:8]
+    assert gold.fact_sales_books(dims[0], dims[1], dim_geo=dims[2].limit(0)).count() == 0

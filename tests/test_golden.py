@@ -99,10 +99,10 @@ def test_global_rank_matches_sql_rank(spark):
 
 def test_text_functions(spark):
     # Made-up values covering Unicode blanks and malformed prices.
-    df = spark.createDataFrame([("  a\tb  ",), ("12.345",), ("-1.5",), ("1e3",), ("NaN",), (".5",)], "s string")
+    df = spark.createDataFrame([("  a\tb  ",), ("12.345",), ("-1.5",), ("1e3",), ("NaN",), (".5",), ("12.",), (".",), ("1.2.3",)], "s string")
     rows = df.select(strip_ws("s").alias("w"), parse_money("s").alias("m")).collect()
     assert rows[0].w == "a\tb"
-    assert [r.m for r in rows[1:]] == [D("12.35"), D("-1.50"), None, None, None]
+    assert [r.m for r in rows[1:]] == [D("12.35"), D("-1.50"), None, None, D("0.50"), D("12.00"), None, None]
 
 
 def test_dates(spark):

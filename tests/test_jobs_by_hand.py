@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal as D
-from pathlib import Path
 
 import pytest
 
 from quire import jobs
 from quire.plans import quality
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse
+from quire.sources.versions import TableChanged
 from quire.streaming.sales import PURCHASE_LINES_SCHEMA
 
 ONE, TWO, THREE = (dt.datetime(2024, month, 1) for month in (1, 2, 3))
@@ -126,11 +126,20 @@ def test_stored_layers_serve_later_runs(spark, shop):
     assert spark.sql("select title from gold.dim_books where book_key = 3").first().title == "Bees"
 
 
-def test_rewriting_a_table_of_an_earlier_run_keeps_its_files(spark):
+def test_readers_and_writers_of_a_table(spark):
     root = tempfile.mkdtemp(prefix="layers-", dir="/tmp")
     Warehouse(spark, root).overwrite("gold", "t", spark.range(3))
     again = Warehouse(spark, root)
-    again.overwrite("gold", "t", spark.range(5))
-    assert again.count_rows("gold", "t") == 5
-    kept = [p for p in Path(root, "gold").iterdir() if "retired" in p.name]
-    assert len(kept) == 1 and spark.read.parquet(f"{kept[0]}/data").count() == 3
+    earlier, base = again.read("gold", "t"), again.files("gold", "t").current()
+    again.overwrite("gold", "t", again.read("gold", "t").unionByName(spark.range(5)))
+    assert again.count_rows("gold", "t") == 8 and earlier.count() == 3
+    assert [spark.read.parquet(path).count() for path in again.files("gold", "t").unused()] == [3]
+    # A writer that began before the last change fails and changes nothing; one that only adds rows doesn't.
+    with pytest.raises(TableChanged):
+        again.merge("gold", "t", "id", spark.range(3), spark.range(0), base)
+    assert again.count_rows("gold", "t") == 8
+    for _ in range(2):
+        again.append("gold", "t", spark.range(10, 12), "load")
+    assert again.count_rows("gold", "t") == 10
+    again.merge("gold", "t", "id", spark.range(4, 11), spark.range(20, 21), again.files("gold", "t").current())
+    assert sorted(r.id for r in again.read("gold", "t").collect()) == [0, 0, 1, 1, 2, 2, 3, 11, 20]

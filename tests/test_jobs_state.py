@@ -40,7 +40,7 @@ def test_upsert_keeps_earlier_keys(spark):
     path = folder("sf0.01")
     wh = _wh(spark)
     books = read_input(spark, path, "books_raw")
-    merged = incremental.upsert_dim_books_job(wh, books).collect()
+    merged = incremental.upsert_dim_books(wh, books).collect()
     earlier = {(r.title, r.category, r.price): r.book_key for r in
                jobs.gold.dim_books(silver.silver_books(books.filter("ingestion_date < '2025-01-01'"))).collect()}
     got = {(r.title, r.category, r.price): r.book_key for r in merged}
