@@ -51,21 +51,31 @@ def tokens(column: pa.Array) -> Iterator[Tokens]:
 
 
 class Table(NamedTuple):
-    """Values by ascending 64-bit key."""
+    """Values by ascending 64-bit hash; ``first`` tells where the hashes with each beginning start."""
 
     keys: np.ndarray
     values: np.ndarray
+    first: np.ndarray
+    shift: np.uint64
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
-        order = np.argsort(keys)
-        return cls(keys[order], np.asarray(values, float)[order])
+        order, bits = np.argsort(keys), max(4, len(keys).bit_length())
+        keys, shift = keys[order], np.uint64(64 - bits)
+        first = np.searchsorted(keys >> shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
+        return cls(keys, np.asarray(values, float)[order], first, shift)
 
     def find(self, keys: np.ndarray, default: float = 0.0) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), default)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], default)
+        found, open_ = np.full(len(keys), default), np.arange(len(keys))
+        begin = (keys >> self.shift).astype(np.int64)
+        at, end = self.first[begin], self.first[begin + 1]
+        while len(open_):
+            left = at < end
+            at, end, open_ = at[left], end[left], open_[left]
+            same = self.keys[at] == keys[open_]
+            found[open_[same]] = self.values[at[same]]
+            at, end, open_ = at[~same] + 1, end[~same], open_[~same]
+        return found
 
 
 class SuffixTree(NamedTuple):
@@ -118,7 +128,7 @@ def _run_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
         return np.concatenate(found, axis=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 3000):
             run, n = np.unique(runs(batch)[0], return_counts=True)
             yield pa.record_batch({"run": _signed(run), "count": n.astype(np.int64)})
 
@@ -126,9 +136,13 @@ def _run_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
     frequent = build(counted.select("run"), counted.count())
 
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        met = np.zeros(1 << 20, np.uint64)  # remembers one run of each remainder, so most come only once from each task
+        for batch in slices(batches, 3000):
             found = runs(batch)
-            found = found[:, frequent(found[0])]
+            slot = (found[0] % np.uint64(len(met))).astype(np.int64)
+            new = np.flatnonzero(met[slot] != found[0])
+            met[slot[new]] = found[0, new]
+            found = found[:, new[frequent(found[0, new])]]
             found = found[:, np.unique(found[0], return_index=True)[1]]
             yield pa.record_batch(list(map(_signed, found)), ["run", "context", "ending"])
 
