@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.words import words
+from quire.llm.words import slices, words
 from quire.session import ensure_checkpoint_dir
 
 END_ID, MAX_TOKENS = 1, 4096
 GROUP_PIECES = 20_000
-MOST_KNOWN_WORDS = 600_000
+# Distinct words that a process remembers, and how many of them the tokenizer gets at a time.
+MOST_KNOWN_WORDS, WORDS_AT_ONCE = 400_000, 4000
 
 
 class WordIds:
@@ -66,8 +67,9 @@ class WordIds:
                 self._forget()
             hashes, first, which = np.unique(part.hashes, return_index=True, return_inverse=True)
             new = np.flatnonzero(~self._knows(hashes))
-            if len(new):
-                self._learn(hashes[new], part.texts(first[new]))
+            for low in range(0, len(new), WORDS_AT_ONCE):
+                some = new[low:low + WORDS_AT_ONCE]
+                self._learn(hashes[some], part.texts(first[some]))
             at = np.searchsorted(self.keys, hashes)[which]
             ends = np.searchsorted(part.row, np.arange(1, part.rows + 1))
             begin, size = np.insert(self.begin[at].astype(np.int64), ends, 0), np.insert(self.size[at], ends, 1)
@@ -90,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.texts(batch.column(1)), strict=True):
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):

@@ -138,7 +138,11 @@ def words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarr
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches cut into smaller ones, to bound what a task derives from each at once."""
+    """The batches cut into smaller ones, to bound what a task derives from each at once.
+
+    Spark keeps the Python process for later tasks, so memory that this one no longer needs is given back at its end.
+    """
     for batch in batches:
         for low in range(0, len(batch), rows):
             yield batch.slice(low, rows)
+    pa.default_memory_pool().release_unused()
