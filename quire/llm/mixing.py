@@ -16,6 +16,7 @@ from quire.session import ensure_checkpoint_dir, new_run_root
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 256
 BUCKETS = 4096
+MOST_BROADCAST = 100_000
 ROW = "_mix_row"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -55,6 +56,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     return table.select("source", "source_size", F.least("cap", level * F.col("weight")).alias("target"))
 
 
+def small(sources: DataFrame) -> DataFrame:
+    """A table of one row for each source, marked for a broadcast only while it has few rows."""
+    return F.broadcast(sources) if sources.count() <= MOST_BROADCAST else sources
+
+
 def running_total(rows: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows, where ``bucket`` ascends with ``order``.
 
@@ -72,7 +78,7 @@ def running_total(rows: DataFrame, group: Sequence[str], bucket: Column, order:
 
 
 def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as slots of one block each: slot, source, block_no, words.
+    """The mix as slots of one block each: slot, source, rank, source_size, words.
 
     Slot i belongs to the source in whose share of the cumulated targets the point frac(i * golden ratio) falls, so
     every stretch of the mix holds each source close to its weight.  A source's slots are ranked and take its blocks
@@ -84,63 +90,77 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     shares = (targets.filter("target >= 1").withColumn("goal", F.round("target").cast("long"))
               .withColumn("high", F.sum("target").over(order) / F.sum("target").over(Window.partitionBy()))
               .withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
-              .withColumn("high", F.when(F.lead("source").over(order).isNull() & (F.row_number().over(order) == F.count("*").over(Window.partitionBy())), 2.0).otherwise(F.col("high")))
+              .withColumn("high", F.when(F.lead("goal").over(order).isNull(), 2.0).otherwise(F.col("high")))
               .select("source", "source_size", "goal", F.ceil(F.col("goal") / block).alias("needs"), "low", "high"))
-    slots = shares.agg(F.coalesce(F.sum("needs"), F.lit(0)).alias("n")).first()["n"]
+    slots, sources = shares.agg(F.coalesce(F.sum("needs"), F.lit(0)), F.count("*")).first()
+    # As many cells as sources part the range from 0 to 1, so a point is compared with the few shares in its cell.
+    cell = lambda at: F.least(F.floor(F.col(at) * sources), F.lit(max(sources, 1) - 1))
+    ranges = shares.select("source", "low", "high", F.explode(F.sequence(cell("low"), cell("high"))).alias("cell"))
     point = F.col("id") * F.lit(GOLDEN)
-    points = spark.range(slots).select(F.col("id").alias("slot"), (point - F.floor(point)).alias("at"), F.lit(1).alias("one"))
-    dealt = points.join(F.broadcast(shares.select("source", "low", "high")), (F.col("at") >= F.col("low")) & (F.col("at") < F.col("high"))).select("slot", "source", "one")
+    points = spark.range(slots).select(F.col("id").alias("slot"), (point - F.floor(point)).alias("at"), F.lit(1).alias("one")).withColumn("cell", cell("at"))
+    dealt = points.join(small(ranges), "cell").filter("at >= low and at < high").select("slot", "source", "one")
     ranked = running_total(dealt, ["source"], F.floor(F.col("slot") / BUCKETS), ["slot"], "one", "rank").drop("one")
     have = dealt.groupBy("source").agg(F.count("*").alias("have")).alias("have")
     shares = shares.drop("low", "high").alias("shares")
     short = (shares.join(have, F.col("shares.source").eqNullSafe(F.col("have.source")), "left").withColumn("have", F.coalesce("have", F.lit(0))).filter("have < needs")
-             .select(F.lit(None).cast("long").alias("slot"), "shares.source", F.explode(F.sequence("have", F.col("needs") - 1)).alias("rank")))
+             .select("shares.source", F.explode(F.sequence("have", F.col("needs") - 1)).alias("rank")).select((F.col("rank") + slots).alias("slot"), "source", "rank"))
     every = ranked.select("slot", "source", "rank").unionByName(short).alias("slots")
     words = F.least(F.lit(block), F.col("goal") - F.col("rank") * block)
-    return (every.join(F.broadcast(shares), F.col("slots.source").eqNullSafe(F.col("shares.source"))).filter("rank < needs")
+    return (every.join(small(shares).alias("shares"), F.col("slots.source").eqNullSafe(F.col("shares.source"))).filter("rank < needs")
             .select("slot", "slots.source", "rank", "source_size", words.alias("words")))
 
 
-def _taken(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, block: int = BLOCK_WORDS) -> DataFrame:
-    """What ``mixed`` returns, with the row of each document: doc_id may repeat or be null."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    sizes = document_sizes(docs).checkpoint()
-    targets = source_targets(sizes, weights, share, most).checkpoint()
+def spans(sizes: DataFrame, targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """What the slots take of each row: row, size, lap, slot, words.
+
+    The documents of a source follow one another in an order fixed by their hash.  Its slots read that stream of words
+    block by block, and once more from its start after its end: ``lap`` counts these passes.  A row comes once for each
+    pass that reaches it, with the first slot that reads it and the number of its first words that are taken.
+    """
     key = F.xxhash64(F.lit("order of the mix"), "doc_id")
     placed = running_total(sizes.withColumn("key", key), ["source"], F.shiftrightunsigned("key", 52), ["key", "doc_id", "row"], "size", "start")
-    # The stream of a source repeats after source_size words: a slot covers [rank * block, + words) of it, and the part
-    # beyond the stream's end lies at the start of the next pass.
-    used = (schedule(targets, block).select("source", "source_size", (F.col("rank") * block).alias("from"), (F.col("rank") * block + F.col("words")).alias("to"))
+    # A slot covers [rank * block, + words) of the endless stream; the part beyond a pass's end lies at the start of the next.
+    used = (schedule(targets, block).select("slot", "source", "source_size", (F.col("rank") * block).alias("from"), (F.col("rank") * block + F.col("words")).alias("to"))
             .withColumn("lap", F.explode(F.sequence(F.floor(F.col("from") / F.col("source_size")), F.floor((F.col("to") - 1) / F.col("source_size")))))
-            .select("source", (F.greatest("from", F.col("lap") * F.col("source_size")) - F.col("lap") * F.col("source_size")).alias("from"),
+            .select("slot", "source", "lap", (F.greatest("from", F.col("lap") * F.col("source_size")) - F.col("lap") * F.col("source_size")).alias("from"),
                     (F.least("to", (F.col("lap") + 1) * F.col("source_size")) - F.col("lap") * F.col("source_size")).alias("to"))
             .withColumn("cell", F.explode(F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block)))).alias("used"))
-    parts = (placed.filter("size > 0").select("row", "source", "start", (F.col("start") + F.col("size")).alias("end"))
+    parts = (placed.filter("size > 0").select("row", "source", "size", "start", (F.col("start") + F.col("size")).alias("end"))
              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))).alias("parts"))
     low = F.greatest("used.from", "parts.start", F.col("parts.cell") * block)
     high = F.least("used.to", "parts.end", (F.col("parts.cell") + 1) * block)
     same = F.col("parts.source").eqNullSafe(F.col("used.source")) & (F.col("parts.cell") == F.col("used.cell"))
-    taken = parts.join(used, same).groupBy("parts.row").agg(F.sum(F.greatest(high - low, F.lit(0))).alias("taken")).alias("taken")
-    sizes, targets = sizes.alias("sizes"), targets.alias("targets")
-    return (sizes.join(F.broadcast(targets), F.col("sizes.source").eqNullSafe(F.col("targets.source")))
-            .join(taken, F.col("sizes.row") == F.col("taken.row"), "left")
-            .select("sizes.row", "sizes.doc_id", "sizes.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
-
-def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, block: int = BLOCK_WORDS) -> DataFrame:
-    """What the mix takes of each document: doc_id, source, size, source_size, target, taken (words, repeats counted).
-
-    A source's documents follow one another in an order fixed by their hash, and its slots read that stream of words
-    block by block, from its start again after its end.  Null and empty texts have no words and give none; null is a
-    source of its own; an empty table gives no rows.
+    return parts.join(used, same).filter(high > low).groupBy("row", "size", "lap").agg(F.min("slot").alias("slot"), F.sum(high - low).alias("words"))
+
+
+def _measured(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> tuple[DataFrame, DataFrame]:
+    """Stored sizes of the documents and targets of their sources."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    sizes = document_sizes(docs).checkpoint()
+    return sizes, source_targets(sizes, weights, share, most).checkpoint()
+
+
+def mixed(docs: DataFrame, block: int = BLOCK_WORDS, **settings) -> DataFrame:
+    """What the mix takes of each document: doc_id, source, size, source_size, target, taken, slot.
+
+    ``taken`` counts words, with repeats, and ``slot`` is the document's first place in the mix, null if it has none.
+    Null and empty texts have no words and give none; null is a source of its own; rows that repeat a doc_id count each
+    for itself; an empty table gives no rows.  Settings are those of ``source_targets``.
     """
-    return _taken(docs.withColumn(ROW, F.monotonically_increasing_id()), weights, share, most, block).drop("row")
+    sizes, targets = _measured(docs.withColumn(ROW, F.monotonically_increasing_id()), **settings)
+    taken = spans(sizes, targets, block).groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
+    sizes, targets = sizes.alias("sizes"), small(targets).alias("targets")
+    return (sizes.join(targets, F.col("sizes.source").eqNullSafe(F.col("targets.source"))).join(taken, "row", "left")
+            .select("doc_id", "sizes.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slot"))
 
 
-def draw(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, with all their columns: each as often as the words taken fill it.
+def draw(docs: DataFrame, block: int = BLOCK_WORDS, **settings) -> DataFrame:
+    """The documents of the mix in the order of its slots, with all their columns.
 
-    Where they end within a document, its last copy has only its first words, so each source gives just its target.
-    The documents are stored with a row number first, as doc_id may repeat or be null.
+    A document comes once for each pass through its source that reaches it.  Where the words taken end within a document,
+    its last copy has only its first words, so each source gives just its target.  As slots alternate between the
+    sources by weight, so does every stretch of the result.  The documents are stored with a row number first, as doc_id
+    may repeat or be null.
     """
 
     @F.arrow_udf("string")
@@ -151,8 +171,7 @@ def draw(docs: DataFrame, **settings) -> DataFrame:
     spark, path = docs.sparkSession, new_run_root(docs.sparkSession, "mix")
     docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    taken = _taken(rows, **settings).filter("taken > 0").select(F.col("row").alias(ROW), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = rows.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size")))))
-    left = F.col("_taken") - F.col("_copy") * F.col("_size")
-    text = F.coalesce(beginning(F.when(left < F.col("_size"), F.col("text").cast("string")), left), F.col("text"))
-    return copies.withColumn("text", text).select(docs.columns)
+    taken = spans(*_measured(rows, **settings), block)
+    copies = rows.join(taken.select(F.col("row").alias(ROW), *(F.col(c).alias(f"_mix_{c}") for c in ("size", "lap", "slot", "words"))), ROW)
+    text = F.coalesce(beginning(F.when(F.col("_mix_words") < F.col("_mix_size"), F.col("text").cast("string")), F.col("_mix_words")), F.col("text"))
+    return copies.withColumn("text", text).orderBy("_mix_slot", "_mix_lap", ROW).select(docs.columns)

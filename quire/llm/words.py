@@ -7,6 +7,7 @@ share one with a probability of about 2**-64 for each pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -137,12 +138,18 @@ def words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarr
         first = last
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches cut into smaller ones, to bound what a task derives from each at once.
+def give_back() -> None:
+    """Return freed memory to the system: Spark keeps a task's Python process for later tasks, beside those of others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library keeps and offers it
+    if trim:
+        trim(0)
 
-    Spark keeps the Python process for later tasks, so memory that this one no longer needs is given back at its end.
-    """
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones, to bound what a task derives from each at once; gives memory back at the end."""
     for batch in batches:
         for low in range(0, len(batch), rows):
             yield batch.slice(low, rows)
-    pa.default_memory_pool().release_unused()
+        del batch
+    give_back()

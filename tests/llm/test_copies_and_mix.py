@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 from corpus import ODD, frame, prose, words
+from pyspark.sql import functions as F
 
 from quire.llm import exact_dedup, mixing, similar_texts
 
@@ -114,3 +115,41 @@ def test_draw_takes_rows_apart_and_meets_the_targets(spark):
         assert any((r.doc_id, r.source) == (k, s) and (t or "").startswith(r.text) for k, t, s in rows)
         found[r.source] = found.get(r.source, 0) + len(words(r.text))
     assert found == {s: pytest.approx(t, abs=1) for s, t in targets.items()} and found["long"] < 2500
+
+
+def test_mix_follows_its_schedule(spark):
+    """Every slot reads the next block of the source that the golden ratio deals it; documents come in that order."""
+    texts = [prose(k, 3 + k % 40) for k in range(90)]
+    sources = [[None, "b", "a", "a"][k % 4] for k in range(90)]
+    docs, block, settings = frame(spark, texts, sources), 16, {"weights": (3, 1, 2), "share": 1.2}
+    found = {r.doc_id: r for r in mixing.mixed(docs, block, **settings).collect()}
+    key = F.xxhash64(F.lit("order of the mix"), "doc_id")
+    order = [r.doc_id for r in docs.orderBy(F.shiftrightunsigned(key, 52), key).collect()]
+    target = {r.source: r.target for r in found.values()}
+    names = sorted(target, key=lambda s: (s is None, s))
+    stream = {s: [k for k in order if sources[k] == s for _ in words(texts[k])] for s in names}
+    needs = {s: -(-round(target[s]) // block) for s in names}
+    dealt = []
+    for slot in range(sum(needs.values())):
+        at, high = slot * mixing.GOLDEN % 1, 0.0
+        for s in names:
+            high += target[s] / sum(target.values())
+            if at < high or s is names[-1]:
+                dealt.append(s)
+                break
+    rank, first, taken = dict.fromkeys(names, 0), {}, dict.fromkeys(found, 0)
+    missing = [s for s in names for _ in range(needs[s] - dealt.count(s))]
+    for slot, s in enumerate(dealt + missing):
+        for word in range(rank[s] * block, min((rank[s] + 1) * block, round(target[s]))):
+            doc = stream[s][word % len(stream[s])]
+            taken[doc] += 1
+            first.setdefault((doc, word // len(stream[s])), slot if slot < len(dealt) else None)
+        rank[s] += 1
+    assert {k: r.taken for k, r in found.items()} == taken
+    assert all(found[k].slot == slot for (k, lap), slot in first.items() if slot is not None and not lap)
+    drawn = [r.doc_id for r in mixing.draw(docs, block, **settings).collect()]
+    assert sorted(drawn) == sorted(k for k, _ in first)
+    slots = [first[k, drawn[:n].count(k)] for n, k in enumerate(drawn)]
+    known = [x for x in slots if x is not None]
+    assert known == sorted(known)
+    assert mixing.draw(frame(spark, [])).count() == 0
