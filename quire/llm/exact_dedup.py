@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.filters import build, matches
+from quire.llm.words import slices
 from quire.session import ensure_checkpoint_dir
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -24,7 +26,7 @@ def text_keys(docs: DataFrame) -> DataFrame:
     """doc_id, code points of the text and the SHA-256 of its UTF-8 bytes without white space; null counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             length = pc.utf8_length(batch.column(1).fill_null("")).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch.column(0), "length": length, "text_sha256": pa.array(_digests(batch.column(1)), pa.string())})
 
@@ -63,15 +65,20 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     doc_id may repeat or be null, so rows are told apart by their text.  Only those whose text may be repeated are
     shuffled, after each task has reduced its own copies to the best.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+    keys = text_keys(docs).select(_key(F.col("text_sha256")).alias("key")).checkpoint()
+    known = build(keys, keys.count(), times=2)
 
     @F.arrow_udf("string")
-    def digest(text: pa.Array) -> pa.Array:
-        return pa.array(_digests(text), pa.string())
+    def repeated(text: pa.Array) -> pa.Array:
+        """Digest of each text that may be repeated, null for others."""
+        digests = _digests(text)
+        marked = known(np.array([int(x[:15], 16) for x in digests], np.int64))
+        return pa.array(digests, pa.string(), mask=~marked)
 
     text, doc_id = F.col("text").cast("string"), F.col("doc_id").cast("long")
-    hashed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct(-F.length(F.coalesce(text, F.lit(""))), doc_id.isNull(), doc_id).alias("order"), digest(text).alias("text_sha256"))
-    keys = text_keys(docs).select(_key(F.col("text_sha256")).alias("key")).checkpoint()
-    repeated = matches(build(keys, keys.count(), times=2), "key")
-    marked = hashed.withColumn("key", _key(F.col("text_sha256")))
-    best = marked.filter(repeated).groupBy("text_sha256").agg(F.min_by("doc", "order").alias("doc"))
-    return marked.filter(~repeated).select("doc.*").unionByName(best.select("doc.*"))
+    order = F.struct(-F.length(F.coalesce(text, F.lit(""))), doc_id.isNull(), doc_id)
+    # Spark would work out a deterministic function once for the filter and once more for the column.
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), order.alias("order"), repeated.asNondeterministic()(text).alias("text_sha256"))
+    best = marked.filter("text_sha256 is not null").groupBy("text_sha256").agg(F.min_by("doc", "order").alias("doc"))
+    return marked.filter("text_sha256 is null").select("doc.*").unionByName(best.select("doc.*"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,10 +70,10 @@ def build(keys: DataFrame, size: int, times: int = 1) -> KeyFilter:
 def matches(known: KeyFilter, column: str) -> F.Column:
     """Whether the long column may hold a key of the filter; false for null."""
 
-    @F.pandas_udf("boolean")
-    def test(keys: pd.Series) -> pd.Series:
-        there = keys.notna().to_numpy()
-        return pd.Series(there & known(keys.fillna(0).to_numpy()))
+    @F.arrow_udf("boolean")
+    def test(keys: pa.Array) -> pa.Array:
+        there = keys.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(there & known(keys.fill_null(0).to_numpy()))
 
     return test(F.col(column))
 

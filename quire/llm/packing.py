@@ -9,7 +9,6 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,15 +153,15 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_documents: int | N
     open_pieces = pieces.filter(F.col("length") < max_tokens)
     groups = max(1, round(open_pieces.count() / GROUP_PIECES))
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
-        bins, rows["offset"] = best_fit(rows["length"].to_numpy(), capacity)
-        rows["sequence_id"] = rows["group"].to_numpy(np.int64) << 32 | bins
-        return rows[names]
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        bins, offsets = best_fit(rows["length"].to_numpy(), capacity)
+        sequences = rows["group"].to_numpy() << 32 | bins
+        return rows.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets)).select(names)
 
     names = [*pieces.columns, "sequence_id", "offset"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema), "sequence_id long, offset long"])
-    packed = open_pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("group").applyInPandas(fill, schema)
+    packed = open_pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("group").applyInArrow(fill, schema)
     whole = pieces.filter(F.col("length") >= max_tokens).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return packed.unionByName(whole)
 
