@@ -18,6 +18,7 @@ from test_jobs_state import _xlsx
 DAY = dt.datetime(2024, 5, 1, 12)
 JOBS = [
     "dim_authors",
+    "dim_geo",
 ]
 
 
