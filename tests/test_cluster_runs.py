@@ -19,6 +19,7 @@ DAY = dt.datetime(2024, 5, 1, 12)
 JOBS = [
     "dim_authors",
     "dim_geo",
+    "dim_books",
 ]
 
 
