@@ -20,6 +20,7 @@ JOBS = [
     "dim_authors",
     "dim_geo",
     "dim_books",
+    "fact_sales",
 ]
 
 
