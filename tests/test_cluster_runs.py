@@ -21,6 +21,7 @@ JOBS = [
     "dim_geo",
     "dim_books",
     "fact_sales",
+    "dim_products",
 ]
 
 
