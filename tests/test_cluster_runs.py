@@ -22,6 +22,7 @@ JOBS = [
     "dim_books",
     "fact_sales",
     "dim_products",
+    "fact_sales_books",
 ]
 
 
