@@ -23,6 +23,7 @@ JOBS = [
     "fact_sales",
     "dim_products",
     "fact_sales_books",
+    "fact_sales_products",
 ]
 
 
