@@ -24,6 +24,7 @@ JOBS = [
     "dim_products",
     "fact_sales_books",
     "fact_sales_products",
+    "gold_sql_reports",
 ]
 
 
