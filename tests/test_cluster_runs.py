@@ -25,6 +25,7 @@ JOBS = [
     "fact_sales_books",
     "fact_sales_products",
     "gold_sql_reports",
+    "geocoder_worklist",
 ]
 
 
