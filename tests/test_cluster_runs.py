@@ -26,6 +26,7 @@ JOBS = [
     "fact_sales_products",
     "gold_sql_reports",
     "geocoder_worklist",
+    "match_unresolved_sales",
 ]
 
 
