@@ -27,6 +27,7 @@ JOBS = [
     "gold_sql_reports",
     "geocoder_worklist",
     "match_unresolved_sales",
+    "merge_fact_sales",
 ]
 
 
