@@ -28,6 +28,7 @@ JOBS = [
     "geocoder_worklist",
     "match_unresolved_sales",
     "merge_fact_sales",
+    "partner_locations",
 ]
 
 
