@@ -29,6 +29,7 @@ JOBS = [
     "match_unresolved_sales",
     "merge_fact_sales",
     "partner_locations",
+    "partners_by_start_year",
 ]
 
 
