@@ -30,6 +30,7 @@ JOBS = [
     "merge_fact_sales",
     "partner_locations",
     "partners_by_start_year",
+    "privacy_leak_check",
 ]
 
 
