@@ -31,6 +31,7 @@ JOBS = [
     "partner_locations",
     "partners_by_start_year",
     "privacy_leak_check",
+    "pseudonym_collisions",
 ]
 
 
