@@ -32,6 +32,7 @@ JOBS = [
     "partners_by_start_year",
     "privacy_leak_check",
     "pseudonym_collisions",
+    "refresh_gold",
 ]
 
 
