@@ -33,6 +33,7 @@ JOBS = [
     "privacy_leak_check",
     "pseudonym_collisions",
     "refresh_gold",
+    "refresh_silver",
 ]
 
 
