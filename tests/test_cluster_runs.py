@@ -34,6 +34,7 @@ JOBS = [
     "pseudonym_collisions",
     "refresh_gold",
     "refresh_silver",
+    "silver_partners",
 ]
 
 
