@@ -35,6 +35,7 @@ JOBS = [
     "refresh_gold",
     "refresh_silver",
     "silver_partners",
+    "silver_partners_geo",
 ]
 
 
