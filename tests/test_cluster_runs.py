@@ -36,6 +36,7 @@ JOBS = [
     "refresh_silver",
     "silver_partners",
     "silver_partners_geo",
+    "run_all_layers",
 ]
 
 
