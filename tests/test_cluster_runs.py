@@ -37,6 +37,7 @@ JOBS = [
     "silver_partners",
     "silver_partners_geo",
     "run_all_layers",
+    "silver_partners_latest",
 ]
 
 
