@@ -38,6 +38,7 @@ JOBS = [
     "silver_partners_geo",
     "run_all_layers",
     "silver_partners_latest",
+    "stream_fact_sales",
 ]
 
 
