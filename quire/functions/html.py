@@ -10,10 +10,11 @@ inside the JVM, by tag name and whole class token.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +63,8 @@ def class_open_tag(tag: str, cls: str) -> str:
     return rf"<{tag}(?<depth>-[0-9]+)(?=\s)[^>]*?\sclass=\"(?:[^\"]*\s)?{token}(?:\s[^\"]*)?\"[^>]*>"
 
 
+PAGES = 100
+
 # Elements without contents, which have no end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -126,12 +129,19 @@ def _page_cards(page: str | None, tag: str, cls: str) -> list[str]:
     return ["".join(parts) for parts in parser.found]
 
 
+def cut_pages(batches: Iterator[pa.Array], tag: str, cls: str) -> Iterator[pa.Array]:
+    """Cards of every page; those of ``PAGES`` pages at once, however many come in a batch."""
+    for pages in batches:
+        for low in range(0, max(len(pages), 1), PAGES):
+            yield pa.array([_page_cards(page.as_py(), tag, cls) for page in pages.slice(low, PAGES)], pa.list_(pa.string()))
+
+
 def cards(html: Column | str, tag: str, cls: str) -> Column:
     """Plain markup of all ``tag.cls`` elements of a page, in document order; one left open ends with the page."""
 
-    @F.pandas_udf("array<string>")
-    def cut(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda page: _page_cards(page, tag, cls))
+    @F.arrow_udf("array<string>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return cut_pages(batches, tag, cls)
 
     return cut(_col(html))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import html_oracle as O
 from conftest import assert_same_rows
+from quire.functions import html as H
 from quire.plans import extract, gold
 from quire.sources.tables import read_input
 from quire.streaming.bronze import CRAWL_PAGES_SCHEMA
@@ -165,3 +167,10 @@ def test_synthetic_fact_with_geography(spark):
     triples = [(b, a, g) for b in (1, 2) for a in (1, 2) for g in (1, 2, 3)]
     assert sorted((r.book_key, r.author_key, r.geo_key) for r in fact) == triples[:8]
     assert gold.fact_sales_books(dims[0], dims[1], dim_geo=dims[2].limit(0)).count() == 0
+
+
+def test_cards_of_a_large_batch_come_in_parts():
+    pages = [None, "", *[f'<article class="product_pod">{k}</article>' * 2 for k in range(2 * H.PAGES)]]
+    parts = [part.to_pylist() for part in H.cut_pages(iter([pa.array(pages), pa.array([], pa.string())]), "article", "product_pod")]
+    assert max(map(len, parts)) == H.PAGES
+    assert [len(found) for part in parts for found in part] == [0, 0] + [2] * (2 * H.PAGES)
