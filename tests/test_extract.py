@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import tempfile
 from decimal import Decimal as D
 
 import pyarrow as pa
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 import html_oracle as O
 from conftest import assert_same_rows
 from quire.functions import html as H
-from quire.plans import extract, gold
-from quire.sources.tables import read_input
-from quire.streaming.bronze import CRAWL_PAGES_SCHEMA
+from quire.plans import extract, gold, layers
+from quire.sources.tables import Warehouse, read_input
+from quire.streaming.bronze import CRAWL_PAGES_SCHEMA, GEOCODER_REPLIES_SCHEMA, file_stream, stream_load_bronze_books
 
 
 def _pages(path):
@@ -174,3 +176,22 @@ def test_cards_of_a_large_batch_come_in_parts():
     parts = [part.to_pylist() for part in H.cut_pages(iter([pa.array(pages), pa.array([], pa.string())]), "article", "product_pod")]
     assert max(map(len, parts)) == H.PAGES
     assert [len(found) for part in parts for found in part] == [0, 0] + [2] * (2 * H.PAGES)
+
+
+CARDS = {"books": '<article class="product_pod"><h3><a title="T">T</a></h3><p class="price_color">£1.00</p></article>',
+         "quotes": '<div class="quote"><span class="text">Q</span></div>',
+         "shop": '<div class="thumbnail"><h4 class="price">$1.00</h4><a class="title">P</a></div>'}
+
+
+def _many_pages(spark, sites):
+    """Made-up pages of one card each, more than a task cuts at once."""
+    rows = [(k, k, sites[k % len(sites)], 1, "u", 200, dt.datetime(2024, 5, 1), CARDS[sites[k % len(sites)]]) for k in range(len(sites) * (H.PAGES + 50))]
+    return spark.createDataFrame(rows, CRAWL_PAGES_SCHEMA).coalesce(1)
+
+
+def test_all_loads_keep_every_card_of_many_pages(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="layers-", dir="/tmp"))
+    replies, workbooks = spark.createDataFrame([], GEOCODER_REPLIES_SCHEMA), spark.createDataFrame([], "file_id long, content binary")
+    found = layers.load_bronze_all(wh, _many_pages(spark, list(CARDS)), replies, workbooks).collect()
+    each = H.PAGES + 50
+    assert dict(map(tuple, found)) == {"books": each, "quotes": each, "products": each, "geocodes": 0, "partners": 0}
