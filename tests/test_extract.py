@@ -195,3 +195,11 @@ def test_all_loads_keep_every_card_of_many_pages(spark):
     found = layers.load_bronze_all(wh, _many_pages(spark, list(CARDS)), replies, workbooks).collect()
     each = H.PAGES + 50
     assert dict(map(tuple, found)) == {"books": each, "quotes": each, "products": each, "geocodes": 0, "partners": 0}
+
+
+def test_book_stream_keeps_every_card_of_many_pages(spark):
+    path = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    _many_pages(spark, ["books"]).write.parquet(f"{path}/crawl_pages.parquet")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="layers-", dir="/tmp"))
+    got = stream_load_bronze_books(wh, file_stream(spark, path, CRAWL_PAGES_SCHEMA, table="crawl_pages"), f"{wh.root}/_ckpt")
+    assert sorted(r.fetch_id for r in got.collect()) == list(range(H.PAGES + 50))
