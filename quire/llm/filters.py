@@ -61,9 +61,9 @@ def build(keys: DataFrame, size: int, times: int = 1) -> KeyFilter:
         return pa.table({"segment": segment["segment"][:1], "bits": pa.array([np.packbits(count >= times, bitorder="little").tobytes()], pa.binary())})
 
     packed = np.zeros(bits // 8, np.uint8)
-    found = keys.select(name).mapInArrow(positions, "segment long, at binary").groupBy("segment").applyInArrow(merge, "segment long, bits binary")
-    for row in found.toLocalIterator():
-        packed[row["segment"] * _SEGMENT // 8:][:_SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
+    found = keys.select(name).mapInArrow(positions, "segment long, at binary").groupBy("segment").applyInArrow(merge, "segment long, bits binary").toArrow()
+    for segment, part in zip(found["segment"].to_pylist(), found["bits"], strict=True):
+        packed[segment * _SEGMENT // 8:][:_SEGMENT // 8] = np.frombuffer(part.as_buffer(), np.uint8)
     return KeyFilter(bits, packed)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.filters import build
 from quire.llm.labelled import fold
-from quire.llm.words import follow, slices, words
+from quire.llm.words import follow, mix, slices, words
 from quire.session import stored
 
 END = np.uint64(0x5E9D0FF1CE)
@@ -106,47 +106,88 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _run_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones, and so on: bytes that are mostly 0 lie together and compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
+
+
+def _frequent_runs(texts: DataFrame, runs: Callable[[pa.RecordBatch], np.ndarray], tokens: int) -> DataFrame:
+    """run, count and place (hash of the run and of a text that has it) of the runs that occur LEAST_ENTRY times.
+
+    Most runs occur once, so nearly all of them are shuffled.  They go in ascending order, as gaps, in blocks of those that
+    begin with the same bits; there are enough blocks to add up few runs at once.
+    """
+    bits = max(8, (tokens >> 19).bit_length())
+    shift = np.uint64(64 - bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 3000):
+            found = runs(batch)
+            run, first, n = np.unique(found[0], return_index=True, return_counts=True)
+            text = found[3, first].astype(np.uint8)
+            block, begins = np.unique(run >> shift, return_index=True)
+            parts = [slice(*x) for x in zip(begins, [*begins[1:], len(run)], strict=True)]
+            yield pa.record_batch([pa.array(block.astype(np.int64)), *(pa.array(x, pa.binary()) for x in (
+                [_planes(np.diff(run[k], prepend=np.uint64(0))) for k in parts], [_planes(n[k]) for k in parts], [text[k].tobytes() for k in parts]))], names)
+
+    def add_up(block: pa.Table) -> pa.Table:
+        run = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in _values(block["gaps"], np.uint64)])
+        n, text = np.concatenate(_values(block["counts"], np.int64)), np.concatenate(_values(block["texts"], np.uint8))
+        order = np.argsort(run, kind="stable")
+        run = run[order]
+        first = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
+        total = np.add.reduceat(n[order], first)
+        kept = total >= LEAST_ENTRY
+        run, text = run[first[kept]], text[order[first[kept]]]
+        return pa.table({"run": _signed(run), "count": total[kept], "place": _signed(_place(run, text))})
+
+    names = ["block", "gaps", "counts", "texts"]
+    return texts.mapInArrow(count, "block long, gaps binary, counts binary, texts binary").groupBy("block").applyInArrow(add_up, "run long, count long, place long")
+
+
+def _place(run: np.ndarray, text: np.ndarray) -> np.ndarray:
+    return run ^ (text.astype(np.uint64) << np.uint64(56))
+
+
+def _run_counts(texts: DataFrame, shorter: DataFrame, length: int, total: int) -> DataFrame:
     """run, context (all but its last token), ending (all but its first) and count of the runs of ``length`` + 1 tokens.
 
-    ``shorter`` has the counts of the runs of ``length`` tokens.  A run is no more frequent than its parts, so those with
-    a part that is too rare are left out before the shuffle.  The others are first counted by their hash alone; their parts
-    are looked up in a second pass, which a filter limits to runs that are frequent enough.
+    ``shorter`` has the counts of the runs of ``length`` tokens, ``total`` is the number of tokens.  A run is no more
+    frequent than its parts, so those with a part that is too rare are left out before the shuffle.  The others are first
+    counted by their hash alone; the parts of the frequent ones are looked up in a second pass.  Texts are told apart by
+    one byte of their hash, and only those with the byte of one text that has the run give its parts.
     """
     contexts, endings = (shorter.filter(F.col("count") >= least).select("run") for least in (LEAST_CONTEXT, LEAST_ENTRY))
     may_lead, may_end = build(contexts, contexts.count()), build(endings, endings.count())
 
     def runs(batch: pa.RecordBatch) -> np.ndarray:
-        """Rows of run, context and ending for each place of the texts."""
-        found = [np.zeros((3, 0), np.uint64)]
+        """Rows of run, context, ending and the text's byte for each place of the texts."""
+        found = [np.zeros((4, 0), np.uint64)]
         for part in tokens(batch.column(0)):
             *_, ending, run = part.runs(length + 1)
+            text = mix(np.add.reduceat(part.token, np.searchsorted(part.row, np.arange(part.rows)))) >> np.uint64(56)
             at = np.flatnonzero(run)
             at = at[may_lead(ending[at - 1])]
             at = at[may_end(ending[at])]
-            found.append(np.stack([run[at], ending[at - 1], ending[at]]))
+            found.append(np.stack([run[at], ending[at - 1], ending[at], text[part.row[at]]]))
         return np.concatenate(found, axis=1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 3000):
-            run, n = np.unique(runs(batch)[0], return_counts=True)
-            yield pa.record_batch({"run": _signed(run), "count": n.astype(np.int64)})
-
-    counted = stored(texts.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count")).filter(F.col("count") >= LEAST_ENTRY))
-    frequent = build(counted.select("run"), counted.count())
+    counted = stored(_frequent_runs(texts, runs, total))
+    frequent = build(counted.select("place"), counted.count())
 
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(1 << 20, np.uint64)  # remembers one run of each remainder, so most come only once from each task
         for batch in slices(batches, 3000):
             found = runs(batch)
-            slot = (found[0] % np.uint64(len(met))).astype(np.int64)
-            new = np.flatnonzero(met[slot] != found[0])
-            met[slot[new]] = found[0, new]
-            found = found[:, new[frequent(found[0, new])]]
-            found = found[:, np.unique(found[0], return_index=True)[1]]
+            found = found[:, frequent(_place(found[0], found[3]))]
+            found = found[:3, np.unique(found[0], return_index=True)[1]]
             yield pa.record_batch(list(map(_signed, found)), ["run", "context", "ending"])
 
-    return texts.mapInArrow(take_apart, "run long, context long, ending long").distinct().join(counted, "run")
+    return texts.mapInArrow(take_apart, "run long, context long, ending long").distinct().join(counted.select("run", "count"), "run")
 
 
 def fit(texts: DataFrame, counts: DataFrame, depth: int = 3, gain: float = 0.02) -> SuffixTree:
@@ -162,7 +203,7 @@ def fit(texts: DataFrame, counts: DataFrame, depth: int = 3, gain: float = 0.02)
     parts = []
     for length in range(1, depth + 1):
         # ``chance`` is that of the last word after the next shorter context, which ends the run's own.
-        listed = stored(_run_counts(texts, level, length)
+        listed = stored(_run_counts(texts, level, length, total)
                         .join(level.select(F.col("run").alias("ending"), "chance"), "ending")
                         .join(level.filter(n >= LEAST_CONTEXT).select(F.col("run").alias("context"), n.alias("size")), "context"))
         others, left = size - F.col("listed"), F.greatest(1 - F.col("chances"), F.lit(1e-9))

@@ -11,8 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from corpus import ODD, frame, prose, words
+from pyspark.sql import functions as F
 
 from quire.llm import quality, suffix_tree, token_counts, toxicity
+from quire.llm.filters import build
 from quire.llm.words import Spans, follow
 
 
@@ -106,6 +108,37 @@ def run_hash(run: tuple[np.uint64, ...]) -> int:
     return int(reduce(follow, [np.array([w]) for w in run])[0].view(np.int64))
 
 
+def test_run_counts(spark):
+    """Frequent pairs of words come with their count and both parts, from texts that repeat and from others."""
+    plain = [prose(k % 50, 40, 12) for k in range(120)]
+    texts = frame(spark, plain).select("text")
+    found = suffix_tree._run_counts(texts, suffix_tree.word_counts(texts).withColumnRenamed("word", "run"), 1, 5000).collect()
+    counts = [Counter(), Counter()]
+    for part in suffix_tree.tokens(pa.array(plain)):
+        counts[0].update((w,) for w in part.token)
+        counts[1].update(tuple(part.token[k:k + 2]) for k in range(len(part.token) - 1) if part.row[k] == part.row[k + 1])
+    frequent = {pair: n for pair, n in counts[1].items() if n >= suffix_tree.LEAST_ENTRY and counts[0][pair[:1]] >= suffix_tree.LEAST_CONTEXT}
+    assert frequent and sorted((r.run, r.context, r.ending, r["count"]) for r in found) == sorted((run_hash(x), run_hash(x[:1]), run_hash(x[1:]), n) for x, n in frequent.items())
+
+
+def test_filter_is_built_at_once(spark):
+    """The segments of a filter are merged by one job for all partitions, not by one after the other."""
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    keys = spark.range(50_000).select(F.xxhash64("id").alias("key"))
+    jobs = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        first = jobs()
+        known = build(keys, 50_000)
+        assert jobs() - first < 6
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert known(np.array([r.key for r in keys.limit(100).collect()])).all()
+
+
 def test_next_words_sum_to_one(spark):
     plain = ["a b a c a b d " * 20 + prose(k, 20, 9) for k in range(30)]
     counts = suffix_tree.word_counts(frame(spark, plain).select("text")).checkpoint()
