@@ -20,6 +20,7 @@ END_ID, MAX_TOKENS = 1, 4096
 GROUP_PIECES = 20_000
 # Distinct words that a process remembers, and how many of them the tokenizer gets at a time.
 MOST_KNOWN_WORDS, WORDS_AT_ONCE = 400_000, 4000
+LINE_WORDS = 64
 
 
 class WordIds:
@@ -34,6 +35,10 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.marks_ends, vocabulary = bool(mark), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -41,17 +46,33 @@ class WordIds:
         self.keys, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids, self.used = np.full(1 << 16, END_ID, np.uint32), 1
 
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in turn, and how many each text has."""
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), np.int32, len(encoded))
-        used = self.used + int(size.sum())
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum())), size
+
+    def _encode_letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters only, faster: they are encoded as lines and parted after ids that end a word."""
+        ids, _ = self._encode([" ".join(texts[k:k + LINE_WORDS]) for k in range(0, len(texts), LINE_WORDS)])
+        ends = np.flatnonzero(self.ends_word[ids])
+        # Each word has at least one such id.  A letter that the tokenizer takes for something else may add some.
+        return (ids, np.diff(ends, prepend=-1).astype(np.int32)) if len(ends) == len(texts) else self._encode(texts)
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        letters = np.fromiter((self.marks_ends and text.lower().isalpha() for text in texts), bool, len(texts))
+        order = np.argsort(~letters, kind="stable")
+        texts, lettered = [texts[k] for k in order.tolist()], int(letters.sum())
+        (ids, size), (more_ids, more_size) = self._encode_letters(texts[:lettered]), self._encode(texts[lettered:])
+        size = np.concatenate([size, more_size])
+        used = self.used + len(ids) + len(more_ids)
         if used > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids) // 2, used - len(self.ids)), np.uint32)])
-        self.ids[self.used:used] = np.fromiter(chain.from_iterable(encoded), np.uint32, used - self.used)
-        begin = (self.used + np.cumsum(size) - size).astype(np.int32)
+        self.ids[self.used:used] = np.concatenate([ids, more_ids])
+        begin, back = (self.used + np.cumsum(size) - size).astype(np.int32), np.argsort(order)
         keys = np.concatenate([self.keys, hashes])
         order = np.argsort(keys, kind="stable")  # two sorted runs: this only merges them
-        self.keys, self.begin, self.size = keys[order], np.concatenate([self.begin, begin])[order], np.concatenate([self.size, size])[order]
+        self.keys, self.begin, self.size = keys[order], np.concatenate([self.begin, begin[back]])[order], np.concatenate([self.size, size[back]])[order]
         self.used = used
 
     def _knows(self, hashes: np.ndarray) -> np.ndarray:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD, frame, prose
 from tokenizers import Tokenizer
@@ -35,6 +37,19 @@ def test_packing_round_trip(spark, limits):
     assert rows["doc_id"].nunique() == len(texts)
 
 
+def test_letter_words_are_encoded_in_lines():
+    """Also those with letters that become several characters; the words are made up for the test."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = [*(f"{a}x{b}y" for a in "abcdefghijklmn" for b in "opqrstuvwxyz"), "it's", "don't,stop", "a</w>b", "x1y22"]
+    for odd in ([], ["İstanbul", "\u0958", "ΑΣ", "ŉ"]):
+        encoder, lines = packing.WordIds(file), []
+        whole, encoder.tokenizer = encoder.tokenizer, SimpleNamespace(encode_batch_fast=lambda texts, **options: lines.extend(texts) or Tokenizer.from_file(file).encode_batch_fast(texts, **options))
+        text = " ".join(words + odd)
+        found = next(encoder.texts(pa.array([text])))
+        assert found.tolist() == [*whole.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert odd or len(lines) < 20
+
+
 def test_nearest(spark):
     chance = np.random.default_rng(5)
     vectors = [chance.normal(size=20).round(2).tolist() for _ in range(400)] + [[0.5] * 20] * 30
