@@ -6,10 +6,12 @@ into groups; within a group, tokens whose byte ranges overlap are linked.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain, compress
 from typing import NamedTuple
@@ -119,6 +121,18 @@ def tokenizer_pair(byte_level: str, pieces: str) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
+@contextmanager
+def _no_cycles() -> Iterator[None]:
+    """Pause the search for reference cycles, which would go through millions of lists of ids again and again."""
+    searches = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searches:
+            gc.enable()
+
+
 class KnownParts:
     """Parts of texts by number, each aligned once as long as it is remembered."""
 
@@ -144,6 +158,7 @@ class KnownParts:
         self.sizes = np.concatenate([self.sizes, found.sizes])
         self.links = np.concatenate([self.links, found.links[0] * self.pair.base + found.links[1]])
 
+    @_no_cycles()
     def texts(self, column: pa.Array) -> list[np.ndarray]:
         """For each text the numbers of its parts; none for null and empty texts and those that don't come back whole."""
         rows = []

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from corpus import ODD, frame, prose
 
-from quire.llm.token_alignment import HELD_SHARE, aligned_documents, tokenizer_pair
+from quire.llm.token_alignment import HELD_SHARE, KnownParts, aligned_documents, tokenizer_pair
 
 ODD_SPACING = ["hello  world", "  a", "a b 　 c", "a\tb \n c ", "\n", " ", "it's  'll", "a \u0085 b", "x​ y", "fiﬁ ½ Ａ", "é \U0001f916 ok", "\x00a"]
 MARKS = ["<s> hi <unk> <0x41> <|endoftext|>", "a ▁b"]
@@ -67,3 +69,11 @@ def test_matches_plain_alignment(spark, files, monkeypatch, held_share):
 def test_empty_table(spark, files):
     found = aligned_documents(frame(spark, ["a"]).limit(0), *files, with_groups=False)
     assert found.count() == 0 and "groups" not in found.columns
+
+
+def test_encodes_without_a_search_for_cycles(files, monkeypatch):
+    pair, searches = tokenizer_pair(*files), []
+    encode = pair.encode
+    monkeypatch.setattr(pair, "encode", lambda texts: searches.append(gc.isenabled()) or encode(texts))
+    assert len(KnownParts(pair).texts(pa.array(["a b", None]))) == 2
+    assert searches == [False] and gc.isenabled()
