@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same text, and how often each pair of token ids meets.
 
-The running byte ends of both token lists go into dictionaries from end to index.  Ends that both share cut the lists
-into groups; within a group, tokens whose byte ranges overlap are linked.
+The running byte ends of one token list go into a dictionary from end to index, where those of the other are looked up.
+Ends that both share cut the lists into groups; within a group, tokens whose byte ranges overlap are linked.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain, compress, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +31,16 @@ MOST_LETTERS = 3_000_000
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Tasks hold the pairs that make up this share of all links, at most a million; rarer ones are looked up by a join.
 HELD_SHARE = 1e-6
+# What follows an id: another of the same group, the group's ids of B, the next group, the next text.
+_MARKS = ",|;\n"
 
 
 def shared_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte end that both token lists have, the number of tokens up to it in A and in B."""
-    in_a, in_b = (dict(zip(ends, range(1, len(ends) + 1), strict=True)) for ends in (a_ends, b_ends))
-    common = sorted(in_a.keys() & in_b.keys())
-    return np.array([in_a[end] for end in common], np.int64), np.array([in_b[end] for end in common], np.int64)
+    in_b = dict(zip(b_ends, range(1, len(b_ends) + 1), strict=True))
+    found = np.fromiter(map(in_b.get, a_ends, repeat(0)), np.int64, len(a_ends))
+    common = np.flatnonzero(found)
+    return common + 1, found[common]
 
 
 class Alignment(NamedTuple):
@@ -73,11 +76,18 @@ def _written(a_ids: np.ndarray, b_ids: np.ndarray, a_cut: np.ndarray, b_cut: np.
     """Each text's ids group by group, A before B, with the mark that follows each id."""
     group = np.searchsorted(a_cut, np.arange(len(a_ids)), "right"), np.searchsorted(b_cut, np.arange(len(b_ids)), "right")
     order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-    marks = np.full(len(order), ",")
-    marks[a_cut - 1], marks[len(a_ids) + b_cut - 1] = "|", ";"
-    marks[len(a_ids) + b_last - 1] = "\n"
-    ids = np.concatenate([a_ids, b_ids])[order].tolist()
-    return "".join(chain.from_iterable(zip(map(str, ids), marks[order].tolist(), strict=True))).split("\n")[:-1]
+    marks = np.zeros(len(order), np.int64)
+    marks[a_cut - 1], marks[len(a_ids) + b_cut - 1] = 1, 2
+    marks[len(a_ids) + b_last - 1] = 3
+    ids = np.concatenate([a_ids, b_ids])
+    names = _marked_ids(1 << int(ids.max(initial=0)).bit_length())
+    return "".join(names[(ids * len(_MARKS) + marks)[order]].tolist()).split("\n")[:-1]
+
+
+@lru_cache(maxsize=1)
+def _marked_ids(size: int) -> np.ndarray:
+    """Every id below ``size`` as text, once with each mark."""
+    return np.array([f"{i}{mark}" for i in range(size) for mark in _MARKS], object)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -112,8 +122,8 @@ class TokenizerPair:
 
     def whole(self, texts: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
         """Whether both tokenizers give back each text byte by byte."""
-        known_a, known_b = self.bytes
-        return [b"".join([known_a[i] for i in x]) == text == b"".join([known_b[i] for i in y]) for text, x, y in zip((t.encode() for t in texts), a, b, strict=True)]
+        known_a, known_b = (known.__getitem__ for known in self.bytes)
+        return [b"".join(map(known_a, x)) == text == b"".join(map(known_b, y)) for text, x, y in zip(map(str.encode, texts), a, b, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -133,43 +143,54 @@ def _no_cycles() -> Iterator[None]:
             gc.enable()
 
 
+class _Numbers(dict[str, int]):
+    """Numbers parts in the order in which they are first asked for."""
+
+    def __missing__(self, part: str) -> int:
+        self[part] = number = len(self)
+        return number
+
+
 class KnownParts:
-    """Parts of texts by number, each aligned once as long as it is remembered."""
+    """Parts of texts by number, each aligned once as long as it is remembered.
+
+    The space before each part is left out of its name.  Parts that don't come back whole have no tokens.
+    """
 
     def __init__(self, pair: TokenizerPair, named: bool = True):
         self.pair, self.named = pair, named
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 4), np.int64)
         self.links = np.zeros(0, np.int64)  # of all parts in turn, as id of A times the size of B plus id of B
         self.letters = 0
 
     def _learn(self, parts: list[str]) -> None:
+        parts = [" " + part for part in parts]
         a, b = self.pair.encode(parts)
         good = self.pair.whole(parts, a, b)
-        numbers = iter(range(len(self.sizes), len(self.sizes) + len(parts)))
-        self.number.update((part, next(numbers) if fine else -1) for part, fine in zip(parts, good, strict=True))
         self.letters += sum(map(len, parts))
         found = align(list(compress(a, good)), list(compress(b, good)), *self.pair.lengths, self.named)
-        self.groups += found.groups
-        self.sizes = np.concatenate([self.sizes, found.sizes])
+        sizes = np.zeros((len(parts), 4), np.int64)
+        sizes[good] = found.sizes
+        groups = iter(found.groups)
+        self.groups += [next(groups) if fine else "" for fine in good] if self.named else []
+        self.sizes = np.concatenate([self.sizes, sizes])
         self.links = np.concatenate([self.links, found.links[0] * self.pair.base + found.links[1]])
 
     @_no_cycles()
     def texts(self, column: pa.Array) -> list[np.ndarray]:
         """For each text the numbers of its parts; none for null and empty texts and those that don't come back whole."""
-        rows = []
+        rows, known = [], len(self.number)
         for text in column.cast(pa.binary()).to_pylist():
-            first, *others = _CUT.split(" " + text.decode("utf-8", "replace")) if text else [None]
-            rows.append([first, *[" " + part for part in others]] if first else [])
-        new = [part for part in dict.fromkeys(chain.from_iterable(rows)) if part not in self.number]
-        if new:
-            self._learn(new)
-        numbers = [np.fromiter(map(self.number.__getitem__, row), np.int64, len(row)) for row in rows]
-        return [row if len(row) and row.min() >= 0 else row[:0] for row in numbers]
+            parts = _CUT.split(text.decode("utf-8", "replace")) if text else []
+            rows.append(np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts)))
+        if len(self.number) > known:
+            self._learn(list(islice(self.number, known, None)))
+        return [row if self.sizes[row, 0].all() else row[:0] for row in rows]
 
 
 def _texts(docs: DataFrame) -> DataFrame:

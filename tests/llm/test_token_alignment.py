@@ -77,3 +77,10 @@ def test_encodes_without_a_search_for_cycles(files, monkeypatch):
     monkeypatch.setattr(pair, "encode", lambda texts: searches.append(gc.isenabled()) or encode(texts))
     assert len(KnownParts(pair).texts(pa.array(["a b", None]))) == 2
     assert searches == [False] and gc.isenabled()
+
+
+def test_parts_that_do_not_come_back(files):
+    parts = KnownParts(tokenizer_pair(*files))
+    good, bad, again, empty = parts.texts(pa.array(["one two", f"one {MARKS[1]} two", "two one", ""]))
+    assert good.tolist() == again.tolist()[::-1] and len(good) == 2 and not len(bad) and not len(empty)
+    assert len(parts.groups) == len(parts.sizes) == len(parts.number) and parts.sizes[:, 3].sum() == len(parts.links)
