unresolved_sales_lines: drop lines that match a book before removing copies

Symptom: The query shuffled 229 MB for 0.08 GB of input, about three times what it reads.
Evidence: All 2.4 million sales lines were shuffled twice, 90 MB to remove copies and 122 MB to find their book, although only 534,138 match none. The second time each line carried its title twice, as written and stripped.
Fix: Lines are joined to the books first, and only those without a match are shuffled again to remove copies. The title as written travels along only where stripping changes it.
Effect: at 1 GB of input CPU 422 -> 332 s, shuffle 2.16 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 680 -> 538 MB; at 6 GB of input CPU 1987 -> 1391 s, shuffle 14.04 -> 6.04 GB, spill 0.08 -> 0.03 GB, read 1.54 -> 1.54 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1880 -> 1175 MB; with hot keys, at 1 GB of input CPU 421 -> 373 s, shuffle 2.14 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 680 -> 538 MB.

@@ -136,12 +136,19 @@ def fact_sales(purchase_lines: DataFrame, dim_books: DataFrame, dim_authors: Dat
 
 def unresolved_sales_lines(purchase_lines: DataFrame, silver_books: DataFrame) -> DataFrame:
     """Sales lines whose title, category and price match no silver book, and so no
-    dimension member, and whether the stripped title is known under others."""
-    lines = drop_copies(purchase_lines.select("line_id", "book_title", "category", "unit_price")).withColumns(
-        {"_title": strip_ws("book_title"), "_category": F.coalesce("category", F.lit("Unknown"))})
+    dimension member, and whether the stripped title is known under others.
+
+    Lines that match are dropped first, so only the others are sent on to remove copies.  Lines travel with one title:
+    ``_written`` keeps that of the line only where stripping changes it.
+    """
+    title = strip_ws("book_title")
+    lines = purchase_lines.select("line_id", title.alias("_title"), F.when(F.col("book_title") != title, F.col("book_title")).alias("_written"),
+                                  "category", "unit_price")
     members = silver_books.select(F.col("title").alias("_t"), F.col("category").alias("_c"), F.col("price").alias("_p")).distinct()
-    unresolved = lines.join(members, (F.col("_title") == F.col("_t")) & (F.col("_category") == F.col("_c"))
+    unresolved = lines.join(members, (F.col("_title") == F.col("_t")) & (F.coalesce("category", F.lit("Unknown")) == F.col("_c"))
                             & (F.col("unit_price") == F.col("_p")), "left_anti")
+    # Copies share their line_id: once sent by it, they are removed without a hash table beside the join's sort buffers.
+    once = drop_copies(unresolved.repartition("line_id"))
     titles = silver_books.select(F.col("title").alias("_known")).distinct()
-    return unresolved.join(titles, F.col("_title") == F.col("_known"), "left").select(
-        "line_id", "book_title", "category", "unit_price", F.col("_known").isNotNull().alias("title_known"))
+    return once.join(titles, F.col("_title") == F.col("_known"), "left").select(
+        "line_id", F.coalesce("_written", "_title").alias("book_title"), "category", "unit_price", F.col("_known").isNotNull().alias("title_known"))

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from quire import jobs
-from quire.plans import quality
+from quire.plans import gold, quality
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse
 from quire.sources.versions import TableChanged
 from quire.streaming.sales import PURCHASE_LINES_SCHEMA
@@ -64,6 +64,40 @@ def test_dimensions_and_fact_keys(spark, shop):
     assert _rows(jobs.unresolved_sales_lines(spark, shop), "line_id", "title_known") == [(3, True), (4, False)]
 
 
+def _plan_run(df) -> str:
+    """The physical plan with which the rows of ``df`` were collected."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.fixture(scope="module")
+def odd_lines(spark):
+    """Made-up sales lines with missing values and repeats, and the silver books Ants (5.00) and Bees (7.00)."""
+    lines = [(1, "Ants", "Nature", D("5.00")), (1, "Ants", "Nature", D("5.00")), (2, "\tAnts ", "Nature", D("9.00")), (2, "\tAnts ", "Nature", D("9.00")),
+             (3, None, None, None), (4, "Dust", None, D("1.00")), (4, "Dust ", None, D("1.00")), (5, " Bees", None, D("7.00")),
+             (6, "Ants", "Nature", None), (7, "Ants", None, D("5.00")), (8, "", "Nature", D("5.00")), (9, "ants", "Nature", D("5.00"))]
+    books = [("Ants", "Nature", D("5.00")), ("Ants", "Nature", D("5.00")), ("Bees", "Unknown", D("7.00"))]
+    return (spark.createDataFrame(lines, "line_id long, book_title string, category string, unit_price decimal(18,2)"),
+            spark.createDataFrame(books, "title string, category string, price decimal(18,2)"))
+
+
+def test_unresolved_lines_with_missing_values_and_repeats(odd_lines):
+    assert _rows(gold.unresolved_sales_lines(*odd_lines), "*") == sorted([
+        (2, "\tAnts ", "Nature", D("9.00"), True), (3, None, None, None, False), (4, "Dust", None, D("1.00"), False),
+        (4, "Dust ", None, D("1.00"), False), (6, "Ants", "Nature", None, True), (7, "Ants", None, D("5.00"), True),
+        (8, "", "Nature", D("5.00"), False), (9, "ants", "Nature", D("5.00"), False)], key=repr)
+
+
+def test_copies_are_removed_only_from_unresolved_lines(spark, odd_lines):
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a catalogue too large to broadcast
+    try:
+        unresolved = gold.unresolved_sales_lines(*odd_lines)
+        unresolved.collect()
+        assert "keys=[line_id" not in _plan_run(unresolved).split("LeftAnti")[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+
+
 def test_catalogue_prices(spark, shop):
     assert _rows(jobs.book_price_history(spark, shop), "title", "valid_from", "valid_to", "price", "loads") == sorted([
         ("Ants", ONE, TWO, D("5.00"), 1), ("Ants", TWO, THREE, D("6.00"), 1), ("Ants", THREE, None, D("5.00"), 1),
