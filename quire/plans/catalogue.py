match_unresolved_sales: find the unresolved lines once, not twice

Symptom: The query shuffled 231 MB for 0.08 GB of input and took 1029 CPU seconds a GB.
Evidence: The plan read, joined and shuffled all sales lines twice, 84 MB each time: once for the lines and once for their distinct titles, categories and prices. Joins on the title filtered missing titles out of the second only, so Spark could not reuse the first.
Fix: Combinations without a title or a candidate book stay in until the last join, which compares missing values as equal. Both uses are now the same plan, and Spark reuses the shuffled lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1454 -> 674 s, shuffle 4.33 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.30 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 638 -> 538 MB; at 6 GB of input CPU 6717 -> 2693 s, shuffle 27.29 -> 7.63 GB, spill 0.09 -> 0.06 GB, read 2.91 -> 1.80 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 1544 -> 1276 MB; with hot keys, at 1 GB of input CPU 1532 -> 898 s, shuffle 4.32 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.30 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 740 -> 538 MB.

@@ -62,13 +62,15 @@ def match_unresolved_sales(unresolved: DataFrame, dim_books: DataFrame) -> DataF
 
     ``unresolved`` has line_id, book_title, category and unit_price.  Titles are compared without regard to case and white
     space.  Lines alike in title, category and price get the same book, so each such combination is looked up once.
+    Combinations without a title or a candidate are kept until the end: a filter on them would reach down into
+    ``unresolved``, which Spark would then work out twice, with and without the filter.
     """
     wanted = unresolved.select("line_id", comparable("book_title").alias("name"), F.coalesce("category", F.lit("Unknown")).alias("wanted"), "unit_price")
     members = dim_books.select(comparable("title").alias("name"), F.struct("book_key", "title", "category", "price").alias("book"))
     distance = F.coalesce(F.abs(F.col("unit_price") - F.col("book.price")), F.lit(0))
     order = F.struct(~F.col("book.category").eqNullSafe(F.col("wanted")), distance, F.col("book.book_key"))
-    best = (wanted.select("name", "wanted", "unit_price").distinct().join(members, "name")
+    best = (wanted.select("name", "wanted", "unit_price").distinct().join(members, "name", "left")
             .groupBy("name", "wanted", "unit_price").agg(F.min_by("book", order).alias("book"))
             .select(F.col("name").alias("_name"), F.col("wanted").alias("_wanted"), F.col("unit_price").alias("_price"), "book"))
-    same = (F.col("name") == F.col("_name")) & (F.col("wanted") == F.col("_wanted")) & F.col("unit_price").eqNullSafe(F.col("_price"))
+    same = F.col("name").eqNullSafe(F.col("_name")) & F.col("wanted").eqNullSafe(F.col("_wanted")) & F.col("unit_price").eqNullSafe(F.col("_price"))
     return wanted.join(best, same, "left").select("line_id", "book.*", (F.col("unit_price") - F.col("book.price")).cast("decimal(19,2)").alias("price_gap"))

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from quire import jobs
-from quire.plans import gold, quality
+from quire.plans import catalogue, gold, quality
 from quire.sources.tables import BRONZE_SCHEMAS, Warehouse
 from quire.sources.versions import TableChanged
 from quire.streaming.sales import PURCHASE_LINES_SCHEMA
@@ -98,6 +98,18 @@ def test_copies_are_removed_only_from_unresolved_lines(spark, odd_lines):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
 
 
+def test_likeliest_books_read_sales_lines_once(spark, odd_lines):
+    books = spark.createDataFrame([(1, "Ants", "Nature", D("5.00")), (2, "ANTS", "Art", D("8.00")), (3, None, "Art", D("1.00"))],
+                                  "book_key long, title string, category string, price decimal(18,2)")
+    found = catalogue.match_unresolved_sales(gold.unresolved_sales_lines(*odd_lines), books)
+    ants = (1, "Ants", "Nature", D("5.00"))
+    none = (None,) * 5
+    assert _rows(found, "*") == sorted([(2, *ants, D("4.00")), (3, *none), (4, *none), (4, *none), (6, *ants, None), (7, *ants, D("0.00")),
+                                        (8, *none), (9, *ants, D("0.00"))], key=repr)
+    found.collect()
+    assert _plan_run(found).count("ExistingRDD[line_id") == 1
+
+
 def test_catalogue_prices(spark, shop):
     assert _rows(jobs.book_price_history(spark, shop), "title", "valid_from", "valid_to", "price", "loads") == sorted([
         ("Ants", ONE, TWO, D("5.00"), 1), ("Ants", TWO, THREE, D("6.00"), 1), ("Ants", THREE, None, D("5.00"), 1),
