books_bought_together: gather the titles of each receipt once

Symptom: The query wrote 417 MB and read 482 MB of shuffle data for 0.07 GB of input.
Evidence: Sales lines were read, stripped and shuffled twice, 59 MB each time, because only the pairs leave out lines without a receipt, and that filter reached down to the table. They were then shuffled again by receipt, 60 MB, to join the lines with themselves.
Fix: One aggregation gathers the titles of each receipt, and both the pairs and the count of each title come from it. The self-join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 662 s, shuffle 4.45 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 503 -> 337 MB; at 6 GB of input CPU 5668 -> 2756 s, shuffle 28.32 -> 21.91 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.29 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -44,14 +44,19 @@ def sales_vs_list_price(purchase_lines: DataFrame, history: DataFrame) -> DataFr
 def books_bought_together(purchase_lines: DataFrame) -> DataFrame:
     """Pairs of titles on the same receipt, with the receipts of both and of each, returns left out.
 
-    ``lift`` above 1 means that they are bought together more often than by chance.
+    ``lift`` above 1 means that they are bought together more often than by chance.  Sales lines are gathered to receipts
+    once; lines without a receipt count as one more receipt of their titles, but give no pairs.
     """
-    held = purchase_lines.filter("quantity > 0").select("receipt_id", strip_ws("book_title").alias("title")).distinct()
-    pairs = (held.withColumnRenamed("title", "title_a").join(held.withColumnRenamed("title", "title_b"), "receipt_id")
-             .filter("title_a < title_b").groupBy("title_a", "title_b").agg(F.count("*").alias("receipts")))
-    each = held.groupBy("title").agg(F.count("*").alias("n"))
+    sold = purchase_lines.filter("quantity > 0").select("receipt_id", strip_ws("book_title").alias("title"))
+    receipts = sold.groupBy("receipt_id").agg(F.sort_array(F.collect_set("title")).alias("titles"))
+    # Not a filter, which would reach down to the sales lines and make Spark gather them again for the pairs.
+    held = F.when(F.col("receipt_id").isNotNull(), F.col("titles"))
+    later = F.slice("titles", F.col("place") + 2, F.size("titles"))  # slice counts from 1, place from 0
+    pairs = (receipts.select("titles", F.posexplode(held).alias("place", "title_a")).select("title_a", F.explode(later).alias("title_b"))
+             .groupBy("title_a", "title_b").agg(F.count("*").alias("receipts")))
+    each = receipts.select(F.explode("titles").alias("title")).groupBy("title").agg(F.count("*").alias("n"))
     a, b = (each.select(F.col("title").alias(f"title_{x}"), F.col("n").alias(f"receipts_{x}")) for x in "ab")
-    every = held.select(F.count_distinct("receipt_id")).scalar()
+    every = receipts.select(F.count("receipt_id")).scalar()
     lift = F.col("receipts").cast("double") * every / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
     return pairs.join(a, "title_a").join(b, "title_b").select(
         "title_a", "title_b", "receipts", "receipts_a", "receipts_b", lift.alias("lift"))

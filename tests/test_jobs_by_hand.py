@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal as D
 
@@ -66,7 +67,7 @@ def test_dimensions_and_fact_keys(spark, shop):
 
 def _plan_run(df) -> str:
     """The physical plan with which the rows of ``df`` were collected."""
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +121,21 @@ def test_catalogue_prices(spark, shop):
     assert _rows(jobs.books_bought_together(spark, shop), "*") == [("Ants", "Bees", 1, 2, 1, 1.0), ("Ants", "Dust", 1, 2, 1, 1.0)]
 
 
+def test_pairs_with_missing_values_and_repeats(spark):
+    lines = spark.createDataFrame(
+        [(1, "Ants", 1), (1, "Ants ", 2), (1, "Bees", 1), (1, "Bees", -1), (1, "", 1), (2, "Ants", 1), (2, None, 1), (3, "Dust", -1), (4, None, 1),
+         (None, "Ants", 1), (None, "Bees", 1), (None, "Ants", 1)], "receipt_id long, book_title string, quantity long")
+    # Receipts 1, 2 and 4 count; lines without a receipt count as one more for their titles.
+    assert _rows(catalogue.books_bought_together(lines), "*") == [
+        ("", "Ants", 1, 1, 3, 1.0), ("", "Bees", 1, 1, 2, 1.5), ("Ants", "Bees", 1, 3, 2, 0.5)]
+
+
+def test_pairs_gather_receipts_once(spark, shop):
+    pairs = jobs.books_bought_together(spark, shop)
+    pairs.collect()
+    assert len(re.findall(r"FileScan parquet \[receipt_id#\d+L?,book_title", _plan_run(pairs))) == 1
+
+
 def test_partners(spark, shop):
     latest = jobs.silver_partners_latest(spark, shop)
     assert _rows(latest, "_seq", "nom_librairie", "ca_annuel", "date_partenariat") == [
